@@ -1,0 +1,33 @@
+"""Two-sided tail probabilities, from the Commons Math library that ships with Spark.
+
+They are evaluated once per test, never per input row, so a reflective call costs nothing that
+matters and no Python worker is needed.
+"""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+
+# Beyond this many degrees of freedom, df / (df + t^2) is so close to 1 that a double loses the
+# digits of t, while the normal transform of t is accurate to about nine digits.
+NEARLY_NORMAL_DF = 1e6
+
+
+def _special(class_name: str, method: str, *arguments: Column) -> Column:
+    qualified = F.lit(f"{SPECIAL_FUNCTIONS}.{class_name}")
+    return F.try_reflect(qualified, F.lit(method), *arguments).cast("double")
+
+
+def normal_p_value(z: Column) -> Column:
+    """The chance that a standard normal value is at least ``|z|`` away from 0."""
+    return _special("Erf", "erfc", F.abs(z) / math.sqrt(2))
+
+
+def student_p_value(t: Column, df: Column) -> Column:
+    """The chance that Student's t with ``df`` degrees of freedom is at least ``|t|`` from 0."""
+    from_beta = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    from_normal = normal_p_value(F.sqrt((df - 0.5) * F.log1p(t * t / df)))
+    return F.when(df <= NEARLY_NORMAL_DF, from_beta).when(df > NEARLY_NORMAL_DF, from_normal)

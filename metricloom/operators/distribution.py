@@ -1,0 +1,85 @@
+"""Exact quantiles and histograms of columns too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.numbers import whole_quotient
+from metricloom.operators.ranking import with_running_totals
+from metricloom.session import checkpoint
+
+
+def value_counts(
+    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """How often each non-null value occurs per group, as ``n``. A row counts ``weight`` times."""
+    occurrences = F.sum(weight) if weight else F.count("*")
+    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(occurrences.alias("n"))
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    value: str,
+    percents: Sequence[int],
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
+    """Exact quantiles of the non-null values, one row per group and ``pct``.
+
+    Spark's ``percentile`` gathers a group's values in one buffer. This finds the wanted positions
+    in a distributed sort instead. With the group's ``n`` values sorted and counted from 0:
+
+    - ``interpolated`` lies at position ``(n - 1) * p``, linearly between its neighbours;
+    - ``lower`` is the neighbour at or below that position, in the value's own type;
+    - ``observed`` is the value at position ``floor(n * p)``, or the last one.
+    """
+    counts = with_running_totals(value_counts(rows, value, by, weight), value, ["n"], by)
+    size, pct = F.col("n_total"), F.col("pct")
+
+    def value_at(position: Column) -> Column:
+        offset = F.least(position, size - 1) - F.col("n_below")
+        return F.max(F.when((offset >= 0) & (offset < F.col("n")), F.col(value)))
+
+    lower_position = whole_quotient((size - 1) * pct, 100)
+    fraction = (size - 1) * pct % 100 / 100
+    gap = (F.col("upper") - F.col("lower")).cast("double")
+    return (
+        counts.withColumn("pct", F.explode(F.lit(list(percents))))
+        .groupBy(*by, "pct", "n_total")
+        .agg(
+            value_at(lower_position).alias("lower"),
+            value_at(lower_position + 1).alias("upper"),
+            value_at(whole_quotient(size * pct, 100)).alias("observed"),
+        )
+        .select(
+            *by,
+            "pct",
+            size.alias("n"),
+            (F.col("lower").cast("double") + fraction * gap).alias("interpolated"),
+            "lower",
+            "observed",
+        )
+    )
+
+
+def histograms(
+    rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), bins: int = 50
+) -> DataFrame:
+    """Count each metric's non-null values in equal-width bins, numbered from 1, as ``units``.
+
+    All groups share a metric's bins, which run from its lowest value ``lo`` to its highest ``hi``,
+    so that the groups can be laid over each other. Empty bins have no row.
+    """
+    values = rows.unpivot(list(by), list(metrics), "metric", "value")
+    counts = checkpoint(value_counts(values, "value", ["metric", *by]))
+    one_row_per_metric = counts.groupBy("metric").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
+    position = F.try_divide(bins * (F.col("value") - F.col("lo")), F.col("hi") - F.col("lo"))
+    bin_number = F.least(1 + F.zeroifnull(F.floor(position)), F.lit(bins)).cast("int")
+    return (
+        counts.join(F.broadcast(one_row_per_metric), "metric")
+        .groupBy("metric", *by, bin_number.alias("bin"), "lo", "hi")
+        .agg(F.sum("n").alias("units"))
+    )

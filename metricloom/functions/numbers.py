@@ -34,8 +34,8 @@ def whole_percent(part: Column, whole: Column) -> Column:
 def round_half_even(value: Column, places: int = 0) -> Column:
     """Scale a double by a power of ten and take halves to the even neighbour.
 
-    This is how NumPy rounds. ``bround`` works on the decimal text instead, and differs on values
-    such as 23/40.
+    NumPy does the same. ``bround`` works on the decimal text instead, and differs on values such
+    as 23/40.
     """
     scale = float(10**places)
     return F.rint(value * scale) / scale

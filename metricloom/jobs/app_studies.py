@@ -11,7 +11,7 @@ from metricloom.operators import experiments, resampling, retention
 from metricloom.operators.distribution import histograms
 from metricloom.operators.events import feed_events
 from metricloom.operators.experiments import Pair
-from metricloom.operators.frames import side_by_side
+from metricloom.operators.frames import side_by_side, stack
 from metricloom.operators.significance import name_sides, rank_test, welch_test
 from metricloom.session import checkpoint, run_together
 from metricloom.sources.tables import publish, publish_all
@@ -91,35 +91,43 @@ def run_ab_study(
 
     A t-test on users' plain rates misses an effect that moves some up and others down. Smoothing,
     bucketing and the bootstrap each weigh users differently, so together they show how robust a
-    result is. Publishes ``user_histograms``, ``bucket_histogram`` and ``bootstrap_histogram``.
+    result is. Publishes ``histograms`` of the rates that each method works on.
     """
-    units = checkpoint(experiments.experiment_units(feed_events(feed), dates, pair))
+    units = checkpoint(
+        experiments.with_smoothed_ctr(experiments.experiment_units(feed_events(feed), dates, pair))
+    )
+    buckets, bootstrap = run_together(
+        feed.sparkSession,
+        [
+            lambda: checkpoint(experiments.bucket_rates(units)),
+            lambda: checkpoint(resampling.poisson_bootstrap(units, seed, replicates)),
+        ],
+    )
+
+    def publish_histograms() -> DataFrame:
+        bucket_rates = buckets.withColumnRenamed("pooled_ctr", "bucket_ctr")
+        rates = stack([units, bucket_rates, bootstrap.withColumnRenamed("ctr", "bootstrap_ctr")])
+        metrics = ["ctr", "smoothed_ctr", "bucket_ctr", "bootstrap_ctr"]
+        return _publish_histograms(rates, metrics, f"{folder}/histograms")
 
-    def user_tests() -> DataFrame:
-        smoothed = experiments.with_smoothed_ctr(units)
-        _publish_histograms(smoothed, ["ctr", "smoothed_ctr"], f"{folder}/user_histograms")
+    def compare() -> DataFrame:
         sizes = [F.count_if(F.col("exp_group") == group).alias(f"units_{group}") for group in pair]
-        tests = [
-            welch_test(rows, metric, *pair).select("t", "p_value").toDF(f"{name}_t", f"{name}_p")
-            for name, rows, metric in (("ctr", units, "ctr"), ("smoothed", smoothed, "smoothed_ctr"))
-        ]
-        return side_by_side(units.agg(*sizes), *tests)
-
-    def bucket_test() -> DataFrame:
-        buckets = checkpoint(experiments.bucket_rates(units))
-        _publish_histograms(buckets, ["pooled_ctr"], f"{folder}/bucket_histogram")
-        test = rank_test(buckets, "pooled_ctr", *pair)
-        return test.select("u", "p_value").toDF("bucket_u", "bucket_p")
-
-    def bootstrap_interval() -> DataFrame:
-        bootstrap = checkpoint(resampling.poisson_bootstrap(units, seed, replicates))
-        _publish_histograms(bootstrap, ["ctr"], f"{folder}/bootstrap_histogram")
         intervals = resampling.bootstrap_intervals(units, bootstrap, pair)
         difference = intervals.where(F.col("quantity") == "difference")
-        return difference.select("ci_low", "ci_high").toDF("boot_low", "boot_high")
+        verdict = side_by_side(
+            units.agg(*sizes),
+            _prefixed("ctr", welch_test(units, "ctr", *pair), "t"),
+            _prefixed("smoothed", welch_test(units, "smoothed_ctr", *pair), "t"),
+            _prefixed("bucket", rank_test(buckets, "pooled_ctr", *pair), "u"),
+            difference.select("ci_low", "ci_high").toDF("boot_low", "boot_high"),
+        )
+        return publish(verdict, f"{folder}/verdict")
+
+    return run_together(feed.sparkSession, [compare, publish_histograms])[0]
+
 
-    methods = [user_tests, bucket_test, bootstrap_interval]
-    return side_by_side(*run_together(feed.sparkSession, methods))
+def _prefixed(method: str, test: DataFrame, statistic: str) -> DataFrame:
+    return test.select(statistic, "p_value").toDF(f"{method}_{statistic}", f"{method}_p")
 
 
 def run_linearization_study(

@@ -54,7 +54,7 @@ def load_export(lines: DataFrame, record: StructType, folder: str) -> Loaded:
 
 
 def read_export(spark: SparkSession, record: StructType, folder: str) -> Loaded:
-    """The typed records and the bad lines that ``load_export`` stored, with where each came from."""
+    """The typed records and bad lines that ``load_export`` stored, with where each came from."""
     schema = StructType([*EXPORT_LINES, *record, DESTINATION])
     table, quarantine = _by_destination(read_published(spark, folder, schema))
     return Loaded(table.drop("line_text"), quarantine.select(*EXPORT_LINES.names))

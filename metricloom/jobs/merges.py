@@ -6,19 +6,28 @@ increments again: those already merged are skipped.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from metricloom.functions.hashing import hash_bucket
 from metricloom.jobs.loads import load_export
 from metricloom.operators.engagement import combine_user_days, user_days
-from metricloom.sources.exports import VERSION
-from metricloom.sources.schemas import ORDERS
+from metricloom.sources.exports import VERSION, current_records
+from metricloom.sources.schemas import EXPORT_LINES, ORDERS
 from metricloom.sources.tables import MergedTable
 
-# A small export rewrites only the buckets of its orders. The number is part of the table's layout.
-ORDER_BUCKETS = 8
-START = "start"
+STORED_ORDER = StructType(
+    [
+        *ORDERS,
+        StructField("origin", StringType()),
+        *[EXPORT_LINES[name] for name in VERSION],
+        StructField("bucket", IntegerType()),
+    ]
+)
+
+
+def _add_user_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return combine_user_days(stored.unionByName(changes)).hint("rebalance", "day")
 
 
 def merge_user_activity(increments: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -28,21 +37,28 @@ def merge_user_activity(increments: Mapping[str, DataFrame], folder: str) -> Dat
     """
     changes = {label: user_days(events) for label, events in increments.items()}
     first = next(iter(changes.values()))
-    table = MergedTable(first.sparkSession, folder, first.schema, combine_user_days, "day")
+    table = MergedTable(first.sparkSession, folder, first.schema, _add_user_days, "day")
     for label, rows in changes.items():
         table.merge(rows, label)
     return table.read()
 
 
-def _newest_orders(versions: DataFrame) -> DataFrame:
-    content = F.struct(*ORDERS.names[1:], *VERSION)
+def _upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Both sides hold an order once, so their join has no hot key."""
+
+    def as_struct(orders: DataFrame, name: str) -> DataFrame:
+        # Structs compare field by field, so the version in front decides which one is greater.
+        content = F.struct(*VERSION, *ORDERS.names[1:], "bucket").alias(name)
+        return orders.select("order_id", content, F.col("origin").alias(f"{name}_origin"))
+
+    old, new = F.col("old"), F.col("new")
+    is_first_update = (F.col("old_origin") == "kept") & new.isNotNull()
+    origin = F.when(is_first_update, "updated").otherwise(F.coalesce("old_origin", "new_origin"))
     return (
-        versions.groupBy("bucket", "order_id")
-        .agg(
-            F.max_by(content, F.struct(*VERSION)).alias("newest"),
-            F.bool_or("from_start").alias("from_start"),
-        )
-        .select("bucket", "order_id", "from_start", "newest.*")
+        as_struct(stored, "old")
+        .join(as_struct(changes, "new"), "order_id", "full")
+        .select("order_id", origin.alias("origin"), F.greatest(old, new).alias("newest"))
+        .select("order_id", "origin", "newest.*")
     )
 
 
@@ -50,41 +66,31 @@ class OrderTable:
     """The shop's orders, kept current from exports of new and changed ones.
 
     A stored row remembers the export line it came from, and only a later line replaces it. Exports
-    can therefore be merged in any order, or twice. Nothing is ever deleted.
+    can therefore be merged in any order, or twice. Nothing is ever deleted. Orders are hashed into
+    ``buckets``, and a merge rewrites those that it touches; keep the number fixed for a folder.
     """
 
-    def __init__(self, starting_orders: DataFrame, folder: str) -> None:
-        """Open the table in ``folder``, filling it with ``starting_orders`` the first time."""
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         self.folder = folder
-        unversioned = starting_orders.withColumns(
-            {"exported_at": F.lit(None).cast("timestamp_ntz"), "line_id": F.lit(None).cast("long")}
-        )
-        rows = self._as_stored(unversioned, from_start=True)
-        self.table = MergedTable(
-            rows.sparkSession, f"{folder}/orders", rows.schema, _newest_orders, "bucket"
-        )
-        self.table.merge(rows, START)
-
-    @staticmethod
-    def _as_stored(orders: DataFrame, from_start: bool) -> DataFrame:
-        return orders.select(
-            *ORDERS.names,
-            *VERSION,
-            F.lit(from_start).alias("from_start"),
-            hash_bucket(F.col("order_id"), ORDER_BUCKETS).alias("bucket"),
-        )
+        self.buckets = buckets
+        self.table = MergedTable(spark, f"{folder}/orders", STORED_ORDER, _upsert_orders, "bucket")
+
+    def _merge(self, orders: DataFrame, origin: str, increment: str) -> None:
+        bucket = F.pmod(F.hash("order_id"), self.buckets)
+        changes = orders.withColumns({"origin": F.lit(origin), "bucket": bucket})
+        self.table.merge(changes.to(STORED_ORDER), increment)
+
+    def start_from(self, orders: DataFrame) -> None:
+        """Fill a new table with the orders known so far. A table in use is left as it is."""
+        if not self.table.applied():
+            self._merge(orders, "kept", "start")
 
     def merge_export(self, lines: DataFrame, increment: str) -> None:
         """Merge an export's good lines. Its bad ones stay in ``exports/<increment>``."""
         if increment not in self.table.applied():
             loaded = load_export(lines, ORDERS, f"{self.folder}/exports/{increment}")
-            self.table.merge(self._as_stored(loaded.table, from_start=False), increment)
+            self._merge(current_records(loaded.table, "order_id"), "inserted", increment)
 
     def read(self) -> DataFrame:
         """The current orders, each with its ``origin``: kept, updated or inserted."""
-        origin = (
-            F.when(F.col("exported_at").isNull(), "kept")
-            .when(F.col("from_start"), "updated")
-            .otherwise("inserted")
-        )
-        return self.table.read().select(*ORDERS.names, origin.alias("origin"), "exported_at")
+        return self.table.read().drop("line_id", "bucket")

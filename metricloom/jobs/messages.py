@@ -85,7 +85,7 @@ def app_message(comparisons: DataFrame, run_date: date) -> DataFrame:
 
 
 def alert_message() -> Column:
-    """The alert for a row with a ``metric``, its ``value`` and its ``ratio`` to the point before."""
+    """The alert for a row with a ``metric``, its ``value`` and its ``ratio`` to the last one."""
     return F.format_string(
         "Metric %s is outside its expected range.\nCurrent value: %d\nOf the previous value: %s",
         "metric",

@@ -18,8 +18,15 @@ from metricloom.sources.tables import publish
 from metricloom.sources.warehouse import Shop
 
 
+def run_shop_study(
+    exports: Mapping[str, DataFrame], rfm_dates: DateRange, folder: str
+) -> DataFrame:
+    """Load the raw lines of the three exports, given by table name, and study the shop in them."""
+    return study_shop(load_shop(exports, folder), rfm_dates, folder)
+
+
 def load_shop(exports: Mapping[str, DataFrame], folder: str) -> Shop:
-    """Load the raw lines of the three exports, given by table name, into the shop's tables.
+    """Turn the exports into the shop's tables, setting their bad lines aside in ``folder``.
 
     Of a customer's or an order's versions the newest counts. Every item line is a unit sold.
     """
@@ -40,13 +47,13 @@ def load_shop(exports: Mapping[str, DataFrame], folder: str) -> Shop:
     return Shop(*run_together(exports["csv_orders"].sparkSession, loads))
 
 
-def run_shop_study(exports: Mapping[str, DataFrame], rfm_dates: DateRange, folder: str) -> DataFrame:
-    """Load the exports, publish the table behind each question, and return the short answers.
+def study_shop(shop: Shop, rfm_dates: DateRange, folder: str) -> DataFrame:
+    """Publish the full table behind each of the six questions, and return the short answers.
 
     The answers are rows of ``(question, label, value)``. The table ``customer_keys`` reports how
     the two customer ids repeat, since every answer rests on telling them apart.
     """
-    orders, customers, items = load_shop(exports, folder)
+    orders, customers, items = shop
     purchases = checkpoint(commerce.valued_purchases(orders, customers, items).drop("order_id"))
     analyses = {
         "rfm_segments": lambda: rfm.score_buyers(rfm.buyer_metrics(purchases, rfm_dates)),
@@ -72,8 +79,9 @@ def _month_label(column: str) -> Column:
 def _short_answers(tables: Mapping[str, DataFrame]) -> DataFrame:
     best_cohort = retention.best_cohorts(tables["cohort_retention"], {"all": None})
     rates_by_month = tables["weekly_rates"].groupBy("purchase_month").avg("purchases_per_week")
+    buyer_figures = ["one_time_buyers", "repeat_share"]
     labelled_values = {
-        "buyers": tables["buyers"].unpivot([], ["one_time_buyers", "repeat_share"], "label", "value"),
+        "buyers": tables["buyers"].unpivot([], buyer_figures, "label", "value"),
         "undelivered": tables["undelivered"].select("order_status", "monthly_mean"),
         "peak_weekday": tables["peak_weekdays"].groupBy("peak_weekday").count(),
         "weekly_rate": rates_by_month.withColumn("purchase_month", _month_label("purchase_month")),

@@ -4,7 +4,8 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,73 +13,75 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import elapsed_days, moment
 from metricloom.functions.numbers import total
 from metricloom.operators.frames import literal_rows, stack
+from metricloom.operators.rfm import METRICS
 from metricloom.session import checkpoint, run_together
 
-POINTS_PER_TASK = 250_000
+POINTS_PER_TASK = 100_000
+MIN_TASKS = 4
 REPURCHASE_DAYS = 90
 
-# The weight of one imaginary buyer of each outcome, which keeps a model defined when the history
-# is empty or everybody in it behaved alike.
-PRIOR_WEIGHT = 0.5
+# Starts whose costs differ only by the order of summation tie, and the first of them wins.
+COST_PLACES = 6
 
 
-def _features() -> list[Column]:
+def _spend() -> Column:
+    return F.greatest("monetary", F.lit(0))
+
+
+def _features(*extra: Column) -> Column:
     """Counts and spend are taken as logarithms, or a single reseller would dominate the fit."""
-    return [
-        F.col("recency").cast("double"),
-        F.log1p("frequency"),
-        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))),
-    ]
-
-
-def _standardized_features(buyers: DataFrame) -> Column:
-    moments = [
-        F.struct(F.avg(feature), F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)))
-        for feature in _features()
-    ]
-    scaled = [
-        (feature - mean) / spread if spread else F.lit(0.0)
-        for feature, (mean, spread) in zip(_features(), buyers.agg(*moments).first())
-    ]
-    return F.array(*scaled)
-
-
-def _training_set(points: DataFrame) -> DataFrame:
-    """Collapse equal points into a ``weight``, and lay them out by their values alone.
-
-    MLlib's results depend on which rows share a partition and in what order. A layout that
-    follows from the values makes reruns agree, however the input was split.
+    return array_to_vector(F.array("recency", F.log1p("frequency"), F.log1p(_spend()), *extra))
+
+
+def _with_repurchase_features(buyers: DataFrame) -> DataFrame:
+    """The chance of coming back falls fast at first and slowly later, which the log captures."""
+    return buyers.withColumn("features", _features(F.log1p("recency")))
+
+
+def _weighted_points(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows, each with its number of copies as ``weight``, and how many there are.
+
+    MLlib's results depend on which rows share a partition and in what order. Laying the points out
+    by their exact values alone makes reruns agree, however the input was split.
     """
-    values = [name for name in points.columns if name != "weight"]
-    distinct = checkpoint(points.groupBy(*values).agg(F.sum("weight").alias("weight")))
-    return (
-        distinct.repartition(distinct.count() // POINTS_PER_TASK + 1, *values)
-        .sortWithinPartitions(*values)
-        .withColumn("features", array_to_vector(F.col("features")))
-    )
+    distinct = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("weight")))
+    size = distinct.count()
+    tasks = max(size // POINTS_PER_TASK, MIN_TASKS)
+    laid_out = distinct.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    return checkpoint(laid_out), size
 
 
-def cluster_buyers(buyers: DataFrame, seed: int, clusters: int = 5, starts: int = 6) -> DataFrame:
+def cluster_buyers(buyers: DataFrame, seed: int, clusters: int = 5, starts: int = 8) -> DataFrame:
     """Add a ``cluster_id`` from k-means on the buyers' standardized RFM metrics.
 
     k-means can settle in a poor optimum, so the best of several ``starts`` is kept. Clusters are
     numbered by their centres, the most recent buyers first.
     """
     buyers = checkpoint(buyers)
-    if buyers.isEmpty():
+    points, size = _weighted_points(buyers.select(*METRICS).withColumn("monetary", _spend()))
+    k = min(size, clusters)
+    if k < 2:
         return buyers.withColumn("cluster_id", F.lit(0))
-    features = _standardized_features(buyers)
-    points = _training_set(buyers.select(features.alias("features"), F.lit(1.0).alias("weight")))
-    fits = [
-        partial(KMeans(k=clusters, seed=seed + start, weightCol="weight", tol=1e-3).fit, points)
-        for start in range(starts)
-    ]
-    models = run_together(buyers.sparkSession, fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
+
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+    scale = scaler.fit(buyers.withColumn("unscaled", _features()))
+
+    def standardized(rows: DataFrame) -> DataFrame:
+        return scale.transform(rows.withColumn("unscaled", _features()))
+
+    # MLlib fails if seeding finds fewer than k points, which its usual two steps can among few.
+    steps = 2 if size > 10 * k else k
+
+    def fit(start: int) -> KMeansModel:
+        means = KMeans(k=k, initSteps=steps, seed=seed + start, weightCol="weight", tol=0.01)
+        return means.fit(standardized(points))
+
+    models = run_together(buyers.sparkSession, [partial(fit, start) for start in range(starts)])
+    best = min(models, key=lambda model: round(model.summary.trainingCost / size, COST_PLACES))
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = best.transform(buyers.withColumn("features", array_to_vector(features)))
+    assigned = best.transform(standardized(buyers))
     return assigned.select(*buyers.columns, numbers[F.col("prediction")].alias("cluster_id"))
 
 
@@ -102,19 +105,20 @@ def buyer_outcomes(
 
 
 def fit_repurchase_model(outcomes: DataFrame) -> LogisticRegressionModel:
-    """A lightly regularized logistic regression of ``bought_again`` on the RFM metrics."""
-    examples = outcomes.select(
-        F.array(*_features()).alias("features"),
-        F.col("bought_again").cast("double").alias("label"),
-        F.lit(1.0).alias("weight"),
-    )
-    prior = [{"features": [0.0] * 3, "label": label, "weight": PRIOR_WEIGHT} for label in (0.0, 1.0)]
-    points = _training_set(stack([examples, literal_rows(outcomes.sparkSession, prior)]))
-    return LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30).fit(points)
+    """A lightly regularized logistic regression of ``bought_again`` on the RFM metrics.
+
+    As in Laplace's rule, one neutral example of each outcome acts as a prior. It keeps the model
+    defined when the history is empty or everybody in it behaved alike.
+    """
+    examples = outcomes.select(*METRICS, F.col("bought_again").cast("double").alias("label"))
+    prior = [{**dict.fromkeys(METRICS, 0), "label": label} for label in (0.0, 1.0)]
+    points, _ = _weighted_points(stack([examples, literal_rows(outcomes.sparkSession, prior)]))
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30)
+    return regression.fit(_with_repurchase_features(points))
 
 
 def with_repurchase_probability(buyers: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the model's ``probability`` that each buyer buys again."""
-    scored = model.transform(buyers.withColumn("features", array_to_vector(F.array(*_features()))))
     chance = vector_to_array(F.col("probability"))[1]
+    scored = model.transform(_with_repurchase_features(buyers))
     return scored.select(*buyers.columns, chance.alias("probability"))

@@ -183,7 +183,9 @@ def top_product_weekdays(orders: DataFrame, items: DataFrame, count: int = 5) ->
     return top_rows(units, [F.desc("units"), F.asc("product_id"), F.asc("day_name")], count)
 
 
-def product_item_rows(items: DataFrame, product_id: str | None = None, count: int = 30) -> DataFrame:
+def product_item_rows(
+    items: DataFrame, product_id: str | None = None, count: int = 30
+) -> DataFrame:
     """The first item rows of one product, for inspection. The default is the best seller."""
     if product_id is None:
         sold = items.where(F.col("product_id").isNotNull()).groupBy("product_id").count()

@@ -5,9 +5,11 @@ A user seen in two groups is a unit of each.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
@@ -15,7 +17,7 @@ from metricloom.functions.hashing import hash_bucket
 from metricloom.functions.numbers import totals
 from metricloom.operators.distribution import exact_quantiles
 from metricloom.operators.events import click_through_rate
-from metricloom.operators.frames import records, stack, with_blank_rows
+from metricloom.operators.frames import records, with_blank_rows
 from metricloom.operators.significance import rank_test, welch_test
 from metricloom.session import checkpoint
 
@@ -40,6 +42,20 @@ def in_experiment(events: DataFrame, dates: DateRange, groups: Sequence[int]) ->
     return events.where(dates.contains("day") & F.col("exp_group").isin(*groups))
 
 
+def _in_periods(
+    events: DataFrame, periods: Sequence[tuple[Mapping[str, Any], DateRange]]
+) -> DataFrame:
+    """Each event once for every period it falls in, with the columns that label that period."""
+    inside = [dates.contains("day") for _, dates in periods]
+    labels = records({**label, "inside": test} for (label, _), test in zip(periods, inside))
+    labelled = events.where(reduce(or_, inside)).select("*", F.inline(labels))
+    return labelled.where(F.col("inside")).drop("inside")
+
+
+def _in_own_pair() -> Column:
+    return F.col("exp_group").isin(F.col("control"), F.col("treatment"))
+
+
 def _units(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         events.where(F.col("exp_group").isNotNull())
@@ -76,7 +92,7 @@ def _with_pooled_ctr(rows: DataFrame, units: DataFrame, group: str, name: str) -
 def with_pairs(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Each unit once for every pair it belongs to, with that ``control`` and ``treatment``."""
     candidates = units.select("*", F.inline(records(pair._asdict() for pair in pairs)))
-    return candidates.where(F.col("exp_group").isin(F.col("control"), F.col("treatment")))
+    return candidates.where(_in_own_pair())
 
 
 def with_smoothed_ctr(units: DataFrame, prior_views: float = SMOOTHING_VIEWS) -> DataFrame:
@@ -123,10 +139,7 @@ def bucket_metrics(units: DataFrame, buckets: int = BUCKETS, percent: int = 90)
 
 def group_balance(events: DataFrame, phases: Mapping[str, DateRange]) -> DataFrame:
     """The size, overlap and pooled rate of every group in each named phase."""
-    in_phases = stack(
-        events.where(dates.contains("day")).withColumn("phase", F.lit(name))
-        for name, dates in phases.items()
-    )
+    in_phases = _in_periods(events, [({"phase": name}, dates) for name, dates in phases.items()])
     groups_of_user = F.count("*").over(Window.partitionBy("phase", "user_id"))
     users_in_phase = F.sum("users").over(Window.partitionBy("phase"))
     return (
@@ -203,13 +216,8 @@ def pair_tests(paired: DataFrame, pairs: Sequence[Pair], metrics: Sequence[str])
 
 def ctr_rank_tests(events: DataFrame, comparisons: Mapping[Pair, DateRange]) -> DataFrame:
     """A rank test on users' rates for each pair of groups, over that pair's own dates."""
-    pairs_by_dates: dict[DateRange, list[Pair]] = {}
-    for pair, dates in comparisons.items():
-        pairs_by_dates.setdefault(dates, []).append(pair)
-    paired = stack(
-        with_pairs(experiment_units(events, dates, groups_of(pairs)), pairs)
-        for dates, pairs in pairs_by_dates.items()
-    )
+    periods = [(pair._asdict(), dates) for pair, dates in comparisons.items()]
+    paired = _units(_in_periods(events, periods).where(_in_own_pair()), by=Pair._fields)
     every_pair = with_blank_rows(paired, [pair._asdict() for pair in comparisons])
     return rank_test(every_pair, "ctr", F.col("control"), F.col("treatment"), by=Pair._fields)
 

@@ -1,17 +1,14 @@
 """A split response to an experiment, measured as a mixture of a low and a high like rate."""
 
-import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from metricloom.operators.frames import records
 from metricloom.session import checkpoint
 
 ITERATIONS = 30
-CELLS_PER_TASK = 500_000
 
 
 class Component(NamedTuple):
@@ -21,54 +18,65 @@ class Component(NamedTuple):
     like_rate: float
 
 
-Mixture = Mapping[str, Component]
-START: Mixture = {"low": Component(0.5, 0.1), "high": Component(0.5, 0.3)}
+class Mixture(NamedTuple):
+    """The two subgroups of one experiment group."""
 
+    low: Component
+    high: Component
 
-def _log(value: float) -> float:
-    return math.log(value) if value > 0 else -math.inf
 
+START = Mixture(low=Component(0.5, 0.1), high=Component(0.5, 0.3))
 
-def _per_group(values: Mapping[int, float]) -> Column:
-    """Look a number up by group. Unlike a plain literal, a map keeps the compiled code reusable."""
-    entries = ", ".join(f"{group}, double('{value!r}')" for group, value in values.items())
-    return F.expr(f"cast(map({entries}) as map<int, double>)[exp_group]")
 
+def _fit_of_group(fits: Mapping[int, Mixture]) -> str:
+    """SQL that gives each row the components of its own group, as the columns low and high."""
 
-def _log_likelihood(fits: Mapping[int, Mixture], name: str) -> Column:
-    """The log of weight * rate^likes * (1 - rate)^misses, in which 0^0 is 1."""
-    parts = {group: fit[name] for group, fit in fits.items()}
-    weight = _per_group({group: _log(part.weight) for group, part in parts.items()})
-    like = _per_group({group: _log(part.like_rate) for group, part in parts.items()})
-    miss = _per_group({group: _log(1 - part.like_rate) for group, part in parts.items()})
-    likes, misses = F.col("likes"), F.col("views") - F.col("likes")
-    return (
-        weight
-        + F.when(likes > 0, likes * like).otherwise(0.0)
-        + F.when(misses > 0, misses * miss).otherwise(0.0)
+    def as_sql(value: tuple | float) -> str:
+        if isinstance(value, float):
+            return f"{value!r}D"
+        fields = [f"{as_sql(field)} AS {name}" for name, field in value._asdict().items()]
+        return f"struct({', '.join(fields)})"
+
+    # Unlike single numbers, a map is not compiled into the code, so all iterations share that.
+    entries = ", ".join(f"{group}, {as_sql(fit)}" for group, fit in fits.items())
+    return f"inline(array({f'map({entries})[exp_group]' if fits else as_sql(START)}))"
+
+
+def _log_likelihood(component: str) -> str:
+    """SQL for the log of weight * rate^likes * (1 - rate)^(views - likes), in which 0^0 is 1."""
+    factors = {
+        f"{component}.weight": "1",
+        f"{component}.like_rate": "likes",
+        f"1 - {component}.like_rate": "(views - likes)",
+    }
+    return " + ".join(
+        f"if({power} = 0, 0, {power} * coalesce(ln({base}), double('-inf')))"
+        for base, power in factors.items()
     )
 
 
-def _expected_counts(cells: DataFrame, fits: Mapping[int, Mixture]) -> list[Row]:
+def _expected_counts(cells: DataFrame, fits: Mapping[int, Mixture]) -> DataFrame:
     """Per group, the users, likes and views that each component is expected to account for."""
-    log_odds = _log_likelihood(fits, "high") - _log_likelihood(fits, "low")
-    members = cells.withColumn("log_odds", log_odds).selectExpr(
-        "*", "users / (1 + exp(log_odds)) AS low", "users / (1 + exp(-log_odds)) AS high"
+    members = cells.selectExpr("*", _fit_of_group(fits)).selectExpr(
+        *cells.columns,
+        f"({_log_likelihood('high')}) - ({_log_likelihood('low')}) AS log_odds",
+        "users / (1 + exp(log_odds)) AS in_low",
+        "users / (1 + exp(-log_odds)) AS in_high",
     )
     counts = [
-        F.expr(f"array(sum({name}), sum({name} * likes), sum({name} * views)) AS {name}")
-        for name in START
+        F.expr(f"array(sum(in_{name}), sum(in_{name} * likes), sum(in_{name} * views)) AS {name}")
+        for name in Mixture._fields
     ]
-    return members.groupBy("exp_group").agg(F.sum("users").alias("users"), *counts).collect()
+    return members.groupBy("exp_group").agg(F.sum("users").alias("users"), *counts)
 
 
 def _refit(previous: Mixture, expected: Row) -> Mixture:
-    fit = {}
-    for name, component in previous.items():
+    components = []
+    for name, component in previous._asdict().items():
         users, likes, views = expected[name]
         like_rate = likes / views if views > 0 else component.like_rate
-        fit[name] = Component(users / expected.users, like_rate)
-    return fit
+        components.append(Component(users / expected.users, like_rate))
+    return Mixture(*components)
 
 
 def like_rate_mixture(units: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -83,24 +91,16 @@ def like_rate_mixture(units: DataFrame, iterations: int = ITERATIONS) -> DataFra
         .groupBy("exp_group", "views", F.least("likes", "views").alias("likes"))
         .agg(F.count("*").alias("users"))
     )
-    cells_per_group = dict(cells.groupBy("exp_group").count().collect())
-    cells = cells.coalesce(sum(cells_per_group.values()) // CELLS_PER_TASK + 1)
-
-    fits = dict.fromkeys(cells_per_group, START)
-    for _ in range(iterations if fits else 0):
+    fits: dict[int, Mixture] = {}
+    for _ in range(iterations):
         fits = {
-            expected.exp_group: _refit(fits[expected.exp_group], expected)
-            for expected in _expected_counts(cells, fits)
-        }
-
-    components = records(
-        {
-            "component": name,
-            "users": F.col("users"),
-            "weight": _per_group({group: fit[name].weight for group, fit in fits.items()}),
-            "like_rate": _per_group({group: fit[name].like_rate for group, fit in fits.items()}),
+            group.exp_group: _refit(fits.get(group.exp_group, START), group)
+            for group in _expected_counts(cells, fits).collect()
         }
-        for name in START
+    return (
+        cells.groupBy("exp_group")
+        .agg(F.sum("users").alias("users"))
+        .selectExpr("*", _fit_of_group(fits))
+        .unpivot(["exp_group", "users"], list(Mixture._fields), "component", "fit")
+        .select("exp_group", "component", "users", "fit.*")
     )
-    sizes = cells.groupBy("exp_group").agg(F.sum("users").alias("users"))
-    return sizes.select("exp_group", F.inline(components))

@@ -1,4 +1,4 @@
-"""Anomaly detection: a value is unusual when it leaves a band around its series' recent quartiles."""
+"""Anomaly detection: a value is unusual when it leaves a band around the recent quartiles."""
 
 import math
 from collections.abc import Mapping, Sequence

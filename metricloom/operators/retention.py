@@ -210,11 +210,14 @@ def cohort_revenue(valued_purchases: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("cohort").orderBy("month_offset")
+    cohort_size = F.first("buyers").over(so_far)
+    running_revenue = F.sum("revenue").over(so_far).cast(MONEY)
     return months.select(
         "cohort",
         "month_offset",
-        F.first("buyers").over(so_far).alias("cohort_size"),
+        cohort_size.alias("cohort_size"),
         "purchases",
         "revenue",
-        F.sum("revenue").over(so_far).cast(MONEY).alias("running_revenue"),
-    ).withColumn("revenue_per_buyer", F.col("running_revenue").cast("double") / F.col("cohort_size"))
+        running_revenue.alias("running_revenue"),
+        (running_revenue.cast("double") / cohort_size).alias("revenue_per_buyer"),
+    )

@@ -164,7 +164,9 @@ def metric_ranges(buyers: DataFrame, by: str) -> DataFrame:
     return buyers.groupBy(by).agg(F.count("*").alias("buyers"), *extremes)
 
 
-def segment_migration(valued_purchases: DataFrame, before: DateRange, after: DateRange) -> DataFrame:
+def segment_migration(
+    valued_purchases: DataFrame, before: DateRange, after: DateRange
+) -> DataFrame:
     """Count the buyers who moved between segments from one period to another.
 
     Each period is scored on its own. A buyer with no purchase in one of them is ``absent`` there.

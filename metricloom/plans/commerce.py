@@ -8,8 +8,7 @@ from metricloom.operators import commerce, keys
 from metricloom.operators.frames import stack
 from metricloom.plans.settings import RFM_YEAR
 from metricloom.session import new_work_folder
-from metricloom.sources.schemas import EXPORT_RECORDS
-from metricloom.sources.warehouse import read_shop, read_table
+from metricloom.sources.warehouse import read_exports, read_shop, read_table
 
 KEY_COLUMNS = {
     "shop_customers": ("customer_id", "customer_unique_id"),
@@ -20,8 +19,8 @@ KEY_COLUMNS = {
 
 def commerce_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six answers of the shop study, worked out from the raw exports."""
-    exports = {name: read_table(spark, data_dir, name) for name in EXPORT_RECORDS}
-    return run_shop_study(exports, RFM_YEAR, new_work_folder(spark, "shop-study"))
+    folder = new_work_folder(spark, "shop-study")
+    return run_shop_study(read_exports(spark, data_dir), RFM_YEAR, folder)
 
 
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

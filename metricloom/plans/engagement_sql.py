@@ -146,7 +146,8 @@ WITH metrics(metric, yesterday, day_before, week_ago, month_ago, wow_top, wow_ba
     SELECT 'weekly_messages', NULL, NULL, '2023-01-02', '2022-12-12', '2023-01-02', '2022-12-26'
 ),
 picked AS (
-    SELECT metric, max(if(period_start = COLUMNS('yesterday|day_before|_ago|wow_')::DATE, value, NULL))
+    SELECT metric,
+           max(if(period_start = COLUMNS('yesterday|day_before|_ago|wow_')::DATE, value, NULL))
     FROM metrics LEFT JOIN ({PUBLISH_CHART_SERIES}) USING (metric) GROUP BY metric
 )
 SELECT metric, {hundredths("p.yesterday")} AS yesterday, {hundredths("week_ago")} AS week_ago,

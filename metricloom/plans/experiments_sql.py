@@ -68,7 +68,8 @@ WITH points AS (
     )
     WHERE exp_group IN (1, 2) AND x IS NOT NULL
 )
-SELECT metric, exp_group, if(hi = lo, 1, least(1 + floor(50 * (x - lo) / (hi - lo)), 50))::INT AS bin,
+SELECT metric, exp_group,
+       if(hi = lo, 1, least(1 + floor(50 * (x - lo) / (hi - lo)), 50))::INT AS bin,
        lo, hi, count(*) AS units
 FROM points GROUP BY ALL
 """

@@ -17,8 +17,8 @@ from metricloom.sources.warehouse import read_logs, read_table, table_path
 
 def _load_lines(spark: SparkSession, data_dir: str, export: str) -> DataFrame:
     """Load an export, and list every stored line with whether it was ``good``."""
-    record = EXPORT_RECORDS[export]
-    loaded = load_export(read_table(spark, data_dir, export), record, new_work_folder(spark, export))
+    lines, record = read_table(spark, data_dir, export), EXPORT_RECORDS[export]
+    loaded = load_export(lines, record, new_work_folder(spark, export))
     return stack(
         [
             loaded.table.select("line_id", F.lit(True).alias("good"), *record.names),
@@ -54,7 +54,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after all exports of new and changed orders are merged into it."""
-    orders = OrderTable(read_table(spark, data_dir, "shop_orders"), new_work_folder(spark, "orders"))
+    orders = OrderTable(spark, new_work_folder(spark, "orders"))
+    orders.start_from(read_table(spark, data_dir, "shop_orders"))
     lines = read_table(spark, data_dir, "csv_orders")
     for increment, arrived in split_by_arrival(lines, "exported_at", EXPORT_CUTS).items():
         orders.merge_export(arrived, increment)

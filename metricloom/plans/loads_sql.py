@@ -9,8 +9,9 @@ _FIELD = '("([^"]|"")*"|[^,"]*)'
 def _split(export: str) -> str:
     """An export's lines with their list of ``fields``, which is null where a line is malformed."""
     names = EXPORT_RECORDS[export].names
+    well_formed = f"regexp_full_match(line_text || ',', '({_FIELD},){{{len(names)}}}')"
     return f"""(
-        SELECT *, CASE WHEN regexp_full_match(line_text || ',', '({_FIELD},){{{len(names)}}}') THEN [
+        SELECT *, CASE WHEN {well_formed} THEN [
             nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)
         ] END AS fields
@@ -20,8 +21,8 @@ def _split(export: str) -> str:
 
 def _timestamp(text: str) -> str:
     parsed = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
-    exact = f"strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text} AND year({parsed}) BETWEEN 1 AND 9999"
-    return f"CASE WHEN {exact} THEN {parsed} END"
+    exact = f"strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text}"
+    return f"CASE WHEN {exact} AND year({parsed}) BETWEEN 1 AND 9999 THEN {parsed} END"
 
 
 def _price(text: str) -> str:

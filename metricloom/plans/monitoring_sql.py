@@ -35,7 +35,9 @@ def _bands(series: str, by: str, time: str, value: str, later_points: int) -> st
     """
 
 
-def verdicts(series: str, by: str = "metric", time: str = "bucket_start", value: str = "value") -> str:
+def verdicts(
+    series: str, by: str = "metric", time: str = "bucket_start", value: str = "value"
+) -> str:
     """Every point of a series with its trailing band and whether it lies outside."""
     return f"""
     SELECT * EXCLUDE (q25, q75),
@@ -50,7 +52,8 @@ ALERT_HISTORY = verdicts(points())
 
 QUARTER_HOUR_ALERT_RUN = f"""
 WITH newest AS (
-    SELECT *, value / nullif(lag(value) OVER (PARTITION BY metric ORDER BY bucket_start), 0) AS ratio
+    SELECT *,
+           value / nullif(lag(value) OVER (PARTITION BY metric ORDER BY bucket_start), 0) AS ratio
     FROM ({verdicts(BUCKET_METRICS)})
     QUALIFY bucket_start = max(bucket_start) OVER (PARTITION BY metric)
 )

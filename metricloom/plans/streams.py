@@ -86,7 +86,8 @@ def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the streaming monitor raises on the two logs."""
-    feed, messages = new_work_folder(spark, "feed-landing"), new_work_folder(spark, "message-landing")
+    feed = new_work_folder(spark, "feed-landing")
+    messages = new_work_folder(spark, "message-landing")
     streams = [
         feed_events(stream_log(spark, feed, "feed_actions")),
         message_events(stream_log(spark, messages, "message_actions")),

@@ -1,7 +1,7 @@
 """Comma- and tab-separated files with a header, for exchanging tables with other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from metricloom.sources.tables import WHOLE_TABLE, save_commit
 
@@ -13,6 +13,7 @@ FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
@@ -33,6 +34,13 @@ def read_delimited(
     A header or a value that does not fit the schema fails the read. Files that may hold bad lines
     belong in ``exports.parse_lines``, which sets those aside instead.
     """
-    return spark.read.options(sep=separator, **FORMAT).csv(
-        path, schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(sep=separator, **FORMAT)
+    if schema is None:
+        inferred = reader.csv(path, inferSchema=True).schema
+        schema = StructType([_without_zone(field) for field in inferred])
+    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
+
+
+def _without_zone(field: StructField) -> StructField:
+    is_instant = isinstance(field.dataType, TimestampType)
+    return StructField(field.name, TimestampNTZType()) if is_instant else field

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -129,15 +130,15 @@ def read_published(
 class MergedTable:
     """A keyed table that takes labelled increments, each exactly once.
 
-    ``combine`` reduces stored and new rows, put together, to one row per key. With
-    ``partition_by``, a column that the key determines, an increment reads and rewrites only the
-    partitions it touches.
+    ``combine(stored, changes)`` gives the rows that take the place of ``stored``. With
+    ``partition_by``, a column that the key determines and that is never null or empty, an
+    increment reads and rewrites only the partitions it touches.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
     partition_by: str | None = None
 
     def applied(self) -> list[str]:
@@ -155,19 +156,16 @@ class MergedTable:
         """
         if label in self.applied():
             return False
-        if folders := self._current_folders():
-            stored = _read(self.spark, self.path, folders, self.schema)
-            if self.partition_by:
-                changes = checkpoint(changes)
-                touched = changes.agg(F.collect_set(self.partition_by)).first()[0]
-                stored = stored.where(F.col(self.partition_by).isin(touched))
-            changes = stored.unionByName(changes)
-        merged = self.combine(changes).select(*self.schema.names)
-        if self.partition_by:
-            spread = merged.hint("rebalance", self.partition_by)
-            _write(spread, self.path, label, [self.partition_by])
-        else:
-            _write(merged, self.path, label, [])
+        folders = self._current_folders()
+        if folders and self.partition_by:
+            changes = checkpoint(changes)
+            partitions = changes.select(self.partition_by).distinct()
+            names = partitions.select(F.col(self.partition_by).cast("string")).collect()
+            touched = {f"{self.partition_by}={name}" for (name,) in names}
+            folders = [folder for folder in folders if unquote(folder.split("/")[1]) in touched]
+        merged = self.combine(_read(self.spark, self.path, folders, self.schema), changes)
+        partition_by = [self.partition_by] if self.partition_by else []
+        _write(merged.select(*self.schema.names), self.path, label, partition_by)
         return True
 
     def _current_folders(self) -> list[str]:

@@ -5,7 +5,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.sources.schemas import TABLES
+from metricloom.sources.schemas import EXPORT_RECORDS, TABLES
 
 
 class Logs(NamedTuple):
@@ -52,6 +52,11 @@ def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     )
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw lines of the shop's three exports, by table name."""
+    return {export: read_table(spark, data_dir, export) for export in EXPORT_RECORDS}
+
+
 def run_sql(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,9 @@ from metricloom.sources.increments import split_by_arrival
 from metricloom.streaming.base import StreamJob, catch_up
 
 
-def backfill(jobs: Sequence[StreamJob], logs: Mapping[str, DataFrame], cuts: Sequence[date]) -> None:
+def backfill(
+    jobs: Sequence[StreamJob], logs: Mapping[str, DataFrame], cuts: Sequence[date]
+) -> None:
     """Deliver stored logs to the jobs' landing folders piece by piece, with a run after each.
 
     ``logs`` maps each landing folder to its log, and ``cuts`` divide the logs by ``received_at``.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metricloom.functions.dates import interval_text
+from metricloom.session import is_local
 from metricloom.sources.schemas import TABLES
 
 # Per-user state outgrows the heap, so it lives in RocksDB unless the session says otherwise.
@@ -40,9 +41,13 @@ def stream_log(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are needed only that long."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges small state partitions, and its default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -50,7 +50,8 @@ class ClosedBuckets(StreamJob):
         self.path = f"{folder}/buckets"
 
     def writer(self) -> DataStreamWriter:
-        return self.buckets.writeStream.outputMode("append").format("parquet").option("path", self.path)
+        files = self.buckets.writeStream.format("parquet").option("path", self.path)
+        return files.outputMode("append")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.buckets.schema).parquet(self.path)
@@ -73,11 +74,15 @@ class AnomalyAlerts(StreamJob):
     ) -> None:
         super().__init__(events, folder)
         self.rule = rule
+        self.history_path = f"{folder}/history"
         self.points = monitoring.metric_points(closed_buckets(events, lateness))
 
     def writer(self) -> DataStreamWriter:
         return self.points.writeStream.outputMode("append").foreachBatch(self._judge)
 
+    def _history(self, batches: list[str]) -> DataFrame:
+        return read_published(self.spark, self.history_path, self.points.schema, batches)
+
     def _alerts(self, earlier: DataFrame, closed: DataFrame) -> DataFrame:
         series = earlier.withColumn("is_new", F.lit(False)).unionByName(
             closed.withColumn("is_new", F.lit(True))
@@ -90,12 +95,11 @@ class AnomalyAlerts(StreamJob):
         if closed.isEmpty():
             return
         # Every stored batch has a point of every metric, so the last few hold all a verdict needs.
-        label, history = f"batch-{batch_id}", f"{self.folder}/history"
-        stored = [run for run in published_runs(self.spark, history) if run != label]
-        earlier = read_published(self.spark, history, closed.schema, stored[-self.rule.memory :])
-        publish_all({"history": closed, "outbox": self._alerts(earlier, closed)}, self.folder, label)
+        label = f"batch-{batch_id}"
+        stored = [run for run in published_runs(self.spark, self.history_path) if run != label]
+        alerts = self._alerts(self._history(stored[-self.rule.memory :]), closed)
+        publish_all({"history": closed, "outbox": alerts}, self.folder, label)
 
     def read(self) -> DataFrame:
-        no_points = read_published(self.spark, f"{self.folder}/history", self.points.schema, runs=[])
-        schema = self._alerts(no_points, no_points).schema
+        schema = self._alerts(self._history([]), self._history([])).schema
         return read_published(self.spark, f"{self.folder}/outbox", schema)

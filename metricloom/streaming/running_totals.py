@@ -51,7 +51,10 @@ class RunningTotals(StreamJob):
         schema = roll_up(self.events, *keys).schema
         sums = totals(*[name for name in schema.names if name not in keys])
         self.table = MergedTable(
-            self.spark, f"{folder}/totals", schema, lambda rows: rows.groupBy(*keys).agg(*sums)
+            self.spark,
+            f"{folder}/totals",
+            schema,
+            lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*sums),
         )
 
     def writer(self) -> DataStreamWriter:
@@ -90,14 +93,15 @@ def _unit_totals(users: DataFrame, *keys: str, weight: Column | int = 1) -> Data
 
 
 class ExperimentTotals(RunningTotals):
-    """Keeps each experiment group's size, pooled rate, and the mean and variance of users' rates."""
+    """Keeps each group's size, its pooled rate, and the mean and variance of its users' rates."""
 
     def __init__(self, events: DataFrame, folder: str) -> None:
         super().__init__(events, folder, ["exp_group"], _unit_totals)
 
     def read(self) -> DataFrame:
         rated = F.col("rated_units")
-        ctr_sum, square_sum = F.col("ctr_sum").cast("double"), F.col("ctr_square_sum").cast("double")
+        ctr_sum = F.col("ctr_sum").cast("double")
+        square_sum = F.col("ctr_square_sum").cast("double")
         mean = F.try_divide(ctr_sum, rated)
         scatter = F.greatest(square_sum - ctr_sum * mean, F.lit(0.0))
         return self.table.read().select(
@@ -113,7 +117,7 @@ class ExperimentTotals(RunningTotals):
 
 
 class EstimatedAudience(StreamJob):
-    """Keeps each key's exact ``actions`` and estimated ``users``, in one sketch of state per key."""
+    """Keeps each key's exact ``actions`` and estimated ``users``, with one sketch as its state."""
 
     def __init__(self, events: DataFrame, folder: str, keys: Sequence[str]) -> None:
         super().__init__(events, folder)
@@ -126,7 +130,7 @@ class EstimatedAudience(StreamJob):
             f"{folder}/estimates",
             self.estimates.schema,
             # Actions only grow, so the row with the most of them is the newest.
-            lambda rows: latest_per_key(rows, keys, ["actions"]),
+            lambda stored, updates: latest_per_key(stored.unionByName(updates), keys, ["actions"]),
         )
 
     def writer(self) -> DataStreamWriter:

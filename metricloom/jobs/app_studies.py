@@ -10,7 +10,7 @@ from metricloom.functions.dates import DateRange
 from metricloom.operators import experiments, resampling, retention
 from metricloom.operators.distribution import histograms
 from metricloom.operators.events import feed_events
-from metricloom.operators.experiments import Pair
+from metricloom.operators.experiments import SIDES, Pair
 from metricloom.operators.frames import side_by_side, stack
 from metricloom.operators.significance import name_sides, rank_test, welch_test
 from metricloom.session import checkpoint, run_together
@@ -140,10 +140,10 @@ def run_linearization_study(
     units = experiments.experiment_units(feed_events(feed), dates, experiments.groups_of(pairs))
     paired = experiments.with_linearized_likes(checkpoint(units.drop("user_id")), pairs)
     publish(
-        histograms(paired, ["linearized_likes"], by=[*Pair._fields, "exp_group"]),
+        histograms(paired, ["linearized_likes"], by=[*SIDES, "exp_group"]),
         f"{folder}/linearized_likes_histogram",
     )
     tests = experiments.pair_tests(paired, pairs, ["ctr", "linearized_likes"])
     mean_diff = (F.col("mean_a") - F.col("mean_b")).alias("mean_diff")
-    shown = tests.select(*Pair._fields, "metric", "n_a", "n_b", mean_diff, "t", "df", "p_value")
-    return name_sides(shown, *Pair._fields)
+    shown = tests.select(*SIDES, "metric", "n_a", "n_b", mean_diff, "t", "df", "p_value")
+    return name_sides(shown, *SIDES)

@@ -104,27 +104,31 @@ def actions_per_user(daily: DataFrame) -> DataFrame:
     return daily.withColumns(ratios).select("day", "feed_users", senders, *ratios)
 
 
+def with_previous_week(weekly_counts: DataFrame, count: str) -> DataFrame:
+    """Add ``previous``, the ``count`` of the calendar week before, to counts per ``week``.
+
+    A week without a row of its own gets one, with counts of 0, if the week before it has one.
+    """
+    week = F.col("week")
+    names = [name for name in weekly_counts.columns if name != "week"]
+    own_week = {"week": week, **{name: F.col(name) for name in names}, "previous": 0}
+    next_week = {"week": F.date_add(week, 7), **dict.fromkeys(names, 0), "previous": F.col(count)}
+    filed_twice = weekly_counts.select(F.inline(records([own_week, next_week])))
+    return filed_twice.groupBy(week).agg(*totals(*names, "previous"))
+
+
 def weekly_messages(message_events: DataFrame) -> DataFrame:
     """Messages per ISO week, and ``wow``, their ratio to the calendar week before."""
-    weeks = message_events.groupBy(week_start("day").alias("week")).agg(F.count("*").alias("n"))
-    # Each count is filed under its own week, and under the next one as that week's baseline.
-    both_roles = records(
-        [
-            {"week_start": F.col("week"), "messages": F.col("n"), "baseline": 0},
-            {"week_start": F.date_add("week", 7), "messages": 0, "baseline": F.col("n")},
-        ]
-    )
+    weeks = message_events.groupBy(week_start("day").alias("week")).agg(*totals("messages"))
     return (
-        weeks.select(F.inline(both_roles))
-        .groupBy("week_start")
-        .agg(*totals("messages", "baseline"))
+        with_previous_week(weeks, "messages")
         .where(F.col("messages") > 0)
         .select(
-            F.extract(F.lit("YEAROFWEEK"), "week_start").alias("iso_year"),
-            F.weekofyear("week_start").alias("iso_week"),
-            "week_start",
+            F.extract(F.lit("YEAROFWEEK"), "week").alias("iso_year"),
+            F.weekofyear("week").alias("iso_week"),
+            F.col("week").alias("week_start"),
             "messages",
-            F.try_divide("messages", "baseline").alias("wow"),
+            F.try_divide("messages", "previous").alias("wow"),
         )
     )
 

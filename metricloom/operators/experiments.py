@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
+from metricloom.functions.distributions import normal_p_value
 from metricloom.functions.hashing import hash_bucket
 from metricloom.functions.numbers import totals
 from metricloom.operators.distribution import exact_quantiles
@@ -23,6 +24,7 @@ from metricloom.session import checkpoint
 
 SMOOTHING_VIEWS = 5
 BUCKETS = 50
+MISMATCH_LEVEL = 0.001
 
 
 class Pair(NamedTuple):
@@ -32,6 +34,10 @@ class Pair(NamedTuple):
     treatment: int
 
 
+# The columns that name the pair which a row belongs to.
+SIDES = Pair._fields
+
+
 def groups_of(pairs: Sequence[Pair]) -> list[int]:
     """Every group that takes part in one of the pairs."""
     return sorted({group for pair in pairs for group in pair})
@@ -203,23 +209,64 @@ def cumulative_ctr_tests(events: DataFrame, dates: DateRange, pair: Pair) -> Dat
 
 def pair_tests(paired: DataFrame, pairs: Sequence[Pair], metrics: Sequence[str]) -> DataFrame:
     """Welch's test of control minus treatment, for every pair and ``metric`` of paired units."""
-    values = paired.unpivot([*Pair._fields, "exp_group"], list(metrics), "metric", "value")
+    values = paired.unpivot([*SIDES, "exp_group"], list(metrics), "metric", "value")
     tests = [{**pair._asdict(), "metric": metric} for pair in pairs for metric in metrics]
     return welch_test(
         with_blank_rows(values, tests),
         "value",
         F.col("control"),
         F.col("treatment"),
-        by=[*Pair._fields, "metric"],
+        by=[*SIDES, "metric"],
     )
 
 
+def _compared_units(events: DataFrame, comparisons: Mapping[Pair, DateRange]) -> DataFrame:
+    """The paired units of several comparisons, each over its own dates, from one pass."""
+    periods = [(pair._asdict(), dates) for pair, dates in comparisons.items()]
+    paired = _units(_in_periods(events, periods).where(_in_own_pair()), by=SIDES)
+    return with_blank_rows(paired, [pair._asdict() for pair in comparisons])
+
+
 def ctr_rank_tests(events: DataFrame, comparisons: Mapping[Pair, DateRange]) -> DataFrame:
     """A rank test on users' rates for each pair of groups, over that pair's own dates."""
-    periods = [(pair._asdict(), dates) for pair, dates in comparisons.items()]
-    paired = _units(_in_periods(events, periods).where(_in_own_pair()), by=Pair._fields)
-    every_pair = with_blank_rows(paired, [pair._asdict() for pair in comparisons])
-    return rank_test(every_pair, "ctr", F.col("control"), F.col("treatment"), by=Pair._fields)
+    units = _compared_units(events, comparisons)
+    return rank_test(units, "ctr", F.col("control"), F.col("treatment"), by=SIDES)
+
+
+def sample_ratio_tests(
+    events: DataFrame, comparisons: Mapping[Pair, DateRange], level: float = MISMATCH_LEVEL
+) -> DataFrame:
+    """Test whether each pair's groups are as close in size as an even split would leave them.
+
+    A ``mismatch`` means that users were lost or misassigned, which puts every other test in doubt.
+    """
+    sizes = [F.count_if(F.col("exp_group") == F.col(side)).alias(f"n_{side}") for side in SIDES]
+    n_control, n_treatment = F.col("n_control"), F.col("n_treatment")
+    return (
+        _compared_units(events, comparisons)
+        .groupBy(*SIDES)
+        .agg(*sizes)
+        .withColumn("z", F.try_divide(n_control - n_treatment, F.sqrt(n_control + n_treatment)))
+        .withColumn("p_value", normal_p_value(F.col("z")))
+        .withColumn("mismatch", F.col("p_value") < level)
+    )
+
+
+def pooled_ctr_tests(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Test the difference of each pair's pooled rates by the delta method, without resampling.
+
+    To first order, a pooled rate r is the mean of r + (likes - r * views) / mean views over the
+    group's units, so Welch's test applies to these values.
+    """
+    one_row_per_group = pooled(units, "exp_group").select(
+        "exp_group", "pooled_ctr", (F.col("views") / F.col("units")).alias("mean_views")
+    )
+    rate = F.col("pooled_ctr")
+    influence = F.try_divide(F.col("likes") - rate * F.col("views"), "mean_views")
+    values = units.join(F.broadcast(one_row_per_group), "exp_group").withColumn(
+        "delta_ctr", rate + influence
+    )
+    return pair_tests(with_pairs(values, pairs), pairs, ["delta_ctr"]).drop("metric")
 
 
 def messaging_guardrail(

@@ -10,8 +10,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import DateRange, month_start, months_apart
+from metricloom.functions.dates import DateRange, month_start, months_apart, week_start
 from metricloom.functions.numbers import MONEY, round_half_even, total
+from metricloom.operators.engagement import with_previous_week
 from metricloom.operators.events import up_to
 from metricloom.operators.significance import name_sides, rank_test
 from metricloom.session import checkpoint
@@ -28,6 +29,12 @@ def first_days(events: DataFrame) -> DataFrame:
     return events.groupBy("source", "user_id").agg(F.min("day").alias("cohort"))
 
 
+def cohort_sizes(events: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The number of new users per source and day, over all history."""
+    members = first_days(events.where(F.col("source").isin(*sources)))
+    return members.groupBy("source", "cohort").agg(F.count("*").alias("cohort_size"))
+
+
 def _day_bitmaps(day_number: Column, days: int) -> dict[str, Column]:
     """Aggregates that set bit k for day number k, in as many words as ``days`` days need."""
     bitmaps = {}
@@ -143,6 +150,36 @@ def retention_after_experiment(
     )
 
 
+def weekly_audience_flow(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Split each week's users into ``new``, ``retained`` and ``returned``, and count ``lapsed``.
+
+    Retained users were also there the week before, and returned ones only earlier. Lapsed users
+    were there the week before but not in this one; in the week of ``as_of`` they may still come.
+    """
+    week = F.col("week")
+    own_weeks = Window.partitionBy("user_id").orderBy(week)
+    days_away = F.datediff(week, F.lag(week).over(own_weeks))
+    counts = (
+        up_to(events, as_of)
+        .select("user_id", week_start("day").alias("week"))
+        .distinct()
+        .withColumn("days_away", days_away)
+        .groupBy(week)
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if(F.col("days_away").isNull()).alias("new"),
+            F.count_if(F.col("days_away") == 7).alias("retained"),
+            F.count_if(F.col("days_away") > 7).alias("returned"),
+        )
+    )
+    return (
+        with_previous_week(counts, "users")
+        .where(week <= as_of.date())
+        .withColumn("lapsed", F.col("previous") - F.col("retained"))
+        .select(week.alias("week_start"), "users", "new", "retained", "returned", "lapsed")
+    )
+
+
 def _buyer_months(purchases: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per buyer and month with a purchase, placed in the buyer's cohort."""
     first_month = F.min("month").over(Window.partitionBy("customer_unique_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.dates import DateRange, days_before
 from metricloom.jobs import reports
+from metricloom.jobs.messages import app_message
 from metricloom.operators import engagement
 from metricloom.operators.events import activity, app_events, feed_events, message_events
 from metricloom.plans.settings import RUN_TIME, SOURCES
@@ -47,6 +48,12 @@ def daily_app_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_app_report(*read_logs(spark, data_dir), RUN_TIME, folder)
 
 
+def app_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the app report, for a preview that publishes nothing."""
+    series = engagement.app_series(app_events(*read_logs(spark, data_dir)), RUN_TIME)
+    return app_message(engagement.compare_with_earlier(series, RUN_TIME.date()), RUN_TIME.date())
+
+
 def publish_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of the app report's metrics, as published for dashboards."""
     folder = new_work_folder(spark, "dashboard")

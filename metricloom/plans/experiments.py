@@ -9,7 +9,7 @@ from metricloom.jobs.app_studies import run_aa_validation, run_ab_study, run_lin
 from metricloom.operators import experiments, resampling
 from metricloom.operators.distribution import histograms
 from metricloom.operators.events import feed_events, message_events
-from metricloom.operators.experiments import Pair
+from metricloom.operators.experiments import SIDES
 from metricloom.operators.mixture import like_rate_mixture
 from metricloom.operators.ranking import with_midranks
 from metricloom.operators.significance import name_sides, rank_test, welch_test
@@ -19,6 +19,7 @@ from metricloom.plans.settings import (
     AB_PAIR,
     AB_PAIRS,
     AB_WEEK,
+    COMPARISONS,
     GROUPS,
     SEED,
     SOURCES,
@@ -70,7 +71,7 @@ def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's likes beyond what their control group's rate predicts."""
     paired = experiments.with_linearized_likes(_units(spark, data_dir, GROUPS), AB_PAIRS)
-    return paired.drop("ctr", *Pair._fields)
+    return paired.drop("ctr", *SIDES)
 
 
 def ctr_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,18 +128,29 @@ def cumulative_daily_welch_test(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_ctr_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank tests over all users, for the A/A pair and both A/B pairs."""
-    comparisons = {AA_PAIR: AA_WEEK, **dict.fromkeys(AB_PAIRS, AB_WEEK)}
-    tests = experiments.ctr_rank_tests(feed_events(read_feed(spark, data_dir)), comparisons)
+    tests = experiments.ctr_rank_tests(feed_events(read_feed(spark, data_dir)), COMPARISONS)
     return tests.withColumnsRenamed({"control": "group_a", "treatment": "group_b"})
 
 
+def sample_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the groups of each pair differ in size by more than chance."""
+    return experiments.sample_ratio_tests(feed_events(read_feed(spark, data_dir)), COMPARISONS)
+
+
+def pooled_ctr_delta_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both pairs' pooled rates, compared by the delta method."""
+    tests = experiments.pooled_ctr_tests(_units(spark, data_dir, GROUPS), AB_PAIRS)
+    rates = tests.withColumnsRenamed({"mean_a": "ctr_a", "mean_b": "ctr_b"})
+    return name_sides(rates.drop("var_a", "var_b"), *SIDES)
+
+
 def messaging_guardrail_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the feed experiment changed how many messages its users send."""
     feed, messages = read_logs(spark, data_dir)
     tests = experiments.messaging_guardrail(
         feed_events(feed), message_events(messages), AB_WEEK, AB_PAIRS
     )
-    return name_sides(tests.drop("var_a", "var_b"), *Pair._fields)
+    return name_sides(tests.drop("var_a", "var_b"), *SIDES)
 
 
 def aa_resample_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +164,11 @@ def aa_pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.p_value_histogram(aa_resample_pvalues(spark, data_dir))
 
 
+def aa_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the A/A tests find a difference where there is none."""
+    return resampling.false_positive_rate(aa_resample_pvalues(spark, data_dir))
+
+
 def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """2,000 bootstrap values of each group's pooled rate."""
     return resampling.poisson_bootstrap(_units(spark, data_dir), SEED)

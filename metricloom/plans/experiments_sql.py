@@ -3,7 +3,15 @@
 Queries that draw random numbers, hash users or iterate have no statement here.
 """
 
-from metricloom.plans.shared_sql import FEED, LIKES, SENT, VIEWS, mann_whitney, welch
+from metricloom.plans.shared_sql import (
+    FEED,
+    LIKES,
+    SENT,
+    VIEWS,
+    mann_whitney,
+    normal_p_value,
+    welch,
+)
 
 _AA_WEEK = "day BETWEEN '2022-10-26' AND '2022-11-01'"
 _AB_WEEK = "day BETWEEN '2022-11-02' AND '2022-11-08'"
@@ -128,9 +136,42 @@ LINEARIZED_LIKES_STUDY = " UNION ALL ".join(
     for metric, units in [("ctr", USER_CTR), ("linearized_likes", LINEARIZED_LIKES)]
 )
 
+_COMPARISONS = [(2, 3, _units(_AA_WEEK)), (1, 2, USER_CTR), (0, 3, USER_CTR)]
+
 USER_CTR_RANK_TEST = f"WITH {FEED} " + " UNION ALL ".join(
     f"SELECT {a} AS group_a, {b} AS group_b, * FROM {mann_whitney(*_sides(units, 'ctr', a, b))}"
-    for a, b, units in [(2, 3, _units(_AA_WEEK)), (1, 2, USER_CTR), (0, 3, USER_CTR)]
+    for a, b, units in _COMPARISONS
+)
+
+_GROUP_SIZES = " UNION ALL ".join(
+    f"""
+    SELECT {a} AS control, {b} AS treatment, count(*) FILTER (exp_group = {a}) AS n_control,
+           count(*) FILTER (exp_group = {b}) AS n_treatment,
+           (n_control - count(*) / 2) / nullif(sqrt(count(*) / 4), 0) AS z
+    FROM ({units}) WHERE exp_group IN ({a}, {b})
+    """
+    for a, b, units in _COMPARISONS
+)
+
+SAMPLE_RATIO_TEST = f"""
+WITH {FEED}
+SELECT *, p_value < 0.001 AS mismatch
+FROM (SELECT *, {normal_p_value("abs(z)")} AS p_value FROM ({_GROUP_SIZES}))
+"""
+
+_FIRST_ORDER_RATES = f"""
+    SELECT exp_group, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS rate,
+           rate + (likes - rate * views) / avg(views) OVER own AS first_order
+    FROM ({USER_CTR}) WINDOW own AS (PARTITION BY exp_group)
+"""
+
+POOLED_CTR_DELTA_TEST = " UNION ALL ".join(
+    f"""
+    SELECT {control} AS control, {treatment} AS treatment, n_a AS n_control, n_b AS n_treatment,
+           mean_a AS ctr_control, mean_b AS ctr_treatment, t, df, p_value
+    FROM {welch(*_sides(_FIRST_ORDER_RATES, "first_order", control, treatment))}
+    """
+    for control, treatment in _PAIRS
 )
 
 _MESSAGES_OF_UNITS = f"""

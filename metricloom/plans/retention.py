@@ -16,6 +16,16 @@ def source_retention_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_retention_study(read_feed(spark, data_dir), RUN_TIME, SOURCES, folder)
 
 
+def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New paid and organic users on every day."""
+    return retention.cohort_sizes(feed_events(read_feed(spark, data_dir)), SOURCES)
+
+
+def weekly_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lapsed feed users."""
+    return retention.weekly_audience_flow(feed_events(read_feed(spark, data_dir)), RUN_TIME)
+
+
 def daily_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users per source, cohort of the last 20 days, and day."""
     return retention.daily_cohort_activity(feed_events(read_feed(spark, data_dir)), RUN_TIME)

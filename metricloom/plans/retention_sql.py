@@ -2,6 +2,29 @@
 
 from metricloom.plans.shared_sql import FEED, PURCHASES, mann_whitney
 
+COHORT_SIZES = f"""
+WITH {FEED}
+SELECT source, cohort, count(*) AS cohort_size
+FROM (SELECT source, user_id, min(day) AS cohort FROM feed GROUP BY ALL)
+WHERE source IN ('ads', 'organic') GROUP BY ALL
+"""
+
+WEEKLY_AUDIENCE_FLOW = f"""
+WITH {FEED},
+visits AS (
+    SELECT DISTINCT user_id, date_trunc('week', day)::DATE AS week_start,
+           week_start = min(week_start) OVER (PARTITION BY user_id) AS is_first
+    FROM feed WHERE time <= '2023-01-10 11:00'
+),
+week_before AS (SELECT user_id, week_start + 7 AS week_start, true AS was_there FROM visits)
+SELECT week_start, count(is_first) AS users, count(*) FILTER (is_first) AS new,
+       count(is_first) FILTER (was_there) AS retained,
+       count(*) FILTER (NOT is_first AND was_there IS NULL) AS returned,
+       count(*) FILTER (is_first IS NULL) AS lapsed
+FROM visits FULL JOIN week_before USING (user_id, week_start)
+WHERE week_start <= '2023-01-10' GROUP BY week_start
+"""
+
 DAILY_COHORT_ACTIVITY = f"""
 WITH {FEED},
 seen AS (SELECT * FROM feed WHERE time <= '2023-01-10 11:00'),

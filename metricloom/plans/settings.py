@@ -18,6 +18,7 @@ AB_WEEK = DateRange(date(2022, 11, 2), date(2022, 11, 8))
 AB_PAIR = Pair(control=1, treatment=2)
 AB_PAIRS = (Pair(control=0, treatment=3), AB_PAIR)
 GROUPS = (0, 1, 2, 3)
+COMPARISONS = {AA_PAIR: AA_WEEK, **dict.fromkeys(AB_PAIRS, AB_WEEK)}
 
 RFM_YEAR = DateRange(date(2017, 1, 1), date(2017, 12, 31))
 LATER_RFM_YEAR = DateRange(date(2017, 7, 1), date(2018, 6, 30))

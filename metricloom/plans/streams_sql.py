@@ -3,11 +3,13 @@
 from metricloom.plans.engagement_sql import DAILY_AUDIENCE_SPLIT, DAILY_FEED_KPIS
 from metricloom.plans.experiments_sql import USER_CTR
 from metricloom.plans.monitoring_sql import points, verdicts
+from metricloom.plans.retention_sql import COHORT_SIZES
 from metricloom.plans.shared_sql import FEED, LIKES, VIEWS
 
 STREAM_BUCKET_METRICS = points()
 STREAM_AUDIENCE_SPLIT = DAILY_AUDIENCE_SPLIT
 STREAM_DAILY_KPIS = DAILY_FEED_KPIS
+STREAM_COHORT_SIZES = COHORT_SIZES
 
 STREAM_EXPERIMENT_TOTALS = f"""
 SELECT exp_group, count(*) AS units, sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views,
@@ -16,13 +18,6 @@ SELECT exp_group, count(*) AS units, sum(likes)::BIGINT AS likes, sum(views)::BI
 FROM ({USER_CTR}) GROUP BY exp_group
 """
 
-STREAM_COHORT_SIZES = f"""
-WITH {FEED}
-SELECT source, cohort, count(*) AS cohort_size
-FROM (SELECT source, user_id, min(day) AS cohort FROM feed GROUP BY ALL)
-WHERE source IN ('ads', 'organic') GROUP BY ALL
-"""
-
 
 def _in_closed_buckets(log: str) -> str:
     """Narrow a log to the rows that arrived in time for a quarter hour that has since closed."""

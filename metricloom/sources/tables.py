@@ -111,6 +111,12 @@ def published_runs(spark: SparkSession, path: str) -> dict[str, Commit]:
     return {commit.label: commit for commit in finished_commits(spark, path)}
 
 
+def replaced_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a published table that retries have replaced, and that may be expired."""
+    in_force = set(published_runs(spark, path).values())
+    return [f"{path}/{old.folder}" for old in finished_commits(spark, path) if old not in in_force]
+
+
 def read_published(
     spark: SparkSession,
     path: str,
@@ -168,15 +174,23 @@ class MergedTable:
         _write(merged.select(*self.schema.names), self.path, label, partition_by)
         return True
 
-    def _current_folders(self) -> list[str]:
+    def replaced_folders(self) -> list[str]:
+        """The folders whose Parquet files later increments have replaced, and may be expired.
+
+        The ``_SUCCESS`` files must stay, since they record the applied increments.
+        """
+        current = set(self._current_folders())
+        return [f"{self.path}/{folder}" for folder in self._versions() if folder not in current]
+
+    def _versions(self) -> list[str]:
+        """Every finished version of the table, or of each of its partitions, oldest first."""
         commits = finished_commits(self.spark, self.path)
         if not self.partition_by:
-            return [commit.folder for commit in commits[-1:]]
+            return [commit.folder for commit in commits]
         finished = set(commits)
-        versions = _find(self.spark, self.path, f"commit=*/{self.partition_by}=*")
-        newest = {
-            folder.split("/")[1]: folder
-            for folder in sorted(versions, key=Commit.of)
-            if Commit.of(folder) in finished
-        }
-        return list(newest.values())
+        folders = _find(self.spark, self.path, f"commit=*/{self.partition_by}=*")
+        return sorted((name for name in folders if Commit.of(name) in finished), key=Commit.of)
+
+    def _current_folders(self) -> list[str]:
+        newest_per_partition = {folder.partition("/")[2]: folder for folder in self._versions()}
+        return list(newest_per_partition.values())

@@ -8,7 +8,7 @@ from metricloom.jobs.app_studies import run_retention_study
 from metricloom.jobs.messages import APP_TITLES
 from metricloom.jobs.shop_study import run_shop_study
 from metricloom.operators.engagement import APP_METRICS
-from metricloom.plans import engagement_sql, retention_sql
+from metricloom.plans import engagement, engagement_sql, retention_sql
 from metricloom.plans.settings import RFM_YEAR, RUN_TIME, SOURCES
 from metricloom.sources.tables import read_published
 from metricloom.sources.warehouse import read_exports, read_feed, read_logs
@@ -60,10 +60,16 @@ def test_app_report_publishes_all_metrics_once(spark, odd_dir, tmp_path):
     both = compared.where("metric = 'dau_both'").first()
     assert f"yesterday {both.yesterday:g};" in lines[0] and f"WoW {both.wow:g}" in lines[0]
     assert "yesterday" not in lines[-1]
+    assert tuples(engagement.app_digest(spark, odd_dir)) == [(run_date, message)]
     series = rows_of(read_published(spark, f"{tmp_path}/series"))
     assert_same_rows(series, sql_rows(odd_dir, engagement_sql.PUBLISH_CHART_SERIES))
 
 
+def test_app_report_names_every_metric_even_without_data(spark, empty_dir):
+    lines = engagement.app_digest(spark, empty_dir).first().message.splitlines()
+    assert lines[2:] == [f"{title}: n/a" for title in APP_TITLES.values()]
+
+
 def test_alert_run_skips_the_unfinished_quarter_hour_and_alerts_once(spark, tmp_path):
     views = [10, 12, 11, 13, 12, 11, 10, 19, 500]
     rows = [

@@ -79,6 +79,8 @@ def test_aa_pvalues_come_from_subsamples_of_the_aa_groups(spark, data_dir):
     assert tuples(experiments.aa_pvalue_histogram(spark, data_dir)) == [
         (k, k / 20, count, count / 100) for k, count in enumerate(np.diff(at_most), start=1)
     ]
+    rate = experiments.aa_false_positive_rate(spark, data_dir).first()
+    assert rate == (10_000, at_most[1], at_most[1] / 100, at_most[1] < 500)
 
 
 def test_p_values_on_an_edge_belong_to_the_lower_bin(spark):
@@ -134,3 +136,12 @@ def test_bootstrap_intervals_agree_with_one_weight_per_unit(spark, data_dir):
         assert abs(row.boot_mean - drawn.mean()) <= 0.12 * drawn.std()
         assert np.percentile(drawn, 1) <= row.ci_low <= np.percentile(drawn, 4.5)
         assert np.percentile(drawn, 95.5) <= row.ci_high <= np.percentile(drawn, 99)
+
+
+def test_the_delta_method_finds_the_error_that_the_bootstrap_does(spark, sample_dir):
+    test = experiments.pooled_ctr_delta_test(spark, sample_dir).where("control = 1").first()
+    summary = experiments.bootstrap_summary(spark, sample_dir)
+    interval = summary.where("quantity = 'difference'").first()
+    assert test.ctr_treatment - test.ctr_control == pytest.approx(interval.observed)
+    standard_error = -interval.observed / test.t
+    assert 2 * 1.96 * standard_error == pytest.approx(interval.ci_high - interval.ci_low, rel=0.1)

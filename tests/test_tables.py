@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from metricloom.sources.tables import MergedTable, publish, read_published
+from metricloom.sources.tables import MergedTable, publish, read_published, replaced_folders
 from tests.support import frame, tuples
 
 COUNTS = "key string, part string, n long"
@@ -96,3 +96,26 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.merge(frame(spark, COUNTS, [("a", "x", 1), ("b", "y", 1)]), "first")
     table.merge(frame(spark, COUNTS, [("c", "y", 1)]), "second")
     assert [folder.name for folder in tmp_path.glob("*-second/part=*")] == ["part=y"]
+
+
+def expire(folders):
+    files = [file for folder in folders for file in Path(folder).glob("*.parquet")]
+    assert files
+    for file in files:
+        file.unlink()
+
+
+def test_replaced_publications_can_be_expired(spark, tmp_path):
+    for run, n in [("monday", 1), ("tuesday", 2), ("monday", 3)]:
+        publish(frame(spark, COUNTS, [(run, "x", n)]), str(tmp_path), run)
+    expire(replaced_folders(spark, str(tmp_path)))
+    assert tuples(read_published(spark, str(tmp_path)), "n") == [(2,), (3,)]
+
+
+def test_replaced_versions_of_a_merged_table_can_be_expired(spark, counts):
+    first = frame(spark, COUNTS, [("a", "x", 1), ("b", "y", 1)])
+    counts.merge(first, "first")
+    counts.merge(frame(spark, COUNTS, [("a", "x", 1)]), "second")
+    expire(counts.replaced_folders())
+    assert not counts.merge(first, "first")
+    assert tuples(counts.read()) == [("a", "x", 2), ("b", "y", 1)]

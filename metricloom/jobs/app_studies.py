@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,16 +68,14 @@ def run_aa_validation(
         publish(resampling.p_value_histogram(tests), f"{folder}/p_value_histogram")
         return resampling.false_positive_rate(tests).select("significant_pct", "split_ok")
 
-    verdict, superiority, _ = run_together(
-        feed.sparkSession,
-        [
-            subsample_verdict,
-            lambda: rank_test(rates, "ctr", *pair).select("prob_greater"),
-            lambda: _publish_histograms(rates, ["ctr"], f"{folder}/ctr_histogram"),
-        ],
-    )
-    full_test = welch_test(rates, "ctr", *pair).select("n_a", "n_b", "t", "df", "p_value")
-    return side_by_side(name_sides(full_test, *pair), superiority, verdict)
+    def full_test() -> DataFrame:
+        welch = welch_test(rates, "ctr", *pair).select("n_a", "n_b", "t", "df", "p_value")
+        superiority = rank_test(rates, "ctr", *pair).select("prob_greater")
+        return checkpoint(side_by_side(name_sides(welch, *pair), superiority))
+
+    histogram = partial(_publish_histograms, rates, ["ctr"], f"{folder}/ctr_histogram")
+    *verdicts, _ = run_together(feed.sparkSession, [full_test, subsample_verdict, histogram])
+    return side_by_side(*verdicts)
 
 
 def run_ab_study(
@@ -91,7 +90,7 @@ def run_ab_study(
 
     A t-test on users' plain rates misses an effect that moves some up and others down. Smoothing,
     bucketing and the bootstrap each weigh users differently, so together they show how robust a
-    result is. Publishes ``histograms`` of the rates that each method works on.
+    result is. Publishes that row as ``verdict``, and ``histograms`` of each method's rates.
     """
     units = checkpoint(
         experiments.with_smoothed_ctr(experiments.experiment_units(feed_events(feed), dates, pair))

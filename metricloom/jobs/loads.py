@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from metricloom.operators.events import is_event
+from metricloom.operators.frames import stack
 from metricloom.sources.exports import parse_lines
-from metricloom.sources.schemas import EXPORT_LINES, FEED_ACTIONS, check_schema
+from metricloom.sources.schemas import EXPORT_LINES, check_schema
 from metricloom.sources.tables import WHOLE_TABLE, publish, published_runs, read_published
 
 DESTINATION = StructField("destination", StringType())
@@ -60,36 +62,36 @@ def read_export(spark: SparkSession, record: StructType, folder: str) -> Loaded:
     return Loaded(table.drop("line_text"), quarantine.select(*EXPORT_LINES.names))
 
 
-def load_feed(feed: DataFrame, folder: str, delivery: str = WHOLE_TABLE) -> Loaded:
-    """Store a delivery of the feed log split by date, and return all that is stored in ``folder``.
+def load_log(
+    log: DataFrame, schema: StructType, folder: str, delivery: str = WHOLE_TABLE
+) -> Loaded:
+    """Store a delivery of an event log split by date, and return all that is stored in ``folder``.
 
     Rows without a user or a time go to the quarantine. Log rows have no id, so it is the name of
     the ``delivery`` that makes a repeated load replace its rows instead of doubling them.
     """
-    check_schema(feed, FEED_ACTIONS)
-    usable = F.col("user_id").isNotNull() & F.col("time").isNotNull()
+    check_schema(log, schema)
+    usable = is_event()
     partitions = {DESTINATION.name: _destination(usable), "day": F.when(usable, F.to_date("time"))}
     # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
-    routed = feed.withColumns(partitions).hint("rebalance", *partitions)
+    routed = log.withColumns(partitions).hint("rebalance", *partitions)
     publish(routed, folder, delivery, list(partitions))
-    return read_stored_feed(feed.sparkSession, folder)
+    return read_stored_log(log.sparkSession, schema, folder)
 
 
-def read_stored_feed(spark: SparkSession, folder: str) -> Loaded:
-    """The feed that ``load_feed`` stored, and its quarantine with each row's ``reason``.
+def read_stored_log(spark: SparkSession, schema: StructType, folder: str) -> Loaded:
+    """The log that ``load_log`` stored, and its quarantine with each row's ``reason``.
 
     The table can stand in for the raw log anywhere. Analyses then read only the days they need.
     """
-    schema = StructType([*FEED_ACTIONS, DESTINATION, StructField("day", DateType())])
-    table, quarantine = _by_destination(read_published(spark, folder, schema))
+    stored = StructType([*schema, DESTINATION, StructField("day", DateType())])
+    table, quarantine = _by_destination(read_published(spark, folder, stored))
     reason = F.when(F.col("time").isNull(), "no_time").otherwise("no_user")
     return Loaded(table, quarantine.drop("day").withColumn("reason", reason))
 
 
 def audit_feed(stored: Loaded) -> DataFrame:
     """Account for every stored feed row, by its date or by the reason for its quarantine."""
-    dated = stored.table.select(*FEED_ACTIONS.names, "day", F.lit(None).alias("reason"))
-    rows = dated.unionByName(stored.quarantine, allowMissingColumns=True)
     is_other = ~F.coalesce(F.col("action").isin("view", "like"), F.lit(False))
     summary = {
         "row_count": F.count("*"),
@@ -99,7 +101,8 @@ def audit_feed(stored: Loaded) -> DataFrame:
         "last_time": F.max("time"),
     }
     return (
-        rows.groupBy("day", "reason")
+        stack(stored)
+        .groupBy("day", "reason")
         .agg(*[value.alias(name) for name, value in summary.items()])
         .select(F.coalesce("reason", F.col("day").cast("string")).alias("destination"), *summary)
     )

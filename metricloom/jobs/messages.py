@@ -1,6 +1,7 @@
 """The texts that reports and alerts put in the outbox."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,20 @@ from metricloom.functions.numbers import fixed_point
 
 MISSING = "n/a"
 
-# Title, divisor, decimals and unit with which the feed report shows each metric.
+
+class Format(NamedTuple):
+    """How the feed report shows a metric."""
+
+    title: str
+    places: int
+    in_thousands: bool
+
+
 FEED_FORMATS = {
-    "dau": ("DAU", 1000, 1, "k"),
-    "views": ("Views", 1000, 0, "k"),
-    "likes": ("Likes", 1000, 0, "k"),
-    "ctr": ("CTR", 1, 3, ""),
+    "dau": Format("DAU", places=1, in_thousands=True),
+    "views": Format("Views", places=0, in_thousands=True),
+    "likes": Format("Likes", places=0, in_thousands=True),
+    "ctr": Format("CTR", places=3, in_thousands=False),
 }
 
 APP_TITLES = {
@@ -48,22 +57,23 @@ def date_label(day: Column | str) -> Column:
 
 def feed_value(metric: str) -> Column:
     """A feed KPI in the unit of the report: counts in thousands, the rate as it is."""
-    _, divisor, _, _ = FEED_FORMATS[metric]
-    return F.col(metric) / divisor
+    return F.col(metric) / 1000 if FEED_FORMATS[metric].in_thousands else F.col(metric)
 
 
 def feed_text(metric: str) -> Column:
     """A feed KPI as the report prints it, such as ``12.0k`` or ``0.210``."""
-    _, _, places, unit = FEED_FORMATS[metric]
-    return fixed_point(feed_value(metric), places, unit)
+    shown = FEED_FORMATS[metric]
+    return fixed_point(feed_value(metric), shown.places, "k" if shown.in_thousands else "")
 
 
 def feed_message(day: str) -> Column:
     """The feed report for a row of KPIs. Rounded counts are followed by the exact ones."""
     lines = [F.format_string("News feed. Metrics for yesterday, %s\n", date_label(day))]
-    for metric, (title, divisor, _, _) in FEED_FORMATS.items():
-        exact = [F.concat(F.lit("("), F.col(metric).cast("string"), F.lit(")"))] * (divisor > 1)
-        lines.append(F.concat_ws(" ", F.lit(f"{title:<6}"), _or_missing(feed_text(metric)), *exact))
+    for metric, shown in FEED_FORMATS.items():
+        words = [F.lit(f"{shown.title:<6}"), _or_missing(feed_text(metric))]
+        if shown.in_thousands:
+            words.append(F.concat(F.lit("("), F.col(metric).cast("string"), F.lit(")")))
+        lines.append(F.concat_ws(" ", *words))
     return F.concat_ws("\n", *lines)
 
 

@@ -6,13 +6,13 @@ what it published before and nothing else.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import DateRange, clock_label, days_before, floor_time, midnight
+from metricloom.functions.dates import DateRange, clock_label, days_before, floor_time, moment
 from metricloom.jobs import messages as texts
 from metricloom.operators import engagement, monitoring, sketches
 from metricloom.operators.events import activity, app_events, during, feed_events, message_events
@@ -22,16 +22,18 @@ from metricloom.sources.delimited import TAB, read_delimited, write_delimited
 from metricloom.sources.tables import publish, publish_all, read_published
 
 CHART_DAYS = 7
-REPORT_TIME = time(11)
+REPORT_HOUR = 11
 
 
 def _feed_kpis(events: DataFrame, dates: DateRange) -> DataFrame:
     return engagement.feed_kpis(activity(events.where(dates.contains("day")), "day"))
 
 
-def _report_days(feed: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def _yesterday_of_runs(one_row_per_day: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """For each ``run_date``, the KPIs of the ``day`` before it, null if that day has none."""
     runs = [{"run_date": run_date, "day": run_date - timedelta(days=1)} for run_date in run_dates]
-    return literal_rows(feed.sparkSession, runs)
+    days = literal_rows(one_row_per_day.sparkSession, runs)
+    return days.join(F.broadcast(one_row_per_day), "day", "left")
 
 
 def _quarter_hour_label(run_time: datetime) -> str:
@@ -55,16 +57,16 @@ def run_feed_report(feed: DataFrame, run_date: date, folder: str) -> DataFrame:
         }
         for metric in texts.FEED_FORMATS
     )
-    yesterday = _report_days(feed, [run_date]).join(F.broadcast(kpis), "day", "left")
+    yesterday = _yesterday_of_runs(kpis, [run_date])
     tables = {
         "outbox": yesterday.select("run_date", texts.feed_message("day").alias("message")),
-        "series": kpis.select(F.inline(points)),
+        "series": kpis.select(F.lit(run_date).alias("run_date"), F.inline(points)),
     }
-    return publish_all(tables, folder, run=run_date.isoformat())["series"]
+    return publish_all(tables, folder, run=run_date.isoformat())["series"].drop("run_date")
 
 
 def publish_feed_messages(
-    feed: DataFrame, run_dates: DateRange, folder: str, run_at: time = REPORT_TIME
+    feed: DataFrame, run_dates: DateRange, folder: str, run_hour: int = REPORT_HOUR
 ) -> DataFrame:
     """Publish the feed message of each scheduled run, and return the whole outbox.
 
@@ -72,15 +74,13 @@ def publish_feed_messages(
     original message however much has arrived since. All the runs share one pass over the log.
     """
     one_day = timedelta(days=1)
-    first_run = datetime.combine(run_dates.first, run_at)
-    deadline = F.col("day").cast("timestamp_ntz") + (first_run - midnight(first_run) + one_day)
+    reported_at = F.col("day").cast("timestamp_ntz") + timedelta(days=1, hours=run_hour)
     kpis = _feed_kpis(
-        feed_events(feed).where(F.col("received_at") <= deadline),
+        feed_events(feed).where(F.col("received_at") <= reported_at),
         DateRange(run_dates.first - one_day, run_dates.last - one_day),
     )
     reports = checkpoint(
-        _report_days(feed, run_dates.days())
-        .join(F.broadcast(kpis), "day", "left")
+        _yesterday_of_runs(kpis, run_dates.days())
         .fillna(0, ["dau", "views", "likes"])
         .select(
             "run_date",
@@ -104,10 +104,11 @@ def run_app_report(
 ) -> DataFrame:
     """Publish the report across feed and messenger, and return the comparisons in its message."""
     run_date = run_time.date()
-    series = engagement.app_series(app_events(feed, messages), run_time)
-    series = publish(series, f"{folder}/series", run_date.isoformat())
-    comparisons = engagement.compare_with_earlier(series, run_date)
-    publish(texts.app_message(comparisons, run_date), f"{folder}/outbox", run_date.isoformat())
+    run = run_date.isoformat()
+    history = engagement.app_series(app_events(feed, messages), run_time)
+    series = publish(history.withColumn("run_date", F.lit(run_date)), f"{folder}/series", run)
+    comparisons = engagement.compare_with_earlier(series.drop("run_date"), run_date)
+    publish(texts.app_message(comparisons, run_date), f"{folder}/outbox", run)
     return comparisons
 
 
@@ -142,10 +143,12 @@ def run_alert_check(
     verdicts = monitoring.latest_verdicts(banded).withColumn(
         "message", F.when(F.col("is_alert"), texts.alert_message())
     )
-    alerts = verdicts.where(F.col("is_alert"))
+    one_alert_per_metric = verdicts.where(F.col("is_alert"))
+    charts = banded.join(F.broadcast(one_alert_per_metric), "metric", "left_semi")
+    this_run = moment(floor_time(run_time)).alias("run_time")
     tables = {
-        "outbox": alerts.select("metric", "bucket_start", "message"),
-        "series": banded.join(F.broadcast(alerts), "metric", "left_semi"),
+        "outbox": one_alert_per_metric.select(this_run, "metric", "bucket_start", "message"),
+        "series": charts.select(this_run, "*"),
     }
     publish_all(tables, folder, run=_quarter_hour_label(run_time))
     return verdicts

@@ -182,24 +182,20 @@ def app_series(events: DataFrame, as_of: datetime) -> DataFrame:
     A service's own metrics have no point in a period in which it has no events.
     """
     daily = _with_stickiness(activity(up_to(events, as_of), "day"), events, as_of)
-    values = {
-        **_audience_split(),
-        **_depth_of_use(),
-        "stickiness": F.col("stickiness"),
-        WEEKLY_METRIC: F.col("messages"),
-    }
-    service_users = {
-        **dict.fromkeys(["views_per_user", "likes_per_user", "stickiness"], "feed_users"),
-        **dict.fromkeys(["messages_per_user", WEEKLY_METRIC], "message_users"),
-    }
+    has_feed, has_messages = F.col("feed_users") > 0, F.col("message_users") > 0
+
+    def point(metric: str, value: Column, exists: Column | bool) -> dict:
+        start = week_start("day") if metric == WEEKLY_METRIC else F.col("day")
+        value = value.cast("double")
+        return {"metric": metric, "period_start": start, "value": value, "exists": exists}
+
     points = records(
-        {
-            "metric": metric,
-            "period_start": week_start("day") if metric == WEEKLY_METRIC else F.col("day"),
-            "value": values[metric].cast("double"),
-            "exists": F.col(service_users[metric]) > 0 if metric in service_users else True,
-        }
-        for metric in APP_METRICS
+        [
+            *[point(name, users, True) for name, users in _audience_split().items()],
+            *[point(name, ratio, ratio.isNotNull()) for name, ratio in _depth_of_use().items()],
+            point("stickiness", F.col("stickiness"), has_feed),
+            point(WEEKLY_METRIC, F.col("messages"), has_messages),
+        ]
     )
     # The sum gathers the days of a week. A daily metric has a single point per period anyway.
     return (

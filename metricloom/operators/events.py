@@ -16,13 +16,17 @@ from metricloom.functions.numbers import one_if, total, totals
 COUNTERS = ("feed_rows", "views", "likes", "messages")
 
 
+def is_event() -> Column:
+    """Whether a log row can be counted."""
+    return F.col("user_id").isNotNull() & F.col("time").isNotNull()
+
+
 def _events(log: DataFrame, service: str, **counters: Column) -> DataFrame:
     # A log stored by date brings ``day`` along. Keeping that column lets filters skip its folders.
     if "day" not in log.columns:
         log = log.withColumn("day", F.to_date("time"))
     flags = {name: one_if(counters.get(name, F.lit(False))) for name in COUNTERS}
-    usable = F.col("user_id").isNotNull() & F.col("time").isNotNull()
-    return log.where(usable).withColumns({"service": F.lit(service), **flags})
+    return log.where(is_event()).withColumns({"service": F.lit(service), **flags})
 
 
 def feed_events(feed: DataFrame) -> DataFrame:

@@ -111,7 +111,10 @@ def daily_retention_matrix(retention: DataFrame, last_offset: int = LOOKBACK_DAY
 
 
 def median_curves(retention: DataFrame) -> DataFrame:
-    """Each source's typical curve: per later day, the median over the cohorts that have it."""
+    """Each source's typical curve: per later day, the median over the cohorts that have it.
+
+    A median here sees one value per day of the lookback, however many users there are.
+    """
     return (
         retention.where(F.col("day_offset") > 0)
         .groupBy("source", "day_offset")

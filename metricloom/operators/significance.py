@@ -114,7 +114,10 @@ def rank_test(
 
 def name_sides(result: DataFrame, a: int | str, b: int | str) -> DataFrame:
     """Rename a test's ``*_a`` and ``*_b`` columns after the groups they describe."""
-    suffixes = {"_a": f"_{a}", "_b": f"_{b}"}
-    return result.toDF(
-        *[name[:-2] + suffixes.get(name[-2:], name[-2:]) for name in result.columns]
-    )
+    names = {
+        column: f"{column.removesuffix(suffix)}_{group}"
+        for suffix, group in (("_a", a), ("_b", b))
+        for column in result.columns
+        if column.endswith(suffix)
+    }
+    return result.toDF(*[names.get(column, column) for column in result.columns])

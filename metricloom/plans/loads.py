@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.jobs.loads import audit_feed, load_export, load_feed
+from metricloom.jobs.loads import audit_feed, load_export, load_log
 from metricloom.jobs.merges import OrderTable, merge_user_activity
 from metricloom.operators.events import app_events
 from metricloom.operators.frames import stack
@@ -11,7 +11,7 @@ from metricloom.plans.settings import EXPORT_CUTS, LOG_CUTS
 from metricloom.session import new_work_folder
 from metricloom.sources.exports import infer_column_types
 from metricloom.sources.increments import split_by_arrival
-from metricloom.sources.schemas import EXPORT_RECORDS
+from metricloom.sources.schemas import EXPORT_RECORDS, FEED_ACTIONS
 from metricloom.sources.warehouse import read_logs, read_table, table_path
 
 
@@ -66,7 +66,7 @@ def load_feed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the feed's rows went when it was stored by date."""
     # The schema is left to the files here, so that the load can check it against the declared one.
     feed = spark.read.parquet(table_path(data_dir, "feed_actions"))
-    return audit_feed(load_feed(feed, new_work_folder(spark, "feed-by-day")))
+    return audit_feed(load_log(feed, FEED_ACTIONS, new_work_folder(spark, "feed-by-day")))
 
 
 def merge_user_days(spark: SparkSession, data_dir: str) -> DataFrame:

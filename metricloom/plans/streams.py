@@ -7,7 +7,7 @@ from metricloom.operators import engagement, monitoring
 from metricloom.operators.events import app_events, feed_events, message_events
 from metricloom.operators.experiments import in_experiment
 from metricloom.operators.frames import stack
-from metricloom.plans.settings import AB_WEEK, GROUPS, SOURCES, STREAM_RESTARTS
+from metricloom.plans.settings import AB_WEEK, GROUPS, MAX_BYTES_PER_BATCH, SOURCES, STREAM_RESTARTS
 from metricloom.session import new_work_folder
 from metricloom.sources.warehouse import read_feed, read_logs, table_path
 from metricloom.streaming.backfill import backfill
@@ -18,7 +18,7 @@ from metricloom.streaming.running_totals import EstimatedAudience, ExperimentTot
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_log(spark, table_path(data_dir, table), table)
+    return stream_log(spark, table_path(data_dir, table), table, MAX_BYTES_PER_BATCH)
 
 
 def _both_streams(spark: SparkSession, data_dir: str) -> DataFrame:

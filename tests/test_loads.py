@@ -8,14 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from metricloom.jobs.loads import load_export, load_feed
+from metricloom.jobs.loads import load_export, load_log
 from metricloom.jobs.merges import OrderTable, merge_user_activity
 from metricloom.operators.engagement import user_days
 from metricloom.operators.events import feed_events
 from metricloom.sources.delimited import TAB, read_delimited, write_delimited
 from metricloom.sources.exports import infer_column_types, parse_lines
 from metricloom.sources.increments import split_by_arrival
-from metricloom.sources.schemas import CUSTOMERS, ORDER_ITEMS
+from metricloom.sources.schemas import CUSTOMERS, FEED_ACTIONS, ORDER_ITEMS
 from metricloom.sources.warehouse import run_sql
 from tests.support import at, event, frame, table, tuples
 
@@ -79,9 +79,9 @@ def test_repeated_and_overlapping_loads_add_no_duplicate(spark, tmp_path):
 def test_the_stored_feed_holds_every_row_once_after_a_repeated_load(spark, tmp_path):
     rows = [event(1, "2023-01-01"), event(1, "2023-01-01"), event(2, "1970-01-01")]
     feed = table(spark, "feed_actions", [*rows, event(None, "2023-01-01"), event(None, None)])
-    load_feed(feed, str(tmp_path), "monday")
-    load_feed(table(spark, "feed_actions", rows[:1]), str(tmp_path), "tuesday")
-    stored = load_feed(feed, str(tmp_path), "monday")
+    load_log(feed, FEED_ACTIONS, str(tmp_path), "monday")
+    load_log(table(spark, "feed_actions", rows[:1]), FEED_ACTIONS, str(tmp_path), "tuesday")
+    stored = load_log(feed, FEED_ACTIONS, str(tmp_path), "monday")
     assert tuples(stored.table.drop("day")) == tuples(table(spark, "feed_actions", rows + rows[:1]))
     assert tuples(stored.quarantine, "reason") == [("no_time",), ("no_user",)]
 
@@ -90,7 +90,7 @@ def test_a_load_refuses_input_of_another_schema(spark, tmp_path):
     feed = table(spark, "feed_actions", []).drop("source")
     problems = "user_id is string but should be bigint; source is absent"
     with pytest.raises(ValueError, match=problems):
-        load_feed(feed.withColumn("user_id", F.lit("7")), str(tmp_path))
+        load_log(feed.withColumn("user_id", F.lit("7")), FEED_ACTIONS, str(tmp_path))
 
 
 def test_user_days_resume_after_a_stop_and_equal_one_pass(spark, tmp_path):

@@ -61,7 +61,7 @@ def test_app_report_publishes_all_metrics_once(spark, odd_dir, tmp_path):
     assert f"yesterday {both.yesterday:g};" in lines[0] and f"WoW {both.wow:g}" in lines[0]
     assert "yesterday" not in lines[-1]
     assert tuples(engagement.app_digest(spark, odd_dir)) == [(run_date, message)]
-    series = rows_of(read_published(spark, f"{tmp_path}/series"))
+    series = rows_of(read_published(spark, f"{tmp_path}/series").drop("run_date"))
     assert_same_rows(series, sql_rows(odd_dir, engagement_sql.PUBLISH_CHART_SERIES))
 
 
@@ -81,8 +81,8 @@ def test_alert_run_skips_the_unfinished_quarter_hour_and_alerts_once(spark, tmp_
     for run_time in ["2023-01-10 10:45", "2023-01-10 11:00", "2023-01-10 11:14"]:
         verdicts = reports.run_alert_check(*logs, at(run_time), str(tmp_path))
     assert tuples(verdicts.where("is_alert"), "metric", "value") == [("views", 19)]
-    ((metric, bucket_start, message),) = tuples(read_published(spark, f"{tmp_path}/outbox"))
-    assert (metric, bucket_start) == ("views", at("2023-01-10 10:45"))
+    ((*alert, message),) = tuples(read_published(spark, f"{tmp_path}/outbox"))
+    assert alert == [at("2023-01-10 11:00"), "views", at("2023-01-10 10:45")]
     assert all(part in message for part in ("views", "19", "190.00%"))
     series = read_published(spark, f"{tmp_path}/series")
     chart = tuples(series, "bucket_start", "value", "upper_band")

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
-from metricloom.jobs.loads import load_feed
+from metricloom.jobs.loads import load_log
 from metricloom.operators import commerce
 from metricloom.operators.events import feed_events
 from metricloom.operators.experiments import experiment_units
 from metricloom.plans import engagement, experiments, retention
 from metricloom.session import checkpoint, shared_folder
+from metricloom.sources.schemas import FEED_ACTIONS
 from metricloom.sources.warehouse import read_feed
 from tests.support import session_settings, tuples
 
@@ -50,7 +51,7 @@ def test_the_log_is_scanned_once(spark, sample_dir, query):
 
 def test_a_feed_stored_by_date_is_read_only_on_the_days_needed(spark, odd_dir, tmp_path):
     feed = read_feed(spark, odd_dir)
-    stored = load_feed(feed, str(tmp_path)).table
+    stored = load_log(feed, FEED_ACTIONS, str(tmp_path)).table
     # Reading any other day would now fail. The damage is made up for the test.
     for path in tmp_path.rglob("*.parquet"):
         if path.parent.name != "day=2022-11-02":

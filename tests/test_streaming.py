@@ -1,7 +1,7 @@
 """Streaming jobs give the same tables whatever the batches, restarts and replays."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -45,7 +45,9 @@ class Landing:
 
     def deliver(self, rows, log="feed_actions"):
         number = len(list((self.folder / log).iterdir()))
-        pq.write_table(arrow_table(log, rows), self.folder / log / f"{number}.parquet")
+        unfinished = self.folder / "unfinished"
+        pq.write_table(arrow_table(log, rows), unfinished)
+        unfinished.rename(self.folder / log / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -116,6 +118,27 @@ def test_sketched_audiences_are_exact_while_small(landing, folder, odd_dir):
     assert_same_rows(rows_of(days), sql_rows(odd_dir, expected))
 
 
+def test_a_backlog_is_split_into_batches_of_bounded_size(spark, landing, folder):
+    for user in (1, 1, 2):
+        landing.deliver([event(user, "2023-01-01")])
+    stream = stream_log(spark, f"{landing.folder}/feed_actions", "feed_actions", 1)
+    catch_up(job := RunningTotals(feed_events(stream), folder, ["day"]))
+    assert job.table.applied() == ["batch-0", "batch-1", "batch-2"]
+    assert tuples(job.read(), "feed_users", "views") == [(2, 3)]
+
+
+def test_a_job_can_keep_running_while_files_arrive(landing, folder):
+    job = RunningTotals(feed_events(landing.feed), folder, ["day"])
+    query = job.start(every=timedelta(seconds=1))
+    try:
+        for views in (1, 2):
+            landing.deliver([event(1, "2023-01-01")])
+            query.processAllAvailable()
+            assert tuples(job.read(), "feed_users", "views") == [(1, views)]
+    finally:
+        query.stop()
+
+
 def test_an_earlier_visit_moves_a_user_and_empties_a_cohort(landing, folder):
     job = CohortSizes(feed_events(landing.feed), folder)
     for time in ["2023-01-05", "2023-01-07", "2023-01-02"]:

@@ -2,6 +2,10 @@
 
 The shop issues a new ``customer_id`` with every order. The person behind it, the buyer, is the
 ``customer_unique_id``. A purchase is a delivered order whose buyer is known.
+
+Every join here looks rows up in a side whose key is unique, so none multiplies rows. All three
+tables grow with the orders, so none is broadcast by hint. Where the other side cannot be summed
+per key first, adaptive execution splits a hot customer or order over several tasks.
 """
 
 from collections.abc import Sequence

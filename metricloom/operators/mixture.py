@@ -1,11 +1,13 @@
 """A split response to an experiment, measured as a mixture of a low and a high like rate."""
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from metricloom.operators.frames import records
 from metricloom.session import checkpoint
 
 ITERATIONS = 30
@@ -18,65 +20,51 @@ class Component(NamedTuple):
     like_rate: float
 
 
-class Mixture(NamedTuple):
-    """The two subgroups of one experiment group."""
+Mixture = Mapping[str, Component]
+START: Mixture = {"low": Component(0.5, 0.1), "high": Component(0.5, 0.3)}
 
-    low: Component
-    high: Component
 
+def _with_components(rows: DataFrame, fits: Mapping[int, Mixture]) -> DataFrame:
+    """Add the structs ``low`` and ``high`` of each row's group, or of the start without fits."""
 
-START = Mixture(low=Component(0.5, 0.1), high=Component(0.5, 0.3))
+    def component(name: str) -> Column:
+        if not fits:
+            return records([START[name]._asdict()])[0]
+        # Unlike single numbers, a map is not compiled into the code, so iterations can share that.
+        by_group = records(fit[name]._asdict() for fit in fits.values())
+        return F.map_from_arrays(F.lit(list(fits)), by_group)[F.col("exp_group")]
 
+    return rows.withColumns({name: component(name) for name in START})
 
-def _fit_of_group(fits: Mapping[int, Mixture]) -> str:
-    """SQL that gives each row the components of its own group, as the columns low and high."""
 
-    def as_sql(value: tuple | float) -> str:
-        if isinstance(value, float):
-            return f"{value!r}D"
-        fields = [f"{as_sql(field)} AS {name}" for name, field in value._asdict().items()]
-        return f"struct({', '.join(fields)})"
+def _log_power(base: Column, exponent: Column) -> Column:
+    """The logarithm of a power that may underflow, in which 0^0 is 1."""
+    log_base = F.coalesce(F.ln(base), F.lit(-math.inf))
+    return F.when(exponent == 0, 0.0).otherwise(exponent * log_base)
 
-    # Unlike single numbers, a map is not compiled into the code, so all iterations share that.
-    entries = ", ".join(f"{group}, {as_sql(fit)}" for group, fit in fits.items())
-    return f"inline(array({f'map({entries})[exp_group]' if fits else as_sql(START)}))"
 
-
-def _log_likelihood(component: str) -> str:
-    """SQL for the log of weight * rate^likes * (1 - rate)^(views - likes), in which 0^0 is 1."""
-    factors = {
-        f"{component}.weight": "1",
-        f"{component}.like_rate": "likes",
-        f"1 - {component}.like_rate": "(views - likes)",
-    }
-    return " + ".join(
-        f"if({power} = 0, 0, {power} * coalesce(ln({base}), double('-inf')))"
-        for base, power in factors.items()
+def _log_likelihood(component: Column) -> Column:
+    likes, views = F.col("likes"), F.col("views")
+    return (
+        _log_power(component.weight, F.lit(1))
+        + _log_power(component.like_rate, likes)
+        + _log_power(1 - component.like_rate, views - likes)
     )
 
 
-def _expected_counts(cells: DataFrame, fits: Mapping[int, Mixture]) -> DataFrame:
-    """Per group, the users, likes and views that each component is expected to account for."""
-    members = cells.selectExpr("*", _fit_of_group(fits)).selectExpr(
-        *cells.columns,
-        f"({_log_likelihood('high')}) - ({_log_likelihood('low')}) AS log_odds",
-        "users / (1 + exp(log_odds)) AS in_low",
-        "users / (1 + exp(-log_odds)) AS in_high",
-    )
-    counts = [
-        F.expr(f"array(sum(in_{name}), sum(in_{name} * likes), sum(in_{name} * views)) AS {name}")
-        for name in Mixture._fields
-    ]
-    return members.groupBy("exp_group").agg(F.sum("users").alias("users"), *counts)
+def _expected_counts(log_odds_against: Column) -> Column:
+    """The aggregate of the users, likes and views that a component is expected to account for."""
+    members = F.col("users") / (1 + F.exp(log_odds_against))
+    return F.array(F.sum(members), F.sum(members * F.col("likes")), F.sum(members * F.col("views")))
 
 
 def _refit(previous: Mixture, expected: Row) -> Mixture:
-    components = []
-    for name, component in previous._asdict().items():
+    fit = {}
+    for name, component in previous.items():
         users, likes, views = expected[name]
         like_rate = likes / views if views > 0 else component.like_rate
-        components.append(Component(users / expected.users, like_rate))
-    return Mixture(*components)
+        fit[name] = Component(users / expected.users, like_rate)
+    return fit
 
 
 def like_rate_mixture(units: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -91,16 +79,21 @@ def like_rate_mixture(units: DataFrame, iterations: int = ITERATIONS) -> DataFra
         .groupBy("exp_group", "views", F.least("likes", "views").alias("likes"))
         .agg(F.count("*").alias("users"))
     )
+    users = F.sum("users").alias("users")
+    log_odds_of_high = _log_likelihood(F.col("high")) - _log_likelihood(F.col("low"))
+    in_low = _expected_counts(F.col("log_odds")).alias("low")
+    in_high = _expected_counts(-F.col("log_odds")).alias("high")
+
     fits: dict[int, Mixture] = {}
     for _ in range(iterations):
+        weighed = _with_components(cells, fits).withColumn("log_odds", log_odds_of_high)
+        one_row_per_group = weighed.groupBy("exp_group").agg(users, in_low, in_high).collect()
         fits = {
             group.exp_group: _refit(fits.get(group.exp_group, START), group)
-            for group in _expected_counts(cells, fits).collect()
+            for group in one_row_per_group
         }
     return (
-        cells.groupBy("exp_group")
-        .agg(F.sum("users").alias("users"))
-        .selectExpr("*", _fit_of_group(fits))
-        .unpivot(["exp_group", "users"], list(Mixture._fields), "component", "fit")
+        _with_components(cells.groupBy("exp_group").agg(users), fits)
+        .unpivot(["exp_group", "users"], list(START), "component", "fit")
         .select("exp_group", "component", "users", "fit.*")
     )

@@ -20,6 +20,7 @@ SERVICE_METRICS = {
     "feed": ("feed_users", "views", "likes"),
     "messages": ("message_users", "messages"),
 }
+SERVICE_EVENTS = {"feed": "feed_rows", "messages": "messages"}
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,13 @@ def metric_points(buckets: DataFrame) -> DataFrame:
     A service's metrics have no point in a quarter hour in which it has no events.
     """
     points = records(
-        {"metric": metric, "value": F.col(metric), "service_users": F.col(metrics[0])}
-        for metrics in SERVICE_METRICS.values()
+        {"metric": metric, "value": F.col(metric), "events": F.col(SERVICE_EVENTS[service])}
+        for service, metrics in SERVICE_METRICS.items()
         for metric in metrics
     )
     return (
         buckets.select("bucket_start", F.inline(points))
-        .where(F.col("service_users") > 0)
+        .where(F.col("events") > 0)
         .select("metric", "bucket_start", "value")
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from metricloom.operators import engagement, monitoring
 from metricloom.operators.events import app_events, feed_events, message_events
 from metricloom.operators.experiments import in_experiment
-from metricloom.operators.frames import stack
 from metricloom.plans.settings import AB_WEEK, GROUPS, MAX_BYTES_PER_BATCH, SOURCES, STREAM_RESTARTS
 from metricloom.session import new_work_folder
 from metricloom.sources.warehouse import read_feed, read_logs, table_path
@@ -14,7 +13,12 @@ from metricloom.streaming.backfill import backfill
 from metricloom.streaming.base import StreamJob, catch_up, stream_log
 from metricloom.streaming.closed_buckets import AnomalyAlerts, ClosedBuckets
 from metricloom.streaming.cohorts import CohortSizes
-from metricloom.streaming.running_totals import EstimatedAudience, ExperimentTotals, RunningTotals
+from metricloom.streaming.running_totals import (
+    EstimatedAudience,
+    ExperimentTotals,
+    QuarterHourMetrics,
+    RunningTotals,
+)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,9 +38,8 @@ def _caught_up(job: StreamJob) -> DataFrame:
 
 def stream_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five monitored metrics of every quarter hour, revised by late events."""
-    events = monitoring.with_quarter_hour(_both_streams(spark, data_dir))
-    job = RunningTotals(events, new_work_folder(spark, "bucket-metrics"), ["bucket_start"])
-    return monitoring.metric_points(_caught_up(job))
+    folder = new_work_folder(spark, "bucket-metrics")
+    return _caught_up(QuarterHourMetrics(_both_streams(spark, data_dir), folder))
 
 
 def approx_stream_bucket_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +91,11 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the streaming monitor raises on the two logs."""
     feed = new_work_folder(spark, "feed-landing")
     messages = new_work_folder(spark, "message-landing")
-    streams = [
-        feed_events(stream_log(spark, feed, "feed_actions")),
-        message_events(stream_log(spark, messages, "message_actions")),
-    ]
-    jobs = [AnomalyAlerts(events, new_work_folder(spark, "stream-alerts")) for events in streams]
+    events = {
+        "feed": feed_events(stream_log(spark, feed, "feed_actions")),
+        "messages": message_events(stream_log(spark, messages, "message_actions")),
+    }
+    folder = new_work_folder(spark, "stream-alerts")
+    jobs = [AnomalyAlerts(stream, folder, service) for service, stream in events.items()]
     backfill(jobs, dict(zip((feed, messages), read_logs(spark, data_dir))), STREAM_RESTARTS)
-    return stack(job.read() for job in jobs)
+    return jobs[0].read()

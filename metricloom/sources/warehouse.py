@@ -1,12 +1,17 @@
 """The input tables: a folder that holds each of them as a Parquet file or folder NAME.parquet."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.sources.schemas import EXPORT_RECORDS, TABLES
 
+# View names belong to the whole session, so statements on different warehouses must take turns.
+_NAMING_TABLES = Lock()
+
 
 class Logs(NamedTuple):
     """The app's two event logs."""
@@ -57,6 +62,21 @@ def read_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {export: read_table(spark, data_dir, export) for export in EXPORT_RECORDS}
 
 
+@contextmanager
+def _exposed(rows: DataFrame, name: str) -> Iterator[None]:
+    """Give ``rows`` a name in SQL for a while, and then give the name back to any earlier view."""
+    spark = rows.sparkSession
+    earlier = spark.table(name) if spark.catalog.tableExists(name) else None
+    was_view = spark.catalog.dropTempView(name)
+    rows.createTempView(name)
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if was_view:
+            earlier.createTempView(name)
+
+
 def run_sql(
     spark: SparkSession,
     data_dir: str,
@@ -65,11 +85,12 @@ def run_sql(
 ) -> DataFrame:
     """Run an analyst's SQL against the warehouse tables by name, with no database server.
 
-    Each table that the statement mentions becomes a temporary view of the session. Parameters
-    are written ``:name`` and bound as values, so they need no quoting and cannot inject SQL.
-    Aliases with spaces or non-Latin letters go in backticks.
+    Parameters are written ``:name`` and bound as values, so they need no quoting and cannot inject
+    SQL. Aliases with spaces or non-Latin letters go in backticks. The tables are views only while
+    the statement is analysed, which leaves the session as it was.
     """
-    for table in TABLES:
-        if table in statement.lower():
-            read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    return spark.sql(statement, args=dict(parameters or {}))
+    mentioned = [table for table in TABLES if table in statement.lower()]
+    with _NAMING_TABLES, ExitStack() as views:
+        for table in mentioned:
+            views.enter_context(_exposed(read_table(spark, data_dir, table), table))
+        return spark.sql(statement, args=dict(parameters or {}))

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def stream_log(
     spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None
@@ -45,14 +48,20 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Spark never merges small state partitions, and its default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+def batch_label(batch_id: int) -> str:
+    """The label under which a batch writes. Spark replays a batch under the same id."""
+    return f"batch-{batch_id}"
 
 
 class StreamJob(ABC):

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from metricloom.functions.dates import QUARTER_HOUR, as_utc_clock, as_utc_instant, interval_text
 from metricloom.operators import monitoring
 from metricloom.operators.events import activity
+from metricloom.operators.frames import stack
 from metricloom.session import checkpoint
-from metricloom.sources.tables import publish_all, published_runs, read_published
-from metricloom.streaming.base import StreamJob
+from metricloom.sources.tables import publish, published_runs, read_published
+from metricloom.streaming.base import StreamJob, batch_label
 
 LATENESS = timedelta(minutes=15)
 
@@ -58,48 +59,51 @@ class ClosedBuckets(StreamJob):
 
 
 class AnomalyAlerts(StreamJob):
-    """Judges each quarter hour as it closes, and publishes every alert once to ``outbox``.
+    """Judges one service's quarter hours as they close, and publishes every alert once.
 
-    Closed points are kept in ``history``. Both tables are published under the batch's id, so a
-    replayed batch replaces its own rows. Give each log a job of its own: sharing a watermark would
-    let one service's outage hold back the other's alerts.
+    Each service has a job of its own, since sharing a watermark would let one service's outage hold
+    back the other's alerts. The jobs share ``folder`` and the table ``outbox`` in it, and keep
+    their closed points in ``<service>/history``. A replayed batch replaces its own rows in both.
     """
 
     def __init__(
         self,
         events: DataFrame,
         folder: str,
+        service: str,
         rule: monitoring.BandRule = monitoring.DEFAULT_RULE,
         lateness: timedelta = LATENESS,
     ) -> None:
-        super().__init__(events, folder)
+        super().__init__(events.where(F.col("service") == service), f"{folder}/{service}")
+        self.service = service
         self.rule = rule
-        self.history_path = f"{folder}/history"
-        self.points = monitoring.metric_points(closed_buckets(events, lateness))
+        self.history_path = f"{self.folder}/history"
+        self.outbox_path = f"{folder}/outbox"
+        self.points = monitoring.metric_points(closed_buckets(self.events, lateness))
 
     def writer(self) -> DataStreamWriter:
         return self.points.writeStream.outputMode("append").foreachBatch(self._judge)
 
-    def _history(self, batches: list[str]) -> DataFrame:
-        return read_published(self.spark, self.history_path, self.points.schema, batches)
-
-    def _alerts(self, earlier: DataFrame, closed: DataFrame) -> DataFrame:
-        series = earlier.withColumn("is_new", F.lit(False)).unionByName(
-            closed.withColumn("is_new", F.lit(True))
-        )
-        judged = monitoring.with_verdicts(series, rule=self.rule)
-        return judged.where(F.col("is_new") & F.col("is_alert")).drop("is_new", "is_alert")
+    def read(self) -> DataFrame:
+        """The outbox, with the alerts of all services."""
+        schema = self._alerts(self._history([]), self._history([])).schema
+        return read_published(self.spark, self.outbox_path, schema)
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
         closed = checkpoint(batch.repartition("metric"))
         if closed.isEmpty():
             return
-        # Every stored batch has a point of every metric, so the last few hold all a verdict needs.
-        label = f"batch-{batch_id}"
+        label = f"{self.service}-{batch_label(batch_id)}"
         stored = [run for run in published_runs(self.spark, self.history_path) if run != label]
-        alerts = self._alerts(self._history(stored[-self.rule.memory :]), closed)
-        publish_all({"history": closed, "outbox": alerts}, self.folder, label)
+        # Every stored batch has a point of every metric, so the last few hold all a verdict needs.
+        earlier = self._history(stored[-self.rule.memory :])
+        publish(self._alerts(earlier, closed), self.outbox_path, label)
+        publish(closed, self.history_path, label)
 
-    def read(self) -> DataFrame:
-        schema = self._alerts(self._history([]), self._history([])).schema
-        return read_published(self.spark, f"{self.folder}/outbox", schema)
+    def _history(self, batches: list[str]) -> DataFrame:
+        return read_published(self.spark, self.history_path, self.points.schema, batches)
+
+    def _alerts(self, earlier: DataFrame, closed: DataFrame) -> DataFrame:
+        series = stack([earlier, closed.withColumn("is_new", F.lit(True))])
+        judged = monitoring.with_verdicts(series, rule=self.rule)
+        return judged.where(F.col("is_new") & F.col("is_alert")).drop("is_new", "is_alert")

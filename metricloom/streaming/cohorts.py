@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from metricloom.operators.frames import records
 from metricloom.operators.retention import first_days
 from metricloom.sources.tables import publish, published_runs, read_published
-from metricloom.streaming.base import StreamJob
+from metricloom.streaming.base import StreamJob, batch_label
 
 
 class CohortSizes(StreamJob):
@@ -26,7 +26,7 @@ class CohortSizes(StreamJob):
         return self.events.select("source", "user_id", "day").writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = batch_label(batch_id)
         if label in published_runs(self.spark, self.path):
             return
         previous = F.col("previous_cohort")

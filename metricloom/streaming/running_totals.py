@@ -4,7 +4,8 @@ No watermark can be set when no event may be dropped, so the state of these jobs
 keys seen. Where lateness is bounded, ``closed_buckets`` does the same work in bounded state.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,91 +13,103 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metricloom.functions.numbers import one_if, total, totals
 from metricloom.operators.events import COUNTERS, audience_totals, click_through_rate, per_user
-from metricloom.operators.frames import latest_per_key
+from metricloom.operators.frames import latest_per_key, records
+from metricloom.operators.monitoring import metric_points, with_quarter_hour
 from metricloom.operators.sketches import user_sketch
 from metricloom.sources.tables import MergedTable
-from metricloom.streaming.base import StreamJob
+from metricloom.streaming.base import StreamJob, batch_label
 
 # Rates are summed as decimals, so that taking a user's old rate back leaves no residue.
 EXACT_RATE = "decimal(38,18)"
 
 
 def _merge_batch(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
-    if not table.merge(changes, f"batch-{batch_id}"):
+    if not table.merge(changes, batch_label(batch_id)):
         # Spark commits a batch's state only as the batch is computed, also in a replay.
         changes.write.format("noop").mode("append").save()
 
 
 class RunningTotals(StreamJob):
-    """Keeps one row per key of totals over users, such as exact distinct users.
+    """Keeps one row per key with its exact distinct users and counters, as ``activity`` gives them.
 
     Spark cannot chain a per-user and a per-key aggregate without a watermark. So the state store
     holds each user's counters, and a batch passes on only what its users change: for each, it adds
-    their new contribution to the stored totals and takes back their old one. A batch thus costs in
-    proportion to its own events, not to the history.
-
-    ``roll_up(users, *keys, weight=...)`` must sum per-user contributions times ``weight``.
+    their new contribution to the stored totals and takes back their old one. A batch thus never
+    reads the users of earlier ones.
     """
 
-    def __init__(
-        self,
-        events: DataFrame,
-        folder: str,
-        keys: Sequence[str],
-        roll_up: Callable[..., DataFrame] = audience_totals,
-    ) -> None:
+    def __init__(self, events: DataFrame, folder: str, keys: Sequence[str]) -> None:
         super().__init__(events.select(*keys, "user_id", *COUNTERS), folder)
         self.keys = keys
-        self.roll_up = roll_up
-        schema = roll_up(self.events, *keys).schema
-        sums = totals(*[name for name in schema.names if name not in keys])
-        self.table = MergedTable(
-            self.spark,
-            f"{folder}/totals",
-            schema,
-            lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*sums),
-        )
+        schema = self.roll_up(self.events, F.lit(1)).schema
+        self.table = MergedTable(self.spark, f"{folder}/totals", schema, self._add_up)
+
+    @property
+    def table_keys(self) -> Sequence[str]:
+        """The columns that identify a stored row. All others are sums."""
+        return self.keys
+
+    def roll_up(self, users: DataFrame, weight: Column) -> DataFrame:
+        """Sum what users with these counters contribute to the table, each times ``weight``."""
+        return audience_totals(users, *self.keys, weight=weight)
 
     def writer(self) -> DataStreamWriter:
         updated = per_user(self.events, *self.keys).withColumn("is_running_total", F.lit(True))
         arrived = self.events.withColumn("is_running_total", F.lit(False))
-        return updated.unionByName(arrived).writeStream.outputMode("update").foreachBatch(self._add)
+        both = updated.unionByName(arrived)
+        return both.writeStream.outputMode("update").foreachBatch(self._apply)
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        # A user's counters before the batch are their running totals less the batch's own events.
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         is_total = F.col("is_running_total")
-        after = [total(F.when(is_total, F.col(name))).alias(name) for name in COUNTERS]
-        before = [total(F.col(name) * (2 * one_if(is_total) - 1)).alias(name) for name in COUNTERS]
-        versions = F.array(
-            F.struct(F.lit(1).alias("weight"), *after), F.struct(F.lit(-1).alias("weight"), *before)
-        )
-        users = batch.groupBy(*self.keys, "user_id").agg(versions.alias("versions"))
-        changes = self.roll_up(
-            users.select(*self.keys, F.inline("versions")), *self.keys, weight=F.col("weight")
+        after = {name: total(F.when(is_total, F.col(name))) for name in COUNTERS}
+        arrived = {name: total(F.when(~is_total, F.col(name))) for name in COUNTERS}
+        before = {name: after[name] - arrived[name] for name in COUNTERS}
+        versions = records([{"weight": 1, **after}, {"weight": -1, **before}])
+        users = (
+            batch.groupBy(*self.keys, "user_id")
+            .agg(versions.alias("versions"))
+            .select(*self.keys, F.inline("versions"))
         )
-        _merge_batch(self.table, changes, batch_id)
+        _merge_batch(self.table, self.roll_up(users, F.col("weight")), batch_id)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def _add_up(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = totals(*[name for name in stored.columns if name not in self.table_keys])
+        return stored.unionByName(changes).groupBy(*self.table_keys).agg(*sums)
+
+
+class QuarterHourMetrics(RunningTotals):
+    """Keeps one row per monitored metric and quarter hour."""
+
+    def __init__(self, events: DataFrame, folder: str) -> None:
+        super().__init__(with_quarter_hour(events), folder, ["bucket_start"])
 
+    @property
+    def table_keys(self) -> Sequence[str]:
+        return ["metric", "bucket_start"]
 
-def _unit_totals(users: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
-    ctr = click_through_rate()
-    return users.groupBy(*keys).agg(
-        total(one_if(F.col("feed_rows") > 0) * weight).alias("units"),
-        total(F.col("likes") * weight).alias("likes"),
-        total(F.col("views") * weight).alias("views"),
-        total(one_if(ctr.isNotNull()) * weight).alias("rated_units"),
-        total((ctr * weight).cast(EXACT_RATE)).alias("ctr_sum"),
-        total((ctr * ctr * weight).cast(EXACT_RATE)).alias("ctr_square_sum"),
-    )
+    def roll_up(self, users: DataFrame, weight: Column) -> DataFrame:
+        return metric_points(super().roll_up(users, weight))
 
 
 class ExperimentTotals(RunningTotals):
     """Keeps each group's size, its pooled rate, and the mean and variance of its users' rates."""
 
     def __init__(self, events: DataFrame, folder: str) -> None:
-        super().__init__(events, folder, ["exp_group"], _unit_totals)
+        super().__init__(events, folder, ["exp_group"])
+
+    def roll_up(self, users: DataFrame, weight: Column) -> DataFrame:
+        ctr = click_through_rate()
+        return users.groupBy("exp_group").agg(
+            total(one_if(F.col("feed_rows") > 0) * weight).alias("units"),
+            total(F.col("likes") * weight).alias("likes"),
+            total(F.col("views") * weight).alias("views"),
+            total(one_if(ctr.isNotNull()) * weight).alias("rated_units"),
+            total((ctr * weight).cast(EXACT_RATE)).alias("ctr_sum"),
+            total((ctr * ctr * weight).cast(EXACT_RATE)).alias("ctr_square_sum"),
+        )
 
     def read(self) -> DataFrame:
         rated = F.col("rated_units")
@@ -121,22 +134,22 @@ class EstimatedAudience(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str, keys: Sequence[str]) -> None:
         super().__init__(events, folder)
+        self.keys = keys
         users = F.least(F.hll_sketch_estimate(user_sketch()), F.count("*"))
         self.estimates = events.groupBy(*keys).agg(
             F.count("*").alias("actions"), users.alias("users")
         )
         self.table = MergedTable(
-            self.spark,
-            f"{folder}/estimates",
-            self.estimates.schema,
-            # Actions only grow, so the row with the most of them is the newest.
-            lambda stored, updates: latest_per_key(stored.unionByName(updates), keys, ["actions"]),
+            self.spark, f"{folder}/estimates", self.estimates.schema, self._keep_newest
         )
 
     def writer(self) -> DataStreamWriter:
-        return self.estimates.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: _merge_batch(self.table, batch, batch_id)
-        )
+        updates = self.estimates.writeStream.outputMode("update")
+        return updates.foreachBatch(partial(_merge_batch, self.table))
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _keep_newest(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        # Actions only grow, so the row with the most of them is the newest.
+        return latest_per_key(stored.unionByName(updates), self.keys, ["actions"])

@@ -159,3 +159,14 @@ def test_sql_takes_parameters_as_values_and_any_alias(spark, odd_dir):
     found = run_sql(spark, odd_dir, statement, {"source": "партнёр"}).first()
     assert found.asDict() == {"есть строки": True, "the source": "партнёр"}
     assert run_sql(spark, odd_dir, statement, {"source": "' OR '' = '"}).first() == (False, None)
+
+
+def test_sql_leaves_the_sessions_own_views_alone(spark, odd_dir):
+    spark.range(3).createTempView("shop_orders")
+    statement = "SELECT count(*) FROM shop_orders LEFT JOIN shop_customers USING (customer_id)"
+    try:
+        assert run_sql(spark, odd_dir, statement).first()[0] == 400
+        assert spark.table("shop_orders").count() == 3
+        assert not spark.catalog.tableExists("shop_customers")
+    finally:
+        spark.catalog.dropTempView("shop_orders")

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB returns, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -16,5 +17,14 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), sql_rows(data_dir, STATEMENTS[name]))
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name, subtests):
+    def compare(data_dir):
+        actual = rows_of(QUERIES[name](spark, data_dir))
+        assert_same_rows(actual, sql_rows(data_dir, STATEMENTS[name]))
+
+    # On small tables a query mostly waits for Spark to plan, so the three runs go side by side.
+    with ThreadPoolExecutor() as pool:
+        runs = {folder: pool.submit(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)}
+    for folder, run in runs.items():
+        with subtests.test(folder):
+            run.result()

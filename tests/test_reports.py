@@ -6,12 +6,13 @@ from metricloom.functions.dates import DateRange
 from metricloom.jobs import reports
 from metricloom.jobs.app_studies import run_retention_study
 from metricloom.jobs.messages import APP_TITLES
-from metricloom.jobs.shop_study import run_shop_study
+from metricloom.jobs.shop_study import run_shop_study, study_shop
 from metricloom.operators.engagement import APP_METRICS
 from metricloom.plans import engagement, engagement_sql, retention_sql
 from metricloom.plans.settings import RFM_YEAR, RUN_TIME, SOURCES
+from metricloom.sources.delimited import read_delimited, write_delimited
 from metricloom.sources.tables import read_published
-from metricloom.sources.warehouse import read_exports, read_feed, read_logs
+from metricloom.sources.warehouse import Shop, read_exports, read_feed, read_logs, read_shop
 from tests.support import assert_same_rows, at, event, rows_of, sql_rows, table, tuples
 
 
@@ -114,3 +115,13 @@ def test_shop_study_can_be_rerun_and_publishes_its_tables(spark, odd_dir, tmp_pa
     assert size("peak_weekdays") == answered("peak_weekday")
     assert size("rfm_segments") == answered("rfm_segment")
     assert size("weekly_rates") >= size("cohort_retention") > 0
+
+
+def test_shop_study_runs_straight_from_csv_files(spark, sample_dir, tmp_path):
+    shop = read_shop(spark, sample_dir)
+    files = [write_delimited(rows, f"{tmp_path}/{name}") for name, rows in shop._asdict().items()]
+    from_files = Shop(*[read_delimited(spark, path) for path in files])
+    assert_same_rows(
+        rows_of(study_shop(from_files, RFM_YEAR, f"{tmp_path}/from-files")),
+        rows_of(study_shop(shop, RFM_YEAR, f"{tmp_path}/from-tables")),
+    )

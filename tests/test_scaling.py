@@ -66,15 +66,16 @@ def test_a_hot_key_in_a_shop_join_is_split(spark):
     rows = spark.range(0, 90_000, 1, 8).withColumns(
         {
             "order_status": F.lit("delivered"),
-            "order_purchase_timestamp": F.lit("2017-01-01").cast("timestamp_ntz"),
+            "order_purchase_timestamp": F.timestamp_seconds(F.hash("id")).cast("timestamp_ntz"),
             "customer_unique_id": own,
             "product_id": F.md5(own),
+            "price": F.lit(1),
         }
     )
     orders = rows.withColumns({"order_id": F.md5(own), "customer_id": hot.cast("string")})
     orders = orders.drop("customer_unique_id", "product_id")
     customers = rows.select(own.alias("customer_id"), "customer_unique_id")
-    items = rows.select(F.md5(hot.cast("string")).alias("order_id"), "product_id")
+    items = rows.select(F.md5(hot.cast("string")).alias("order_id"), "product_id", "price")
     cluster_in_miniature = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,8 +84,13 @@ def test_a_hot_key_in_a_shop_join_is_split(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with session_settings(spark, cluster_in_miniature):
-        assert "skew=true" in final_plan(commerce.purchases(orders, customers))
-        assert "skew=true" in final_plan(commerce.top_product_weekdays(orders, items))
+        for result in [
+            commerce.valued_purchases(orders, customers, items),
+            commerce.order_facts(orders, customers, items),
+            commerce.undelivered_orders(orders, customers, ["delivered"]),
+            commerce.top_product_weekdays(orders, items),
+        ]:
+            assert "skew=true" in final_plan(result)
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):

@@ -8,7 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from metricloom.operators import engagement, monitoring
+from metricloom.operators import engagement
 from metricloom.operators.events import app_events, feed_events, message_events
 from metricloom.operators.experiments import in_experiment
 from metricloom.plans import streams_sql
@@ -18,7 +18,12 @@ from metricloom.streaming.backfill import backfill
 from metricloom.streaming.base import STATE_SETTINGS, catch_up, stream_log
 from metricloom.streaming.closed_buckets import AnomalyAlerts, ClosedBuckets
 from metricloom.streaming.cohorts import CohortSizes
-from metricloom.streaming.running_totals import EstimatedAudience, ExperimentTotals, RunningTotals
+from metricloom.streaming.running_totals import (
+    EstimatedAudience,
+    ExperimentTotals,
+    QuarterHourMetrics,
+    RunningTotals,
+)
 from tests.odd_rows import odd_tables
 from tests.support import (
     arrow_table,
@@ -92,10 +97,9 @@ def test_daily_totals_equal_one_pass(landing, folder, odd_dir):
 
 
 def test_quarter_hour_totals_equal_one_pass(landing, folder, odd_dir):
-    events = monitoring.with_quarter_hour(app_events(landing.feed, landing.messages))
-    buckets = run_in_random_order(landing, lambda: RunningTotals(events, folder, ["bucket_start"]))
-    expected = sql_rows(odd_dir, streams_sql.STREAM_BUCKET_METRICS)
-    assert_same_rows(rows_of(monitoring.metric_points(buckets)), expected)
+    events = app_events(landing.feed, landing.messages)
+    points = run_in_random_order(landing, lambda: QuarterHourMetrics(events, folder))
+    assert_same_rows(rows_of(points), sql_rows(odd_dir, streams_sql.STREAM_BUCKET_METRICS))
 
 
 def test_experiment_totals_equal_one_pass(landing, folder, odd_dir):
@@ -167,18 +171,18 @@ def test_a_quarter_hour_closes_once_and_counts_only_timely_events(landing, folde
     assert closed_after(too_late) == first_bucket
 
 
-def test_alerts_keep_their_history_across_small_batches_and_a_replay(spark, landing, odd_dir):
+def test_alerts_survive_small_batches_and_a_replay(spark, landing, folder, odd_dir):
     paths = [f"{landing.folder}/backfill-{log}" for log in LOGS]
     streams = [stream_log(spark, path, log) for path, log in zip(paths, LOGS)]
     jobs = [
-        AnomalyAlerts(feed_events(streams[0]), f"{landing.folder}/feed-alerts"),
-        AnomalyAlerts(message_events(streams[1]), f"{landing.folder}/message-alerts"),
+        AnomalyAlerts(feed_events(streams[0]), folder, "feed"),
+        AnomalyAlerts(message_events(streams[1]), folder, "messages"),
     ]
     cuts = [at(f"2023-01-10 {time}") for time in ("10:20", "10:50", "11:05", "11:20")]
     backfill(jobs, dict(zip(paths, read_logs(spark, odd_dir))), cuts)
     crash_before_commit(jobs[0])
     catch_up(*jobs)
-    alerts = rows_of(jobs[0].read()) + rows_of(jobs[1].read())
+    alerts = rows_of(jobs[0].read())
     assert any(alert["bucket_start"] == at("2023-01-10 10:45") for alert in alerts)
     assert_same_rows(alerts, sql_rows(odd_dir, streams_sql.STREAM_ANOMALY_ALERTS))
 

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.dates import DateRange
 from metricloom.jobs import app_studies, reports
+from metricloom.jobs.loads import load_log
 from metricloom.jobs.shop_study import run_shop_study
 from metricloom.operators.experiments import Pair
 from metricloom.plans.catalog import all_queries
 from metricloom.plans.settings import SEED, SOURCES
 from metricloom.session import build_session
+from metricloom.sources.schemas import LOGS, TABLES
 from metricloom.sources.tables import publish
-from metricloom.sources.warehouse import read_exports, read_feed, read_logs, run_sql
+from metricloom.sources.warehouse import by_day_path, read_exports, read_feed, read_logs, run_sql
 
 Arguments = argparse.Namespace
 
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from `list`"},
     "statement": {"help": "Spark SQL text, with parameters written :name"},
+    "log": {"choices": LOGS},
+    "files": {"help": "the delivered Parquet file or folder"},
+    "--delivery": {"required": True, "help": "its name; loading a name again replaces its rows"},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--save": {"help": "a folder to publish the whole result to"},
     "--out": {"required": True, "help": "the folder for the job's tables"},
@@ -46,6 +51,13 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return _saved(run_sql(spark, args.data, args.statement, dict(args.param)), args)
 
 
+def load_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add newly delivered Parquet files to a log's table by date, and show what was set aside."""
+    delivered, folder = spark.read.parquet(args.files), by_day_path(args.data, args.log)
+    loaded = load_log(delivered, TABLES[args.log], folder, args.delivery)
+    return loaded.quarantine.groupBy("reason").count()
+
+
 def feed_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the daily feed report."""
     return reports.run_feed_report(read_feed(spark, args.data), args.run_time.date(), args.out)
@@ -93,6 +105,7 @@ def shop_study(spark: SparkSession, args: Arguments) -> DataFrame:
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame], list[str]] = {
     query: ["name", "--save"],
     sql: ["statement", "--param", "--save"],
+    load_delivery: ["log", "files", "--delivery"],
     feed_report: ["--run-time", "--out"],
     app_report: ["--run-time", "--out"],
     alert_check: ["--run-time", "--out"],

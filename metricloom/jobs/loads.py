@@ -1,39 +1,22 @@
-"""Loading raw input into typed tables, with a quarantine for the rows that cannot be used.
+"""Loading raw input into typed tables, with a quarantine for the rows that cannot be used."""
 
-A load reads its input once and writes both destinations in one commit, as the folders
-``destination=table`` and ``destination=quarantine``. Every row therefore lands in exactly one.
-"""
-
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from metricloom.operators.events import is_event
 from metricloom.operators.frames import stack
 from metricloom.sources.exports import parse_lines
+from metricloom.sources.loaded import (
+    DESTINATION,
+    Loaded,
+    destination,
+    read_loaded_export,
+    read_loaded_log,
+)
 from metricloom.sources.schemas import EXPORT_LINES, check_schema
 from metricloom.sources.tables import WHOLE_TABLE, publish, published_runs, read_published
 
-DESTINATION = StructField("destination", StringType())
-
-
-class Loaded(NamedTuple):
-    """What the loads into a folder have stored."""
-
-    table: DataFrame
-    quarantine: DataFrame
-
-
-def _destination(usable: Column) -> Column:
-    return F.when(usable, "table").otherwise("quarantine")
-
-
-def _by_destination(stored: DataFrame) -> Loaded:
-    destination = F.col(DESTINATION.name)
-    return Loaded(*[stored.where(destination == name).drop(destination) for name in Loaded._fields])
-
 
 def load_export(lines: DataFrame, record: StructType, folder: str) -> Loaded:
     """Add an export's lines to the typed table in ``folder``, and return all that is stored there.
@@ -49,17 +32,10 @@ def load_export(lines: DataFrame, record: StructType, folder: str) -> Loaded:
         lines = lines.join(stored_ids, "line_id", "left_anti")
     good = F.col("good")
     routed = parse_lines(lines, record).withColumns(
-        {DESTINATION.name: _destination(good), "line_text": F.when(~good, F.col("line_text"))}
+        {DESTINATION: destination(good), "line_text": F.when(~good, F.col("line_text"))}
     )
-    publish(routed.drop("good"), folder, f"load-{earlier_loads + 1}", [DESTINATION.name])
-    return read_export(spark, record, folder)
-
-
-def read_export(spark: SparkSession, record: StructType, folder: str) -> Loaded:
-    """The typed records and bad lines that ``load_export`` stored, with where each came from."""
-    schema = StructType([*EXPORT_LINES, *record, DESTINATION])
-    table, quarantine = _by_destination(read_published(spark, folder, schema))
-    return Loaded(table.drop("line_text"), quarantine.select(*EXPORT_LINES.names))
+    publish(routed.drop("good"), folder, f"load-{earlier_loads + 1}", [DESTINATION])
+    return read_loaded_export(spark, record, folder)
 
 
 def load_log(
@@ -67,27 +43,18 @@ def load_log(
 ) -> Loaded:
     """Store a delivery of an event log split by date, and return all that is stored in ``folder``.
 
-    Rows without a user or a time go to the quarantine. Log rows have no id, so it is the name of
-    the ``delivery`` that makes a repeated load replace its rows instead of doubling them.
+    Spark cannot skip parts of a Parquet file by a zone-less timestamp, so it is this layout that
+    lets a report read only its own days. Rows without a user or a time go to the quarantine. Log
+    rows have no id, so it is the name of the ``delivery`` that makes a repeated load replace its
+    rows instead of doubling them.
     """
     check_schema(log, schema)
     usable = is_event()
-    partitions = {DESTINATION.name: _destination(usable), "day": F.when(usable, F.to_date("time"))}
+    partitions = {DESTINATION: destination(usable), "day": F.when(usable, F.to_date("time"))}
     # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
     routed = log.withColumns(partitions).hint("rebalance", *partitions)
     publish(routed, folder, delivery, list(partitions))
-    return read_stored_log(log.sparkSession, schema, folder)
-
-
-def read_stored_log(spark: SparkSession, schema: StructType, folder: str) -> Loaded:
-    """The log that ``load_log`` stored, and its quarantine with each row's ``reason``.
-
-    The table can stand in for the raw log anywhere. Analyses then read only the days they need.
-    """
-    stored = StructType([*schema, DESTINATION, StructField("day", DateType())])
-    table, quarantine = _by_destination(read_published(spark, folder, stored))
-    reason = F.when(F.col("time").isNull(), "no_time").otherwise("no_user")
-    return Loaded(table, quarantine.drop("day").withColumn("reason", reason))
+    return read_loaded_log(log.sparkSession, schema, folder)
 
 
 def audit_feed(stored: Loaded) -> DataFrame:
@@ -101,7 +68,7 @@ def audit_feed(stored: Loaded) -> DataFrame:
         "last_time": F.max("time"),
     }
     return (
-        stack(stored)
+        stack([stored.table, stored.quarantine])
         .groupBy("day", "reason")
         .agg(*[value.alias(name) for name, value in summary.items()])
         .select(F.coalesce("reason", F.col("day").cast("string")).alias("destination"), *summary)

@@ -34,6 +34,7 @@ def merge_user_activity(increments: Mapping[str, DataFrame], folder: str) -> Dat
     """Merge labelled increments of events into the table of user-days, and return that table.
 
     A late event updates the earlier day it belongs to. Days without new events are not rewritten.
+    Operators that need only days, such as ``activity``, take this table in place of the events.
     """
     changes = {label: user_days(events) for label, events in increments.items()}
     first = next(iter(changes.values()))

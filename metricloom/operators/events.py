@@ -21,12 +21,14 @@ def is_event() -> Column:
     return F.col("user_id").isNotNull() & F.col("time").isNotNull()
 
 
+def with_day(log: DataFrame) -> DataFrame:
+    """Add ``day``. A log stored by date has it already, and filters on that one skip folders."""
+    return log if "day" in log.columns else log.withColumn("day", F.to_date("time"))
+
+
 def _events(log: DataFrame, service: str, **counters: Column) -> DataFrame:
-    # A log stored by date brings ``day`` along. Keeping that column lets filters skip its folders.
-    if "day" not in log.columns:
-        log = log.withColumn("day", F.to_date("time"))
     flags = {name: one_if(counters.get(name, F.lit(False))) for name in COUNTERS}
-    return log.where(is_event()).withColumns({"service": F.lit(service), **flags})
+    return with_day(log).where(is_event()).withColumns({"service": F.lit(service), **flags})
 
 
 def feed_events(feed: DataFrame) -> DataFrame:

@@ -14,17 +14,17 @@ from metricloom.session import new_work_folder
 from metricloom.sources.warehouse import read_feed, read_logs, read_table, run_sql
 
 TRAFFIC_BY_SOURCE = """
-SELECT to_date(time) AS day,
+SELECT day,
        source,
        count(DISTINCT user_id) AS users,
        count_if(action = 'view') AS views,
        count_if(action = 'like') AS likes,
        try_divide(likes, views) AS ctr
 FROM feed_actions
-WHERE to_date(time) BETWEEN :first_day AND :last_day
+WHERE day BETWEEN :first_day AND :last_day
   AND user_id IS NOT NULL
   AND source IS NOT NULL
-GROUP BY to_date(time), source
+GROUP BY day, source
 """
 
 

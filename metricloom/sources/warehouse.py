@@ -1,4 +1,7 @@
-"""The input tables: a folder that holds each of them as a Parquet file or folder NAME.parquet."""
+"""The input tables: a folder that holds each of them as a Parquet file or folder NAME.parquet.
+
+An event log may also have been loaded by date into NAME.by_day, which batch reads then use.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -7,7 +10,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.sources.schemas import EXPORT_RECORDS, TABLES
+from metricloom.operators.events import with_day
+from metricloom.sources.loaded import read_loaded_log
+from metricloom.sources.schemas import EXPORT_RECORDS, LOGS, TABLES
+from metricloom.sources.tables import published_runs
 
 # View names belong to the whole session, so statements on different warehouses must take turns.
 _NAMING_TABLES = Lock()
@@ -33,8 +39,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def by_day_path(data_dir: str, log: str) -> str:
+    """Where a log is loaded by date."""
+    return f"{data_dir}/{log}.by_day"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a job to discover it."""
+    if table in LOGS and published_runs(spark, by_day_path(data_dir, table)):
+        return read_loaded_log(spark, TABLES[table], by_day_path(data_dir, table)).table
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
@@ -45,7 +58,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, data_dir: str) -> Logs:
     """The feed log and the messenger log."""
-    return Logs(read_feed(spark, data_dir), read_table(spark, data_dir, "message_actions"))
+    return Logs(*[read_table(spark, data_dir, log) for log in LOGS])
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
@@ -86,11 +99,13 @@ def run_sql(
     """Run an analyst's SQL against the warehouse tables by name, with no database server.
 
     Parameters are written ``:name`` and bound as values, so they need no quoting and cannot inject
-    SQL. Aliases with spaces or non-Latin letters go in backticks. The tables are views only while
-    the statement is analysed, which leaves the session as it was.
+    SQL. Aliases with spaces or non-Latin letters go in backticks. The logs have an extra column
+    ``day``, and a filter on it skips the other days of a log loaded by date. The tables are views
+    only while the statement is analysed, which leaves the session as it was.
     """
     mentioned = [table for table in TABLES if table in statement.lower()]
     with _NAMING_TABLES, ExitStack() as views:
         for table in mentioned:
-            views.enter_context(_exposed(read_table(spark, data_dir, table), table))
+            rows = read_table(spark, data_dir, table)
+            views.enter_context(_exposed(with_day(rows) if table in LOGS else rows, table))
         return spark.sql(statement, args=dict(parameters or {}))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from metricloom.jobs.loads import load_export, load_log
 from metricloom.jobs.merges import OrderTable, merge_user_activity
-from metricloom.operators.engagement import user_days
-from metricloom.operators.events import feed_events
+from metricloom.operators.engagement import rolling_stickiness, user_days
+from metricloom.operators.events import activity, feed_events
 from metricloom.sources.delimited import TAB, read_delimited, write_delimited
 from metricloom.sources.exports import infer_column_types, parse_lines
 from metricloom.sources.increments import split_by_arrival
@@ -103,7 +103,10 @@ def test_user_days_resume_after_a_stop_and_equal_one_pass(spark, tmp_path):
     increments = split_by_arrival(events, "received_at", [date(2023, 1, 3), date(2023, 1, 2)])
     assert [part.count() for part in increments.values()] == [1, 1, 1]
     merge_user_activity(dict(list(increments.items())[:2]), str(tmp_path))
-    assert tuples(merge_user_activity(increments, str(tmp_path))) == tuples(user_days(events))
+    stored = merge_user_activity(increments, str(tmp_path))
+    assert tuples(stored) == tuples(user_days(events))
+    assert tuples(activity(stored, "day")) == tuples(activity(events, "day"))
+    assert tuples(rolling_stickiness(stored)) == tuples(rolling_stickiness(events))
 
 
 @pytest.mark.parametrize("order", permutations(["early", "late"]))

@@ -7,16 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import DateRange
-from metricloom.jobs.loads import load_log
+from metricloom.cli import main
+from metricloom.functions.dates import days_before
 from metricloom.operators import commerce
-from metricloom.operators.events import feed_events
-from metricloom.operators.experiments import experiment_units
-from metricloom.plans import engagement, experiments, retention
+from metricloom.plans import engagement, experiments, monitoring, retention
+from metricloom.plans.settings import AB_WEEK
 from metricloom.session import checkpoint, shared_folder
-from metricloom.sources.schemas import FEED_ACTIONS
-from metricloom.sources.warehouse import read_feed
-from tests.support import session_settings, tuples
+from metricloom.sources.schemas import LOGS
+from metricloom.sources.warehouse import table_path
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 def final_plan(result):
@@ -49,16 +48,33 @@ def test_the_log_is_scanned_once(spark, sample_dir, query):
     assert final_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
-def test_a_feed_stored_by_date_is_read_only_on_the_days_needed(spark, odd_dir, tmp_path):
-    feed = read_feed(spark, odd_dir)
-    stored = load_log(feed, FEED_ACTIONS, str(tmp_path)).table
-    # Reading any other day would now fail. The damage is made up for the test.
-    for path in tmp_path.rglob("*.parquet"):
-        if path.parent.name != "day=2022-11-02":
+@pytest.fixture(scope="module")
+def two_readable_weeks(spark, odd_dir, tmp_path_factory):
+    """A warehouse of both logs by date, in which reading any other day would fail."""
+    folder = tmp_path_factory.mktemp("by-day")
+    for log in LOGS:
+        main(["load-delivery", log, table_path(odd_dir, log), "--delivery=1", f"--data={folder}"])
+    readable = {f"day={day}" for day in AB_WEEK.days() + days_before(date(2023, 1, 11), 8).days()}
+    for path in folder.rglob("*.parquet"):
+        if path.parent.name not in readable:
+            # The damage is made up for the test.
             path.write_bytes(b"unreadable")
-    day = DateRange(date(2022, 11, 2), date(2022, 11, 2))
-    from_store, from_log = (experiment_units(feed_events(log), day, [1]) for log in (stored, feed))
-    assert tuples(from_store) == tuples(from_log) != []
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        experiments.user_ctr,
+        experiments.messaging_guardrail_test,
+        engagement.daily_feed_report,
+        engagement.warehouse_sql_extract,
+        monitoring.quarter_hour_alert_run,
+        monitoring.zero_filled_slice_alerts,
+    ],
+)
+def test_logs_stored_by_date_are_read_only_where_needed(spark, odd_dir, two_readable_weeks, query):
+    assert_same_rows(rows_of(query(spark, two_readable_weeks)), rows_of(query(spark, odd_dir)))
 
 
 def test_a_hot_key_in_a_shop_join_is_split(spark):

@@ -13,6 +13,7 @@ from metricloom.operators.events import app_events, feed_events, message_events
 from metricloom.operators.experiments import in_experiment
 from metricloom.plans import streams_sql
 from metricloom.plans.settings import AB_WEEK, GROUPS
+from metricloom.sources.schemas import LOGS
 from metricloom.sources.warehouse import read_logs
 from metricloom.streaming.backfill import backfill
 from metricloom.streaming.base import STATE_SETTINGS, catch_up, stream_log
@@ -36,8 +37,6 @@ from tests.support import (
     tuples,
 )
 
-LOGS = ("feed_actions", "message_actions")
-
 
 class Landing:
     """The folders in which a test's log files arrive."""

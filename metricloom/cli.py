@@ -2,7 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,13 @@ from metricloom.sources.warehouse import by_day_path, read_exports, read_feed, r
 
 Arguments = argparse.Namespace
 
+
+def utc_time(text: str) -> datetime:
+    """An ISO time as a zone-less one in UTC. Schedulers often pass theirs with an offset."""
+    value = datetime.fromisoformat(text)
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from `list`"},
     "statement": {"help": "Spark SQL text, with parameters written :name"},
@@ -29,7 +36,7 @@ OPTIONS = {
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--save": {"help": "a folder to publish the whole result to"},
     "--out": {"required": True, "help": "the folder for the job's tables"},
-    "--run-time": {"required": True, "type": datetime.fromisoformat, "help": "in UTC, no offset"},
+    "--run-time": {"required": True, "type": utc_time, "help": "in UTC, unless it has an offset"},
     "--dates": {"required": True, "type": date.fromisoformat, "nargs": 2, "help": "first and last"},
     "--groups": {"required": True, "type": int, "nargs": 2, "help": "control and treatment"},
     "--sources": {"nargs": 2, "default": SOURCES, "help": "the acquisition sources to compare"},

@@ -48,6 +48,8 @@ def floor_time(value: datetime, width: timedelta = QUARTER_HOUR) -> datetime:
 
 def moment(value: date) -> Column:
     """A zone-less timestamp literal. A plain date stands for its midnight."""
+    if isinstance(value, datetime) and value.tzinfo:
+        raise ValueError(f"Give {value} in UTC and without a time zone")
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 

@@ -6,7 +6,7 @@ that must set every doubtful line aside needs the exact grammar, so it is spelle
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, StringType, TimestampNTZType
 
 # A field is wrapped in quotes with inner ones doubled, or has neither quotes nor commas. The
 # quantifiers are possessive so that matching is linear and needs no stack, however long the line.
@@ -43,8 +43,6 @@ def parse_value(text: Column, data_type: DataType) -> Column:
         return F.when(text != "", text)
     if isinstance(data_type, TimestampNTZType):
         pattern = TIMESTAMP
-    elif isinstance(data_type, LongType):
-        pattern = INTEGER
     elif isinstance(data_type, DecimalType) and 0 < data_type.scale < data_type.precision:
         whole_digits = data_type.precision - data_type.scale
         pattern = rf"-?[0-9]{{1,{whole_digits}}}(?:\.[0-9]{{1,{data_type.scale}}})?"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
 from metricloom.operators import experiments, resampling, retention
-from metricloom.operators.distribution import histograms
+from metricloom.operators.distributions import histograms
 from metricloom.operators.events import feed_events
 from metricloom.operators.experiments import SIDES, Pair
 from metricloom.operators.frames import side_by_side, stack
@@ -55,9 +55,9 @@ def run_aa_validation(
 ) -> DataFrame:
     """Decide whether the split is sound, from two groups that were treated alike.
 
-    A sound split makes under 5% of the tests on subsamples significant, and lets a user of one
-    group beat a user of the other about half the time. Publishes ``ctr_histogram``, ``p_values``
-    and ``p_value_histogram``.
+    The split passes if under 5% of the tests on subsamples are significant. Even a sound one lands
+    near that mark, so judge a narrow miss by how even the p-values are. Publishes
+    ``ctr_histogram``, ``p_values`` and ``p_value_histogram``.
     """
     units = experiments.experiment_units(feed_events(feed), dates, pair)
     rates = checkpoint(units.select("exp_group", "ctr"))

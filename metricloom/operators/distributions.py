@@ -10,20 +10,13 @@ from metricloom.operators.ranking import with_running_totals
 from metricloom.session import checkpoint
 
 
-def value_counts(
-    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """How often each non-null value occurs per group, as ``n``. A row counts ``weight`` times."""
-    occurrences = F.sum(weight) if weight else F.count("*")
-    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(occurrences.alias("n"))
+def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """How often each non-null value occurs per group, as ``n``."""
+    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    value: str,
-    percents: Sequence[int],
-    by: Sequence[str] = (),
-    weight: str | None = None,
+    rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact quantiles of the non-null values, one row per group and ``pct``.
 
@@ -34,7 +27,7 @@ def exact_quantiles(
     - ``lower`` is the neighbour at or below that position, in the value's own type;
     - ``observed`` is the value at position ``floor(n * p)``, or the last one.
     """
-    counts = with_running_totals(value_counts(rows, value, by, weight), value, ["n"], by)
+    counts = with_running_totals(value_counts(rows, value, by), value, ["n"], by)
     size, pct = F.col("n_total"), F.col("pct")
 
     def value_at(position: Column) -> Column:

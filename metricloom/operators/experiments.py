@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
-from metricloom.functions.distributions import normal_p_value
 from metricloom.functions.hashing import hash_bucket
 from metricloom.functions.numbers import totals
-from metricloom.operators.distribution import exact_quantiles
+from metricloom.functions.p_values import normal_p_value
+from metricloom.operators.distributions import exact_quantiles
 from metricloom.operators.events import click_through_rate
 from metricloom.operators.frames import records, with_blank_rows
 from metricloom.operators.significance import rank_test, welch_test

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.numbers import totals, whole_quotient
-from metricloom.operators.distribution import value_counts
+from metricloom.operators.distributions import value_counts
 from metricloom.operators.experiments import Pair, pooled
 from metricloom.operators.frames import broadcast_if_small, stack, with_blank_rows
 from metricloom.operators.ranking import with_running_totals

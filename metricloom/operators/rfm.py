@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange, elapsed_days
 from metricloom.functions.numbers import MONEY, total, whole_percent
-from metricloom.operators.distribution import exact_quantiles
+from metricloom.operators.distributions import exact_quantiles
 from metricloom.session import checkpoint, run_together
 
 METRICS = ("recency", "frequency", "monetary")

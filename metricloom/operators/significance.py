@@ -10,8 +10,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.distributions import normal_p_value, student_p_value
 from metricloom.functions.numbers import total
+from metricloom.functions.p_values import normal_p_value, student_p_value
 from metricloom.operators.ranking import with_running_totals
 
 Group = Column | int | str

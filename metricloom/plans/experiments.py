@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricloom.functions.dates import DateRange
 from metricloom.jobs.app_studies import run_aa_validation, run_ab_study, run_linearization_study
 from metricloom.operators import experiments, resampling
-from metricloom.operators.distribution import histograms
+from metricloom.operators.distributions import histograms
 from metricloom.operators.events import feed_events, message_events
 from metricloom.operators.experiments import SIDES
 from metricloom.operators.mixture import like_rate_mixture

@@ -15,6 +15,7 @@ class CohortSizes(StreamJob):
 
     Most events come from known users and change nothing. So instead of rewriting the table of all
     users, a batch appends just its inserts and updates, the latter with the ``previous_cohort``.
+    It still reads that table to find them, so the job suits hourly or daily runs.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:

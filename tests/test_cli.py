@@ -6,7 +6,7 @@ from metricloom.cli import main
 from metricloom.plans.catalog import all_queries
 from metricloom.sources.tables import read_published
 
-RUN_TIME = "--run-time 2023-01-10T11:00"
+RUN_TIME = "--run-time 2023-01-10T14:00+03:00"
 EXPERIMENT = "--dates 2022-11-02 2022-11-08 --groups 0 3"
 
 

@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from metricloom.functions import dates, numbers
-from metricloom.functions.distributions import NEARLY_NORMAL_DF, normal_p_value, student_p_value
 from metricloom.functions.hashing import hash_bucket
+from metricloom.functions.p_values import NEARLY_NORMAL_DF, normal_p_value, student_p_value
 from tests.support import at, frame
 
 
@@ -74,6 +74,11 @@ def test_a_date_range_cannot_run_backwards():
         dates.DateRange(date(2024, 1, 2), date(2024, 1, 1))
 
 
+def test_a_time_with_a_zone_is_refused_rather_than_misread():
+    with pytest.raises(ValueError, match="without a time zone"):
+        dates.moment(at("2024-01-01 10:00+03:00"))
+
+
 def test_normal_tail_is_accurate_far_out(spark):
     scores = [0.0, 0.3, -1.96, 8.0, 30.0]
     *tails, of_null = evaluate(spark, "z double", zip([*scores, None]), normal_p_value(F.col("z")))

@@ -1,8 +1,10 @@
-"""Parsing exports, loading them, merging increments, and exchanging delimited files."""
+"""Parsing exports, loading them, merging increments, and exchanging delimited files.
+
+All broken lines and hostile parameter values are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal
-from itertools import permutations
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -109,7 +111,7 @@ def test_user_days_resume_after_a_stop_and_equal_one_pass(spark, tmp_path):
     assert tuples(rolling_stickiness(stored)) == tuples(rolling_stickiness(events))
 
 
-@pytest.mark.parametrize("order", permutations(["early", "late"]))
+@pytest.mark.parametrize("order", [("early", "late"), ("late", "early")])
 def test_exports_can_be_merged_in_any_order_and_twice(spark, tmp_path, order):
     early = ["a,c,shipped,,,,,", "n,c,created,,,,,", "junk"]
     late = ["a,c,lost,,,,,", "a,,,,,,,", "n,c,paid,,,,,"]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metricloom.operators import frames
-from metricloom.operators.distribution import exact_quantiles, histograms
+from metricloom.operators.distributions import exact_quantiles, histograms
 from metricloom.operators.ranking import with_midranks, with_place
 from metricloom.operators.significance import rank_test, welch_test
 from tests.support import frame, session_settings, tuples

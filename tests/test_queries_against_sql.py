@@ -15,16 +15,28 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+WAREHOUSES = ["sample", "odd", "empty"]
 
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, odd_dir, empty_dir):
+    """The Spark and DuckDB rows of every selected case, as futures.
+
+    On small tables a query mostly waits for Spark to plan it, so several run side by side.
+    """
+    folders = dict(zip(WAREHOUSES, [sample_dir, odd_dir, empty_dir]))
+
+    def run(name, warehouse):
+        folder = folders[warehouse]
+        return rows_of(QUERIES[name](spark, folder)), sql_rows(folder, STATEMENTS[name])
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["warehouse"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("warehouse", WAREHOUSES)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name, subtests):
-    def compare(data_dir):
-        actual = rows_of(QUERIES[name](spark, data_dir))
-        assert_same_rows(actual, sql_rows(data_dir, STATEMENTS[name]))
-
-    # On small tables a query mostly waits for Spark to plan, so the three runs go side by side.
-    with ThreadPoolExecutor() as pool:
-        runs = {folder: pool.submit(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)}
-    for folder, run in runs.items():
-        with subtests.test(folder):
-            run.result()
+def test_query_matches_its_sql(results, name, warehouse):
+    assert_same_rows(*results.pop((name, warehouse)).result())

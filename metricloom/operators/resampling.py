@@ -25,6 +25,9 @@ SUBSAMPLE_SIZE = 500
 BOOTSTRAP_REPLICATES = 2_000
 SIGNIFICANCE_LEVEL = 0.05
 
+# NumPy takes no negative number as part of a seed, so those are wrapped around.
+UNSIGNED = 2**64
+
 # Drawn positions find their value through equal-width blocks. With this many blocks per distinct
 # value, a draw meets 1.25 candidate values on average, however the values are distributed.
 BLOCKS_PER_VALUE = 4
@@ -39,7 +42,7 @@ def _draw_positions(
         for batch in batches:
             samples = []
             for replicate in batch.column("replicate").to_pylist():
-                random = np.random.default_rng([seed, replicate])
+                random = np.random.default_rng([seed % UNSIGNED, replicate])
                 parts = [
                     span.start + random.choice(len(span), min(size, len(span)), replace=False)
                     for span in spans.values()
@@ -140,7 +143,7 @@ def poisson_bootstrap(
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for group, likes, views, alike in zip(*batch.to_pydict().values()):
-                random = np.random.default_rng([seed, group % 2**32, likes, views])
+                random = np.random.default_rng([seed % UNSIGNED, group % UNSIGNED, likes, views])
                 weighted = np.outer([likes, views], random.poisson(alike, replicates))
                 sums[group] = sums.get(group, 0) + weighted
         for group, (likes, views) in sums.items():

@@ -17,18 +17,18 @@ QUINTILES = (20, 40, 60, 80)
 HORIZON_DAYS = 365
 ABSENT = "absent"
 
-# Marketing segments, each with the pattern that its two digits r and f match.
+# The marketing segment for each pattern of the two digits r and f.
 SEGMENTS = {
-    "hibernating": "[1-2][1-2]",
-    "at risk": "[1-2][3-4]",
-    "can't lose": "[1-2]5",
-    "about to sleep": "3[1-2]",
-    "need attention": "33",
-    "loyal customers": "[3-4][4-5]",
-    "promising": "41",
-    "new customers": "51",
-    "potential loyalists": "[4-5][2-3]",
-    "champions": "5[4-5]",
+    "[1-2][1-2]": "hibernating",
+    "[1-2][3-4]": "at risk",
+    "[1-2]5": "can't lose",
+    "3[1-2]": "about to sleep",
+    "33": "need attention",
+    "[3-4][4-5]": "loyal customers",
+    "41": "promising",
+    "51": "new customers",
+    "[4-5][2-3]": "potential loyalists",
+    "5[4-5]": "champions",
 }
 
 
@@ -104,7 +104,7 @@ def score_buyers(buyers: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> D
         return sum(((F.col(metric) > bound).cast("int") for bound in bounds), F.lit(0))
 
     r_and_f = F.substring("rfm_score", 1, 2)
-    segment = F.coalesce(*[F.when(r_and_f.rlike(rule), name) for name, rule in segments.items()])
+    segment = F.coalesce(*[F.when(r_and_f.rlike(rule), name) for rule, name in segments.items()])
     return (
         buyers.withColumns(
             {

@@ -91,7 +91,7 @@ def publish(
     """Store one run's rows in a table and return them as read back.
 
     They replace what the same run published before, even if there are none now, and leave the
-    rows of other runs alone. Without ``run`` they replace the whole table.
+    rows of other runs alone. A table that is always replaced whole needs no ``run``.
     """
     folder = _write(rows, path, run, partition_by)
     return _read(rows.sparkSession, path, [folder], rows.schema)
@@ -113,8 +113,9 @@ def published_runs(spark: SparkSession, path: str) -> dict[str, Commit]:
 
 def replaced_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a published table that retries have replaced, and that may be expired."""
-    in_force = set(published_runs(spark, path).values())
-    return [f"{path}/{old.folder}" for old in finished_commits(spark, path) if old not in in_force]
+    commits = finished_commits(spark, path)
+    newest = {commit.label: commit for commit in commits}
+    return [f"{path}/{commit.folder}" for commit in commits if commit != newest[commit.label]]
 
 
 def read_published(
@@ -132,13 +133,17 @@ def read_published(
     return _read(spark, path, [in_force[run].folder for run in wanted], schema)
 
 
+def _newest_per_partition(versions: Sequence[str]) -> list[str]:
+    return list({folder.partition("/")[2]: folder for folder in versions}.values())
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table that takes labelled increments, each exactly once.
 
-    ``combine(stored, changes)`` gives the rows that take the place of ``stored``. With
-    ``partition_by``, a column that the key determines and that is never null or empty, an
-    increment reads and rewrites only the partitions it touches.
+    ``combine(stored, changes)`` gives the rows that take the place of ``stored``, and must keep
+    every key. With ``partition_by``, a column that the key determines and that is never null or
+    empty, an increment reads and rewrites only the partitions it touches.
     """
 
     spark: SparkSession
@@ -153,7 +158,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return _read(self.spark, self.path, self._current_folders(), self.schema)
+        return _read(self.spark, self.path, _newest_per_partition(self._versions()), self.schema)
 
     def merge(self, changes: DataFrame, label: str) -> bool:
         """Insert new keys and update stored ones. Return false if ``label`` was merged before.
@@ -162,7 +167,7 @@ class MergedTable:
         """
         if label in self.applied():
             return False
-        folders = self._current_folders()
+        folders = _newest_per_partition(self._versions())
         if folders and self.partition_by:
             changes = checkpoint(changes)
             partitions = changes.select(self.partition_by).distinct()
@@ -179,8 +184,9 @@ class MergedTable:
 
         The ``_SUCCESS`` files must stay, since they record the applied increments.
         """
-        current = set(self._current_folders())
-        return [f"{self.path}/{folder}" for folder in self._versions() if folder not in current]
+        versions = self._versions()
+        current = set(_newest_per_partition(versions))
+        return [f"{self.path}/{folder}" for folder in versions if folder not in current]
 
     def _versions(self) -> list[str]:
         """Every finished version of the table, or of each of its partitions, oldest first."""
@@ -190,7 +196,3 @@ class MergedTable:
         finished = set(commits)
         folders = _find(self.spark, self.path, f"commit=*/{self.partition_by}=*")
         return sorted((name for name in folders if Commit.of(name) in finished), key=Commit.of)
-
-    def _current_folders(self) -> list[str]:
-        newest_per_partition = {folder.partition("/")[2]: folder for folder in self._versions()}
-        return list(newest_per_partition.values())

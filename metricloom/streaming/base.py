@@ -68,7 +68,8 @@ class StreamJob(ABC):
     """Keeps a table in ``folder`` current from a stream of events.
 
     The folder also holds the job's checkpoint. A job built on the same folder again carries on
-    where the last one stopped, and a batch that is replayed after a crash counts once.
+    where the last one stopped, and a batch that is replayed after a crash counts once. Table and
+    checkpoint belong together, so to start over, use a new folder.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from metricloom.functions.dates import QUARTER_HOUR, as_utc_clock, as_utc_instant, interval_text
 from metricloom.operators import monitoring
-from metricloom.operators.events import activity
+from metricloom.operators.events import audience_totals, per_user
 from metricloom.operators.frames import stack
 from metricloom.session import checkpoint
 from metricloom.sources.tables import publish, published_runs, read_published
@@ -21,8 +21,8 @@ from metricloom.streaming.base import StreamJob, batch_label
 LATENESS = timedelta(minutes=15)
 
 
-def closed_buckets(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """A stream of each quarter hour's activity, for append mode.
+def _users_of_closed_windows(events: DataFrame, lateness: timedelta) -> DataFrame:
+    """A stream that emits all users of a quarter-hour ``window`` at once, when it closes.
 
     An event counts if it was received no earlier than its own time, and within ``lateness`` of the
     end of its quarter hour. That depends on the event alone, so batch sizes cannot change the
@@ -38,8 +38,12 @@ def closed_buckets(events: DataFrame, lateness: timedelta = LATENESS) -> DataFra
         .withWatermark("instant", interval_text(lateness))
         .select("*", F.window("instant", interval_text(QUARTER_HOUR)))
     )
+    return per_user(counted, "window")
+
+
+def _bucket_totals(users: DataFrame) -> DataFrame:
     bucket_start = as_utc_clock(F.col("window.start")).alias("bucket_start")
-    return activity(counted, "window").select(bucket_start, "*").drop("window")
+    return audience_totals(users, "window").select(bucket_start, "*").drop("window")
 
 
 class ClosedBuckets(StreamJob):
@@ -47,7 +51,7 @@ class ClosedBuckets(StreamJob):
 
     def __init__(self, events: DataFrame, folder: str, lateness: timedelta = LATENESS) -> None:
         super().__init__(events, folder)
-        self.buckets = closed_buckets(events, lateness)
+        self.buckets = _bucket_totals(_users_of_closed_windows(events, lateness))
         self.path = f"{folder}/buckets"
 
     def writer(self) -> DataStreamWriter:
@@ -79,18 +83,19 @@ class AnomalyAlerts(StreamJob):
         self.rule = rule
         self.history_path = f"{self.folder}/history"
         self.outbox_path = f"{folder}/outbox"
-        self.points = monitoring.metric_points(closed_buckets(self.events, lateness))
+        self.users = _users_of_closed_windows(self.events, lateness)
+        self.point_schema = monitoring.metric_points(_bucket_totals(self.users)).schema
 
     def writer(self) -> DataStreamWriter:
-        return self.points.writeStream.outputMode("append").foreachBatch(self._judge)
+        return self.users.writeStream.outputMode("append").foreachBatch(self._judge)
 
     def read(self) -> DataFrame:
         """The outbox, with the alerts of all services."""
         schema = self._alerts(self._history([]), self._history([])).schema
         return read_published(self.spark, self.outbox_path, schema)
 
-    def _judge(self, batch: DataFrame, batch_id: int) -> None:
-        closed = checkpoint(batch.repartition("metric"))
+    def _judge(self, users: DataFrame, batch_id: int) -> None:
+        closed = checkpoint(monitoring.metric_points(_bucket_totals(users)))
         if closed.isEmpty():
             return
         label = f"{self.service}-{batch_label(batch_id)}"
@@ -101,7 +106,7 @@ class AnomalyAlerts(StreamJob):
         publish(closed, self.history_path, label)
 
     def _history(self, batches: list[str]) -> DataFrame:
-        return read_published(self.spark, self.history_path, self.points.schema, batches)
+        return read_published(self.spark, self.history_path, self.point_schema, batches)
 
     def _alerts(self, earlier: DataFrame, closed: DataFrame) -> DataFrame:
         series = stack([earlier, closed.withColumn("is_new", F.lit(True))])

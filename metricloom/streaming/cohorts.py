@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricloom.operators.frames import records
+from metricloom.operators.frames import broadcast_if_small, records
 from metricloom.operators.retention import first_days
+from metricloom.session import checkpoint
 from metricloom.sources.tables import publish, published_runs, read_published
 from metricloom.streaming.base import StreamJob, batch_label
 
 
+def _current(changes: DataFrame) -> DataFrame:
+    """An update only ever moves a user to an earlier day, so their earliest row is in force."""
+    return first_days(changes.withColumnRenamed("cohort", "day"))
+
+
 class CohortSizes(StreamJob):
     """Inserts each new user's first day per source, and updates it when an earlier event arrives.
 
     Most events come from known users and change nothing. So instead of rewriting the table of all
     users, a batch appends just its inserts and updates, the latter with the ``previous_cohort``.
-    It still reads that table to find them, so the job suits hourly or daily runs.
+    It still scans that table to find them, so the job suits hourly or daily runs.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:
@@ -30,19 +36,24 @@ class CohortSizes(StreamJob):
         label = batch_label(batch_id)
         if label in published_runs(self.spark, self.path):
             return
+        arrived = checkpoint(first_days(batch))
+        # With a small batch, the stored users are only scanned and not shuffled.
+        in_batch = broadcast_if_small(arrived.select("user_id"), arrived.count())
+        known = _current(self._changes().join(in_batch, "user_id", "left_semi"))
         previous = F.col("previous_cohort")
         changes = (
-            self.first_days()
-            .withColumnRenamed("cohort", "previous_cohort")
-            .join(first_days(batch), ["source", "user_id"], "right")
+            known.withColumnRenamed("cohort", "previous_cohort")
+            .join(arrived, ["source", "user_id"], "right")
             .where(previous.isNull() | (F.col("cohort") < previous))
         )
         publish(changes, self.path, label)
 
+    def _changes(self) -> DataFrame:
+        return read_published(self.spark, self.path, self.schema)
+
     def first_days(self) -> DataFrame:
         """Each user's current ``cohort`` per source."""
-        changes = read_published(self.spark, self.path, self.schema)
-        return first_days(changes.withColumnRenamed("cohort", "day"))
+        return _current(self._changes())
 
     def read(self) -> DataFrame:
         moves = records(
@@ -52,7 +63,7 @@ class CohortSizes(StreamJob):
             ]
         )
         return (
-            read_published(self.spark, self.path, self.schema)
+            self._changes()
             .select("source", F.inline(moves))
             .groupBy("source", "cohort")
             .agg(F.sum("members").alias("cohort_size"))

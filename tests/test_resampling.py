@@ -41,7 +41,7 @@ def assert_samples_fit(means, population, size):
 def test_every_subset_is_equally_likely_and_no_unit_is_drawn_twice(spark):
     values = [1.0, 2.0, 4.0, 8.0, 8.0]
     units = frame(spark, UNITS, [(group, 0, 0, x) for group in PAIR for x in [*values, None]])
-    tests = rows_of(resampling.subsample_tests(units, "ctr", PAIR, seed=3, replicates=5000, size=2))
+    tests = rows_of(resampling.subsample_tests(units, "ctr", PAIR, -3, replicates=5000, size=2))
     expected = Counter(sum(pair) / 2 for pair in combinations(values, 2))
     for side in ("mean_a", "mean_b"):
         seen = Counter(column(tests, side))

@@ -1,5 +1,6 @@
 """What the scheduled jobs and studies publish, also when they are retried."""
 
+import re
 from datetime import date, timedelta
 
 from metricloom.functions.dates import DateRange
@@ -66,6 +67,14 @@ def test_app_report_publishes_all_metrics_once(spark, odd_dir, tmp_path):
     assert_same_rows(series, sql_rows(odd_dir, engagement_sql.PUBLISH_CHART_SERIES))
 
 
+def test_app_message_prints_every_figure_that_exists(spark, data_dir):
+    expected = {row["metric"]: row for row in sql_rows(data_dir, engagement_sql.DAILY_APP_REPORT)}
+    lines = engagement.app_digest(spark, data_dir).first().message.splitlines()[2:]
+    for metric, line in zip(APP_METRICS, lines, strict=True):
+        printed = [float(number) for number in re.findall(r"[\d.]+", line.replace(",", ""))]
+        assert printed == [value for value in expected[metric].values() if isinstance(value, float)]
+
+
 def test_app_report_names_every_metric_even_without_data(spark, empty_dir):
     lines = engagement.app_digest(spark, empty_dir).first().message.splitlines()
     assert lines[2:] == [f"{title}: n/a" for title in APP_TITLES.values()]

@@ -1,26 +1,61 @@
 """Ready-made queries of ``(spark, data_dir)``: each operator on its whole table."""
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import pii
+from metricloom.llm import bpe, pii
 from metricloom.llm.corpus import read_corpus_table
+from metricloom.llm.decontamination import contamination
 from metricloom.llm.line_templates import drop_recurring_lines
 from metricloom.llm.main_text import with_main_text
 from metricloom.llm.passages import drop_repeated_passages
+from metricloom.llm.quality_classifier import with_quality_scores
+from metricloom.llm.quality_rules import judge_documents
 from metricloom.llm.simhash import near_duplicate_groups
+from metricloom.llm.token_files import read_token_files, write_token_files
+from metricloom.llm.vocabularies import tokenizer_path
+from metricloom.session import new_work_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
+    tokenizer_file = tokenizer_path(BYTE_TOKENIZER)
+    tokens = bpe.encode(_texts(spark, data_dir), tokenizer_file)
+    return bpe.decode(tokens, tokenizer_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a classifier that was trained on heuristic votes."""
+    return with_quality_scores(_texts(spark, data_dir)).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and perplexity, and whether the quality rules keep it."""
+    return judge_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across documents."""
     return drop_recurring_lines(_texts(spark, data_dir))
@@ -31,6 +66,33 @@ def passages_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_passages(_texts(spark, data_dir))
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place and checksum."""
+
+    @F.arrow_udf("long")
+    def crc32(id_lists: pa.Array) -> pa.Array:
+        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in id_lists]
+        return pa.array(checksums, pa.int64())
+
+    path = new_work_folder(spark, "token-files")
+    write_token_files(_texts(spark, data_dir), path, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return read_token_files(spark, path).withColumn("ids_crc32", crc32("ids")).drop("ids")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark, and of which items."""
+    found = contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data, with counts and a digest of the kinds that need no context."""
     certain = [recognizer.kind for recognizer in pii.CERTAIN]

@@ -9,7 +9,7 @@ that its mask left out, so none is dropped and none outgrows a task. A bucket gi
 links to connect what is close in it, never all its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import cycle, repeat
 
 import numpy as np
@@ -100,6 +100,14 @@ def _spanning_links(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
     return pa.record_batch({"fingerprint": nodes[linked], "other": nodes[root[linked]]})
 
 
+def _cover_again(members: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
+    """(fingerprint, mask) with each of the members' masks replaced by all its finer ones."""
+    pairs = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
+    table = members.sparkSession.createDataFrame(pa.table(list(zip(*pairs)), ["mask", "finer"]))
+    joined = members.join(broadcast_if_small(table, len(pairs)), "mask")
+    return store(joined.select("fingerprint", F.col("finer").alias("mask")).distinct(), "members")
+
+
 def close_links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Links among distinct fingerprints that connect exactly what all close pairs would connect.
 
@@ -107,25 +115,21 @@ def close_links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCK
     """
     spark = fingerprints.sparkSession
     bucket = ["mask", "masked"]
-    crowded_members, masks, levels = fingerprints.withColumn("mask", F.lit(0)), [0], []
-    while masks:
-        finer = [(mask, each) for mask in masks for each in covering_masks(radius, mask)]
-        table = spark.createDataFrame(pa.table(list(zip(*finer)), ["mask", "finer"]))
-        members = crowded_members.join(broadcast_if_small(table, len(finer)), "mask").select(
-            F.col("finer").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.col("finer")).alias("masked"),
-            "fingerprint",
-        )
-        # More than 2 ** radius members differ in over ``radius`` bits, so every finer mask gains one.
-        sizes = members.groupBy(*bucket).count()
+    # Each row is about to become one per mask, which a split by bytes would not foresee.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    masks = F.explode(F.lit(covering_masks(radius)).cast("array<long>")).alias("mask")
+    members, levels = fingerprints.repartition(tasks, "fingerprint").select("fingerprint", masks), []
+    while members is not None:
+        placed = members.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        # More than 2 ** radius members differ in over ``radius`` bits, so each finer mask gains one.
+        sizes = placed.groupBy(*bucket).count()
         crowded = store(sizes.where(F.col("count") > max(max_bucket, 1 << radius)), "buckets")
-        per_mask = dict(crowded.groupBy("mask").count().collect())
-        if masks := list(per_mask):
+        per_mask, members = dict(crowded.groupBy("mask").count().collect()), None
+        if per_mask:
             crowded = broadcast_if_small(crowded, sum(per_mask.values()))
-            again = members.join(crowded, bucket, "left_semi").select("mask", "fingerprint")
-            crowded_members = store(again.distinct(), "crowded-members")
-            members = members.join(crowded, bucket, "left_anti")
-        levels.append(members.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members")))
+            members = _cover_again(placed.join(crowded, bucket, "left_semi"), per_mask, radius)
+            placed = placed.join(crowded, bucket, "left_anti")
+        levels.append(placed.groupBy(*bucket).agg(F.collect_list("fingerprint").alias("members")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import lists_of, offsets_of, slices, split_words, text_slices
+from metricloom.llm.batches import (
+    binary_array,
+    lists_of,
+    offsets_of,
+    raw_bytes,
+    slices,
+    split_words,
+    text_slices,
+)
 from metricloom.llm.corpus import document_key, filter_by_keys, store, text_bytes
 from metricloom.operators.frames import broadcast_if_small
 
@@ -36,8 +44,8 @@ MATCHES = "array<struct<start: int, end: int, exact: boolean, item_id: string>>"
 
 def terms_of(texts: pa.Array) -> pa.Array:
     """Each text's runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
-    return split_words(lowered, SEPARATORS)
+    data, offsets = raw_bytes(texts)
+    return split_words(binary_array(data.tobytes().lower(), offsets), SEPARATORS)
 
 
 def _invert(batch: pa.RecordBatch, segment: int) -> pa.RecordBatch:

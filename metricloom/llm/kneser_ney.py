@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998).
 
 The model's symbols are the bytes of UTF-8, with every digit read as 0. That needs no word
-boundaries or vocabulary, and it does not learn single documents by heart, so a corpus can be judged
-by a model of itself. Spark counts every n-gram of every text, and nothing is pruned.
+boundaries or vocabulary, and the number of distinct n-grams grows far more slowly than the corpus.
+Spark counts every n-gram of every text, and nothing is pruned.
 
 A log-probability is a sum over the n-gram's suffixes and their contexts, each an entry of the model
 under a 64-bit hash. Tasks look entries up in sorted hash arrays, which are broadcast and so have a
@@ -25,7 +25,7 @@ from metricloom.llm.corpus import most_frequent, store, text_bytes
 from metricloom.operators.frames import broadcast_if_small, stack
 
 ORDER = 5
-ARRAY_ENTRIES = 4_000_000
+ARRAY_ENTRIES = 8_000_000
 COUNTED_BYTES = 4 << 20
 
 UNITS_PER_BIT = 1_000_000
@@ -68,7 +68,7 @@ class NgramModel:
 
 def language_hash() -> Column:
     """The column ``language``: a hash of ``lang``, in which null is a language of its own."""
-    return F.xxhash64(F.col("lang").cast("string")).alias("language")
+    return F.xxhash64("lang").alias("language")
 
 
 def _tags(length: int) -> tuple[int, int]:
@@ -76,6 +76,13 @@ def _tags(length: int) -> tuple[int, int]:
     return length << 56, (length + 8) << 56
 
 
+def _entry_hashes(length: int) -> list[Column]:
+    """The hashes of the last ``length`` symbols of ``gram``, and of the context among them."""
+    suffix = F.col("gram") % 256**length
+    tagged = zip((suffix, F.shiftright(suffix, 8)), _tags(length))
+    return [F.col("language").bitwiseXOR(entry + tag) for entry, tag in tagged]
+
+
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte and at each text's end, packed, and their number by text."""
     symbols = [text.translate(SYMBOLS) for text in texts.to_pylist()]
@@ -130,66 +137,60 @@ def _discounts(levels: dict[int, DataFrame]) -> DataFrame:
     return store(counts.groupBy("language", "length").agg(discounts), "discounts")
 
 
-def _entries(docs: DataFrame, order: int) -> DataFrame:
-    """(hash, count, weight, whole): every entry, with the whole log-probability of the longest."""
+def _units(probability: str) -> Column:
+    return F.rint(F.log2(probability) * UNITS_PER_BIT).cast("int")
 
-    def units(probability: str) -> Column:
-        return F.rint(F.log2(probability) * UNITS_PER_BIT).cast("int")
 
-    levels = _counts_by_length(docs, order)
-    discounts = _discounts(levels)
-    discounts = broadcast_if_small(discounts, discounts.count())
-    gram, language, adjusted = F.col("gram"), F.col("language"), F.col("adjusted")
-    context = F.shiftright(gram, 8)
+def _interpolated(level: DataFrame) -> DataFrame:
+    """The probabilities of one length's n-grams, which come with ``discounts`` and ``lower``.
+
+    ``gain`` is what knowing an n-gram adds to backing off from it. The first n-gram of each context
+    speaks for that context, with its count as ``uses``.
+    """
+    gram, adjusted = F.col("gram"), F.col("adjusted")
     # A context has at most 256 continuations, however common it is.
-    siblings = Window.partitionBy(language, context)
+    siblings = Window.partitionBy("language", F.shiftright(gram, 8))
     discount = F.col("discounts")[F.least(adjusted, F.lit(3)).cast("int") - 1]
     total = F.sum(adjusted).over(siblings)
     backoff = F.sum(discount).over(siblings) / total
+    estimates = {
+        "backoff": backoff,
+        "probability": (adjusted - discount) / total + backoff * F.col("lower"),
+        "uses": F.when(gram == F.min(gram).over(siblings), F.sum("count").over(siblings)),
+    }
+    return level.withColumns(estimates).select(
+        "language",
+        "gram",
+        "count",
+        "uses",
+        "probability",
+        (_units("probability") - _units("backoff") - _units("lower")).alias("gain"),
+        _units("backoff").alias("backoff"),
+    )
+
+
+def _entries(docs: DataFrame, order: int) -> DataFrame:
+    """(hash, count, weight, whole): every entry, with the whole log-probability of the longest."""
+    levels = _counts_by_length(docs, order)
+    discounts = _discounts(levels)
+    discounts = broadcast_if_small(discounts, discounts.count())
     entries, shorter = [], None
     for length in range(1, order + 1):
         level = levels[length].join(discounts.where(F.col("length") == length), "language")
         if shorter is None:
             level = level.withColumn("lower", F.lit(1 / 256))
         else:
-            level = level.withColumn("suffix", gram % 256 ** (length - 1))
+            level = level.withColumn("suffix", F.col("gram") % 256 ** (length - 1))
             level = level.join(shorter, ["language", "suffix"])
-        level = level.select(
-            language,
-            gram,
-            "count",
-            "lower",
-            backoff.alias("backoff"),
-            ((adjusted - discount) / total + backoff * F.col("lower")).alias("probability"),
-            F.when(gram == F.min(gram).over(siblings), F.sum("count").over(siblings)).alias("uses"),
-        )
-        is_longest = length == order
-        level = level.select(
-            language,
-            gram,
-            "count",
-            "uses",
-            (units("probability") - units("backoff") - units("lower")).alias("gain"),
-            units("backoff").alias("backoff"),
-            units("probability").alias("whole") if is_longest else F.col("probability"),
-        )
-        level = store(level, "ngram-probabilities")
-        gram_tag, context_tag = _tags(length)
+        level = store(_interpolated(level), "ngram-probabilities")
+        shorter = level.select("language", "gram", "probability").toDF("language", "suffix", "lower")
+        gram_hash, context_hash = _entry_hashes(length)
+        whole = F.when(F.lit(length == order), _units("probability"))
+        contexts = level.where(F.col("uses").isNotNull())
         entries += [
-            level.select(
-                language.bitwiseXOR(gram + gram_tag).alias("hash"),
-                "count",
-                F.col("gain").alias("weight"),
-                *["whole"] * is_longest,
-            ),
-            level.where(F.col("uses").isNotNull()).select(
-                language.bitwiseXOR(context + context_tag).alias("hash"),
-                F.col("uses").alias("count"),
-                F.col("backoff").alias("weight"),
-            ),
+            level.select(gram_hash, "count", "gain", whole).toDF("hash", "count", "weight", "whole"),
+            contexts.select(context_hash, "uses", "backoff").toDF("hash", "count", "weight"),
         ]
-        if not is_longest:
-            shorter = level.select(language, gram.alias("suffix"), F.col("probability").alias("lower"))
     return stack(entries)
 
 
@@ -208,7 +209,7 @@ def fit_model(docs: DataFrame, order: int = ORDER, array_entries: int = ARRAY_EN
 def _score(
     texts: pa.Array, language: np.int64, order: int, arrays: HashArrays, has_rest: bool
 ) -> dict[str, np.ndarray | pa.Array]:
-    """Per text: its symbols, the sum of its terms in the arrays, and the hashes still to look up."""
+    """Per text: its symbols, the sum of its terms in the arrays, and the n-grams that lack some."""
     grams, sizes = _ngrams(texts, order)
     places = np.sort(grams << ROW_BITS | np.repeat(np.arange(len(texts)), sizes))
     grams, rows = places >> ROW_BITS, places & (SLICE_ROWS - 1)
@@ -220,26 +221,40 @@ def _score(
     is_rare = (~found).repeat(repeats)
     grams, rows = grams[is_rare], rows[is_rare]
     totals += UNIFORM * np.bincount(rows, minlength=len(texts))
-    open_rows, open_hashes = [], []
+    distinct, each = np.unique(grams, return_inverse=True)
+    terms = np.zeros(len(distinct))
     for length in range(1, order + 1):
-        suffix = grams % 256**length
+        suffix = distinct % 256**length
         for entry, tag in zip((suffix, suffix >> 8), _tags(length)):
-            hashes = language ^ (entry + tag)
-            weights, found = arrays.find(hashes)
-            totals += np.bincount(rows, weights, len(texts))
-            open_rows.append(rows[~found & has_rest])
-            open_hashes.append(hashes[~found & has_rest])
-    rows, hashes = np.concatenate(open_rows), np.concatenate(open_hashes)
-    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+            terms += arrays.find(language ^ (entry + tag))[0]
+    totals += np.bincount(rows, terms[each], len(texts))
+    by_row = np.argsort(rows) if has_rest else slice(0)
+    offsets = offsets_of(np.bincount(rows[by_row], minlength=len(texts)))
     return {
         "symbols": sizes,
         "weight": totals.astype(np.int64),
-        "open": lists_of(hashes[np.argsort(rows)], offsets),
+        "open": lists_of(grams[by_row], offsets),
     }
 
 
+def _terms_of_the_rest(scored: DataFrame, model: NgramModel) -> DataFrame:
+    """(number, rest): the sum of each text's terms that are not in the arrays."""
+    grams = scored.select("number", "language", F.explode("open").alias("gram"))
+    hashes = [each for length in range(1, model.order + 1) for each in _entry_hashes(length)]
+    weights = (
+        grams.select("language", "gram")
+        .distinct()
+        .withColumn("hash", F.explode(F.array(*hashes)))
+        .join(model.rest, "hash")
+        .groupBy("language", "gram")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    weighted = grams.join(store(weights, "rare-ngrams"), ["language", "gram"])
+    return weighted.groupBy("number").agg(F.sum("weight").alias("rest"))
+
+
 def cross_entropies(docs: DataFrame, model: NgramModel, row: Column) -> DataFrame:
-    """(row, language, symbols, bits) for every row, with ``row`` carried along.
+    """(row, symbols, bits) for every row, with ``row`` carried along.
 
     ``bits`` is the mean per symbol, so perplexity is 2 ** bits. The end of a text is a symbol, which
     gives a null or empty text one. A language that the model has not seen costs 8 bits per symbol.
@@ -258,8 +273,7 @@ def cross_entropies(docs: DataFrame, model: NgramModel, row: Column) -> DataFram
     scored = store(scored.withColumn("number", F.monotonically_increasing_id()), "ngram-scores")
     weight = F.col("weight")
     if has_rest:
-        terms = scored.select("number", F.explode("open").alias("hash")).join(model.rest, "hash")
-        sums = terms.groupBy("number").agg(F.sum("weight").alias("rest"))
-        scored, weight = scored.join(sums, "number", "left"), weight + F.zeroifnull("rest")
+        scored = scored.join(_terms_of_the_rest(scored, model), "number", "left")
+        weight += F.zeroifnull("rest")
     bits = -weight / UNITS_PER_BIT / F.col("symbols")
-    return scored.select("row", "language", "symbols", bits.alias("bits"))
+    return scored.select("row", "symbols", bits.alias("bits"))

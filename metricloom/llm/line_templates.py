@@ -96,7 +96,7 @@ def _generalised(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> Data
     """(shape, template) for the lines at the given places: the hashes before and after."""
     lines = _lines(docs).join(broadcast_if_small(places, places.count()), ["key", "line_no"])
     tokens = F.col("tokens")
-    lines = store(lines.select(masked_tokens(F.col("line")).alias("tokens")), "line-tokens")
+    lines = store(lines.select(masked_tokens(F.col("line")).alias("tokens")).distinct(), "tokens")
     lines = lines.select(F.xxhash64(tokens).alias("shape"), tree.leaf(tokens).alias("leaf"), tokens)
     cells = lines.select("shape", "leaf", F.posexplode(tokens).alias("place", "token")).select(
         "shape", "place", F.xxhash64("leaf", "place", "token").alias("cell")

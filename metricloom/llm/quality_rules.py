@@ -2,6 +2,9 @@
 
 Gibberish, markup and text in another language surprise a model of the corpus's prose, and stock
 phrases surprise it too little. So a document must lie within a band around its language's median.
+
+A model knows its own training texts by heart. The corpus is therefore split in two by the hash of
+the text, and each half is scored by the model of the other.
 """
 
 from dataclasses import dataclass
@@ -116,12 +119,21 @@ def _verdict_key() -> Column:
     return document_key().withField("language", language_hash()).alias("key")
 
 
+def _language_of(half: Column) -> Column:
+    """To the model, each half of a language is a language of its own."""
+    return F.struct("lang", half)
+
+
 def _judged(docs: DataFrame, rules: QualityRules, model: NgramModel | None) -> DataFrame:
     counts, bits = F.col("counts"), F.col("bits")
-    docs = docs.select("doc_id", "text", "lang", text_counts(rules.repeat_window).alias("counts"))
-    model = model or fit_model(docs.where(rules.is_prose(counts)))
-    scored = cross_entropies(docs, model, F.struct(_verdict_key(), counts))
-    scored = store(scored.select("row.*", "language", "symbols", bits), "scores")
+    measured = text_counts(rules.repeat_window).alias("counts")
+    docs = docs.select(_verdict_key(), "text", "lang", measured)
+    if model is None:
+        half = F.col("key.digest") < 0
+        model = fit_model(docs.where(rules.is_prose(counts)).withColumn("lang", _language_of(half)))
+        docs = docs.withColumn("lang", _language_of(~half))
+    scored = cross_entropies(docs, model, F.struct("key", counts))
+    scored = store(scored.select("row.*", "row.key.language", "symbols", bits), "scores")
     medians = _language_medians(scored.where(rules.is_prose(counts)))
 
     widening = F.sqrt(1 + rules.short_text / F.col("symbols"))

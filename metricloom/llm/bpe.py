@@ -8,7 +8,7 @@ hot keys. The rare rest is joined by shuffle. Decoding joins each id to its piec
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from metricloom.llm.batches import SLICE_BYTES, raw_bytes
 from metricloom.llm.corpus import document_key, most_frequent, store, text_bytes, whole_text
+from metricloom.llm.expressions import let
 from metricloom.llm.vocabularies import encode_words, id_lists, load_tokenizer
 
 # A word is some white space and then either letters up to ASCII punctuation, or all up to the next
@@ -30,6 +31,8 @@ WORD = (
 )
 BROADCAST_BYTES = 48 << 20
 ROW_OVERHEAD_BYTES = 64
+# Passing a row on costs far more than joining it, so a row holds this many positions.
+LANES = 8
 
 
 def _load_byte_level(path: str) -> Tokenizer:
@@ -66,40 +69,67 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, row: Column, **lists: Column) -> DataFrame:
-    """A row per position of the lists, at least one. Only the first carries the struct ``row``."""
-    columns = {"row": F.array(row)} | {k: F.coalesce(v, F.array()) for k, v in lists.items()}
+    """A row per ``LANES`` positions of the lists, at least one.
+
+    ``row`` becomes a list that only the first of them fills. Arrow is slow to write null lists.
+    """
+
+    def cut(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(LANES))
+        return F.transform(starts, lambda start: F.slice(values, start, LANES))
+
+    columns = {"row": F.array(F.array(row))} | {k: let(v, cut) for k, v in lists.items()}
     zipped = rows.select(*[value.alias(name) for name, value in columns.items()])
-    return zipped.select(F.inline(F.arrays_zip(*columns)))
+    spread = zipped.select(F.inline(F.arrays_zip(*columns)))
+    return spread.withColumn("row", F.coalesce("row", F.array()))
+
+
+def _join_lanes(rows: DataFrame, keys: str, table: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Join each position of the list ``keys`` to one broadcast table of (key, value).
+
+    Returns the rows, and the column with each position's value.
+    """
+    for lane in range(LANES):
+        lookup = F.broadcast(table.toDF(f"key_{lane}", f"value_{lane}"))
+        rows = rows.join(lookup, F.get(keys, lane) == F.col(f"key_{lane}"), "left")
+    return rows, [F.col(f"value_{lane}") for lane in range(LANES)]
 
 
 def _gather(
-    parts: DataFrame, kind: DataType, build: Callable[[np.ndarray, np.ndarray], pa.Array]
+    rows: DataFrame,
+    lanes: Iterable[Column],
+    kind: DataType,
+    build: Callable[[np.ndarray, np.ndarray], pa.Array],
 ) -> DataFrame:
-    """Undo ``_spread``: (row, whole) from (row, part), built from the parts' bytes and offsets.
+    """Undo ``_spread``: (row, whole), where whole is built from the bytes of all the row's lanes.
 
     A broadcast join leaves the positions of a row together and in order. That spares grouping
     them, which would shuffle and sort every token of the corpus.
     """
 
+    def starts_in(batch: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(batch["row"].value_lengths())
+
     def whole_rows(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
         batch = pa.concat_batches(pending)
-        starts = np.flatnonzero(batch["row"].is_valid())
         data, offsets = raw_bytes(batch["part"])
-        whole = build(data, offsets[np.append(starts, len(batch))])
-        return pa.record_batch({"row": batch["row"].take(starts), "whole": whole})
+        whole = build(data, offsets[np.append(starts_in(batch), len(batch))])
+        return pa.record_batch({"row": batch["row"].flatten(), "whole": whole})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for batch in batches:
-            if size >= SLICE_BYTES and len(starts := np.flatnonzero(batch["row"].is_valid())):
+            if size >= SLICE_BYTES and len(starts := starts_in(batch)):
                 yield whole_rows([*pending, batch[: starts[0]]])
                 pending, size, batch = [], 0, batch[starts[0] :]
             pending.append(batch)
-            size += batch.get_total_buffer_size()
+            size += batch.nbytes
         if pending:
             yield whole_rows(pending)
 
-    return parts.mapInArrow(gather, StructType([parts.schema["row"]]).add("whole", kind))
+    part = F.concat(*[F.coalesce(lane, F.lit(b"")) for lane in lanes])
+    schema = StructType().add("row", rows.schema["row"].dataType.elementType).add("whole", kind)
+    return rows.select("row", part.alias("part")).mapInArrow(gather, schema)
 
 
 def _rare_words(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
@@ -149,18 +179,17 @@ def encode(
     words = _spread(
         texts,
         F.struct("key.doc_id"),
-        word=words_of(unpack("packed").cast("string")),
+        words=words_of(unpack("packed").cast("string")),
         rare_ids=_by_position(F.col("rare")),
     )
-    parts = words.join(F.broadcast(frequent), "word", "left").select(
-        "row", F.coalesce("ids", "rare_ids").alias("part")
-    )
-    gathered = _gather(parts, ArrayType(IntegerType()), id_lists)
+    words, lanes = _join_lanes(words, "words", frequent)
+    lanes = [F.coalesce(ids, F.get("rare_ids", lane)) for lane, ids in enumerate(lanes)]
+    gathered = _gather(words, lanes, ArrayType(IntegerType()), id_lists)
     return gathered.select("row.doc_id", F.col("whole").alias("ids"))
 
 
 def _pieces(tokenizer: Tokenizer) -> pa.Table:
-    """(id, part): the bytes that each id stands for.
+    """(id, piece): the bytes that each id stands for.
 
     A byte-level vocabulary writes a byte that is a visible Latin-1 character as that character, and
     the others, in order, as the characters from U+0100 on.
@@ -173,7 +202,7 @@ def _pieces(tokenizer: Tokenizer) -> pa.Table:
         bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode()
         for piece in vocabulary
     ]
-    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "part": parts})
+    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": parts})
 
 
 def _texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -188,7 +217,7 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     become U+FFFD. Only the vocabulary is broadcast, and nothing is shuffled.
     """
     pieces = tokens.sparkSession.createDataFrame(_pieces(_load_byte_level(tokenizer_file)))
-    ids = _spread(tokens, F.struct("*"), id=F.col("ids"))
-    parts = ids.join(F.broadcast(pieces), "id", "left").select("row", "part")
+    ids = _spread(tokens, F.struct("*"), ids=F.col("ids"))
+    gathered = _gather(*_join_lanes(ids, "ids", store(pieces, "pieces")), StringType(), _texts)
     row = F.col("row").withField("text", F.col("whole"))
-    return _gather(parts, StringType(), _texts).select(row.alias("row")).select("row.*")
+    return gathered.select(row.alias("row")).select("row.*")

@@ -20,19 +20,19 @@ from tokenizers import Tokenizer
 
 from metricloom.llm.batches import SLICE_BYTES, raw_bytes
 from metricloom.llm.corpus import document_key, most_frequent, store, text_bytes, whole_text
-from metricloom.llm.expressions import let
 from metricloom.llm.vocabularies import encode_words, id_lists, load_tokenizer
 
-# A word is some white space and then either letters up to ASCII punctuation, or all up to the next
-# white space. The tokenizer cuts at these places too, and at further ones when it encodes the word.
-# So the ids are its own even where it knows newer Unicode letters than the JVM does.
-WORD = (
-    r"\p{IsWhite_Space}*+(?:\p{L}++(?=[\s\p{Punct}])|\P{IsWhite_Space}++)|\p{IsWhite_Space}++"
-)
+# A word is some white space and then either letters up to a space, full stop, comma or the like, or
+# all up to the next white space. The first branch is only a faster way to the commonest case. The
+# tokenizer cuts at these places too, and at further ones when it encodes the word. So the ids are
+# its own even where it knows newer Unicode letters than the JVM does.
+SPACE = r"\p{IsWhite_Space}"
+WORD = rf" [a-z]+(?=[ -/])|{SPACE}*(?:\p{{L}}+(?=[ -/])|[^{SPACE}]+)|{SPACE}+"
 BROADCAST_BYTES = 48 << 20
 ROW_OVERHEAD_BYTES = 64
 # Passing a row on costs far more than joining it, so a row holds this many positions.
-LANES = 8
+# Many more would make the generated method too long for the JVM to compile.
+WORD_LANES, ID_LANES = 8, 16
 
 
 def _load_byte_level(path: str) -> Tokenizer:
@@ -68,31 +68,20 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return store(counts.withColumn("ids", encoded(text_bytes("word"))), "words")
 
 
-def _spread(rows: DataFrame, row: Column, **lists: Column) -> DataFrame:
-    """A row per ``LANES`` positions of the lists, at least one.
-
-    ``row`` becomes a list that only the first of them fills. Arrow is slow to write null lists.
-    """
-
-    def cut(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(LANES))
-        return F.transform(starts, lambda start: F.slice(values, start, LANES))
-
-    columns = {"row": F.array(F.array(row))} | {k: let(v, cut) for k, v in lists.items()}
-    zipped = rows.select(*[value.alias(name) for name, value in columns.items()])
-    spread = zipped.select(F.inline(F.arrays_zip(*columns)))
-    return spread.withColumn("row", F.coalesce("row", F.array()))
-
-
-def _join_lanes(rows: DataFrame, keys: str, table: DataFrame) -> tuple[DataFrame, list[Column]]:
+def _join_positions(
+    rows: DataFrame, keys: str, table: DataFrame, lanes: int
+) -> tuple[DataFrame, list[Column]]:
     """Join each position of the list ``keys`` to one broadcast table of (key, value).
 
-    Returns the rows, and the column with each position's value.
+    Returns a row per so many positions from ``at`` on, at least one, and the columns with their
+    values. Generated code hands the list on by reference, so it is not copied for each of them.
     """
-    for lane in range(LANES):
+    starts = F.sequence(F.lit(0), F.greatest(F.size(keys) - 1, F.lit(0)), F.lit(lanes))
+    rows = rows.withColumn("at", F.explode_outer(starts))
+    for lane in range(lanes):
         lookup = F.broadcast(table.toDF(f"key_{lane}", f"value_{lane}"))
-        rows = rows.join(lookup, F.get(keys, lane) == F.col(f"key_{lane}"), "left")
-    return rows, [F.col(f"value_{lane}") for lane in range(LANES)]
+        rows = rows.join(lookup, F.get(keys, F.col("at") + lane) == F.col(f"key_{lane}"), "left")
+    return rows, [F.col(f"value_{lane}") for lane in range(lanes)]
 
 
 def _gather(
@@ -101,7 +90,7 @@ def _gather(
     kind: DataType,
     build: Callable[[np.ndarray, np.ndarray], pa.Array],
 ) -> DataFrame:
-    """Undo ``_spread``: (row, whole), where whole is built from the bytes of all the row's lanes.
+    """(row, whole) after ``_join_positions``, with whole built from the bytes of all positions.
 
     A broadcast join leaves the positions of a row together and in order. That spares grouping
     them, which would shuffle and sort every token of the corpus.
@@ -128,8 +117,10 @@ def _gather(
             yield whole_rows(pending)
 
     part = F.concat(*[F.coalesce(lane, F.lit(b"")) for lane in lanes])
-    schema = StructType().add("row", rows.schema["row"].dataType.elementType).add("whole", kind)
-    return rows.select("row", part.alias("part")).mapInArrow(gather, schema)
+    # The later positions get an empty list, because Arrow is slow to write nulls in place of lists.
+    once = F.when(F.col("at") == 0, F.array("row")).otherwise(F.array())
+    schema = StructType([rows.schema["row"]]).add("whole", kind)
+    return rows.select(once.alias("row"), part.alias("part")).mapInArrow(gather, schema)
 
 
 def _rare_words(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
@@ -176,14 +167,13 @@ def encode(
 
     texts = docs.select(document_key(), pack(text_bytes()).alias("packed"))
     texts = texts.join(_rare_words(docs, frequent, rare).hint("merge"), "key", "left")
-    words = _spread(
-        texts,
-        F.struct("key.doc_id"),
-        words=words_of(unpack("packed").cast("string")),
-        rare_ids=_by_position(F.col("rare")),
+    words = texts.select(
+        F.struct("key.doc_id").alias("row"),
+        words_of(unpack("packed").cast("string")).alias("words"),
+        _by_position(F.col("rare")).alias("rare_ids"),
     )
-    words, lanes = _join_lanes(words, "words", frequent)
-    lanes = [F.coalesce(ids, F.get("rare_ids", lane)) for lane, ids in enumerate(lanes)]
+    words, lanes = _join_positions(words, "words", frequent, WORD_LANES)
+    lanes = [F.coalesce(ids, F.get("rare_ids", F.col("at") + k)) for k, ids in enumerate(lanes)]
     gathered = _gather(words, lanes, ArrayType(IntegerType()), id_lists)
     return gathered.select("row.doc_id", F.col("whole").alias("ids"))
 
@@ -217,7 +207,8 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     become U+FFFD. Only the vocabulary is broadcast, and nothing is shuffled.
     """
     pieces = tokens.sparkSession.createDataFrame(_pieces(_load_byte_level(tokenizer_file)))
-    ids = _spread(tokens, F.struct("*"), ids=F.col("ids"))
-    gathered = _gather(*_join_lanes(ids, "ids", store(pieces, "pieces")), StringType(), _texts)
+    rows = tokens.select(F.struct("*").alias("row"), "ids")
+    rows, lanes = _join_positions(rows, "ids", store(pieces, "pieces"), ID_LANES)
+    gathered = _gather(rows, lanes, StringType(), _texts)
     row = F.col("row").withField("text", F.col("whole"))
     return gathered.select(row.alias("row")).select("row.*")

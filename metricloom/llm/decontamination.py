@@ -28,6 +28,7 @@ from metricloom.llm.batches import (
     text_slices,
 )
 from metricloom.llm.corpus import document_key, filter_by_keys, store, text_bytes
+from metricloom.llm.expressions import stretch_of
 from metricloom.operators.frames import broadcast_if_small
 
 WINDOW_WORDS = 10
@@ -89,8 +90,9 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
     """(window, item_id, terms) for each item's distinct windows. A shorter item is one window."""
     words = F.col("words")
     split = F.arrow_udf(terms_of, "array<binary>")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    terms = F.explode(F.transform(starts, lambda start: F.slice(words, start, width)))
+    length = F.least(F.size(words), F.lit(width))
+    starts = F.sequence(F.lit(0), F.size(words) - length)
+    terms = F.explode(F.transform(starts, lambda start: stretch_of(words, start, length)))
     windows = (
         items.select(F.col("item_id").cast("string"), split(text_bytes()).alias("words"))
         .select("item_id", terms.alias("terms"))

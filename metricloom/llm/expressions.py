@@ -29,6 +29,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(strides, values, double)
 
 
+def stretch_of(values: Column, start: Column, length: Column | int) -> Column:
+    """Some elements from a 0-based start on. Inside a lambda, ``slice`` would copy all of them."""
+    return F.transform(F.array_repeat(F.lit(0), length), lambda _, k: values[start + k])
+
+
 def previous(values: Column, index: Column, first: int = 0) -> Column:
     """The element before the one at a 0-based index, or ``first`` at the start."""
     return F.coalesce(F.get(values, index - 1), F.lit(first))

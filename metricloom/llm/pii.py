@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.llm.corpus import whole_text
-from metricloom.llm.expressions import let, previous, running
+from metricloom.llm.expressions import let, previous, running, stretch_of
 
 # Scores are points out of 100.
 MIN_SCORE = 50
@@ -247,7 +247,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def rebuild(characters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.array_join(stretch_of(characters, start, end - start), "")
 
         def up_to(span: Column, i: Column) -> Column:
             done = previous(reach, i)

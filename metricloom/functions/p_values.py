@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
-# Beyond this many degrees of freedom, df / (df + t^2) is so close to 1 that a double loses the
-# digits of t, while the normal transform of t is accurate to about nine digits.
-NEARLY_NORMAL_DF = 1e6
-
 
 def _special(class_name: str, method: str, *arguments: Column) -> Column:
     qualified = F.lit(f"{SPECIAL_FUNCTIONS}.{class_name}")
@@ -27,7 +23,12 @@ def normal_p_value(z: Column) -> Column:
 
 
 def student_p_value(t: Column, df: Column) -> Column:
-    """The chance that Student's t with ``df`` degrees of freedom is at least ``|t|`` from 0."""
-    from_beta = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
-    from_normal = normal_p_value(F.sqrt((df - 0.5) * F.log1p(t * t / df)))
-    return F.when(df <= NEARLY_NORMAL_DF, from_beta).when(df > NEARLY_NORMAL_DF, from_normal)
+    """The chance that Student's t with ``df`` degrees of freedom is at least ``|t|`` from 0.
+
+    This is the incomplete beta function. For a small t it is taken from its other end, because
+    df / (df + t^2) would be so close to 1 that a double loses the digits of t.
+    """
+    half = F.lit(0.5)
+    tails = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, half)
+    centre = _special("Beta", "regularizedBeta", t * t / (df + t * t), half, df / 2)
+    return F.when(F.abs(t) < 1, 1 - centre).when(F.abs(t) >= 1, tails)

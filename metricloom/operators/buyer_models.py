@@ -69,11 +69,9 @@ def cluster_buyers(buyers: DataFrame, seed: int, clusters: int = 5, starts: int
     def standardized(rows: DataFrame) -> DataFrame:
         return scale.transform(rows.withColumn("unscaled", _features()))
 
-    # MLlib fails if seeding finds fewer than k points, which its usual two steps can among few.
-    steps = 2 if size > 10 * k else k
-
     def fit(start: int) -> KMeansModel:
-        means = KMeans(k=k, initSteps=steps, seed=seed + start, weightCol="weight", tol=0.01)
+        # MLlib fails if seeding finds fewer than k points, as its usual two steps may.
+        means = KMeans(k=k, initSteps=k, seed=seed + start, weightCol="weight", tol=0.01)
         return means.fit(standardized(points))
 
     models = run_together(buyers.sparkSession, [partial(fit, start) for start in range(starts)])

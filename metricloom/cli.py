@@ -7,16 +7,33 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.dates import DateRange
-from metricloom.jobs import app_studies, reports
-from metricloom.jobs.loads import load_log
-from metricloom.jobs.shop_study import run_shop_study
+from metricloom.jobs import app_studies, loads, models, reports, streams
+from metricloom.jobs.merges import OrderTable, merge_user_activity
+from metricloom.jobs.shop_study import run_shop_study, run_shop_study_on_files
+from metricloom.operators.events import app_events
 from metricloom.operators.experiments import Pair
 from metricloom.plans.catalog import all_queries
 from metricloom.plans.settings import SEED, SOURCES
 from metricloom.session import build_session
-from metricloom.sources.schemas import LOGS, TABLES
+from metricloom.sources.schemas import LOGS
 from metricloom.sources.tables import publish
-from metricloom.sources.warehouse import by_day_path, read_exports, read_feed, read_logs, run_sql
+from metricloom.sources.warehouse import (
+    read_exports,
+    read_feed,
+    read_logs,
+    read_shop,
+    read_table,
+    run_sql,
+)
+
+STREAMS = {
+    "bucket-metrics": streams.bucket_metrics,
+    "bucket-estimates": streams.bucket_estimates,
+    "daily-activity": streams.daily_activity,
+    "cohort-sizes": streams.cohort_sizes,
+    "closed-buckets": streams.closed_buckets,
+    "anomaly-alerts": streams.anomaly_alerts,
+}
 
 Arguments = argparse.Namespace
 
@@ -31,8 +48,14 @@ OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from `list`"},
     "statement": {"help": "Spark SQL text, with parameters written :name"},
     "log": {"choices": LOGS},
+    "job": {"choices": list(STREAMS)},
+    **dict.fromkeys(["customers", "orders", "items"], {"help": "a CSV file or a folder of them"}),
+    "--data": {"required": True, "help": "the folder with the input tables"},
+    "--user-days": {"help": "a folder of `merge-user-days` to bring up to date and report from"},
+    "--fold": {"action": "store_true", "help": "then rewrite the table, which speeds up reads"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "help": "the day to predict from"},
     "files": {"help": "the delivered Parquet file or folder"},
-    "--delivery": {"required": True, "help": "its name; loading a name again replaces its rows"},
+    "--delivery": {"required": True, "help": "its name; loading it again adds no duplicate"},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
     "--save": {"help": "a folder to publish the whole result to"},
     "--out": {"required": True, "help": "the folder for the job's tables"},
@@ -59,12 +82,38 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def load_delivery(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Add newly delivered Parquet files to a log's table by date, and show what was set aside."""
-    delivered, folder = spark.read.parquet(args.files), by_day_path(args.data, args.log)
-    loaded = load_log(delivered, TABLES[args.log], folder, args.delivery)
+    """Add delivered Parquet files to a log by date in --out, and show what was set aside."""
+    delivered = spark.read.parquet(args.files)
+    loaded = loads.load_delivery(delivered, args.log, args.delivery, args.data, args.out)
     return loaded.quarantine.groupBy("reason").count()
 
 
+def stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a streaming job up to date with the logs."""
+    return STREAMS[args.job](spark, args.data, args.out)
+
+
+def stream_experiment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the running totals of two experiment groups up to date."""
+    dates = DateRange(*args.dates)
+    return streams.experiment_totals(spark, args.data, args.out, dates, args.groups)
+
+
+def merge_user_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the newly received rows of both logs into the table of user-days."""
+    return merge_user_activity(app_events(*read_logs(spark, args.data)), args.out)
+
+
+def merge_orders(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge a delivery of order export lines into the order table."""
+    orders = OrderTable(spark, args.out)
+    orders.start_from(read_table(spark, args.data, "shop_orders"))
+    orders.merge_export(spark.read.parquet(args.files), args.delivery)
+    if args.fold:
+        orders.fold()
+    return orders.read().groupBy("origin").count()
+
+
 def feed_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the daily feed report."""
     return reports.run_feed_report(read_feed(spark, args.data), args.run_time.date(), args.out)
@@ -72,7 +121,9 @@ def feed_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def app_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the daily report across feed and messenger."""
-    return reports.run_app_report(*read_logs(spark, args.data), args.run_time, args.out)
+    events = app_events(*read_logs(spark, args.data))
+    rows = merge_user_activity(events, args.user_days) if args.user_days else events
+    return reports.run_app_report(rows, args.run_time, args.out)
 
 
 def alert_check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -109,18 +160,44 @@ def shop_study(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_shop_study(read_exports(spark, args.data), DateRange(*args.dates), args.out)
 
 
+def shop_study_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer the shop's six questions from three CSV exports, and account for every record."""
+    paths = args.orders, args.customers, args.items
+    return run_shop_study_on_files(spark, *paths, DateRange(*args.dates), args.out)
+
+
+def cluster_buyers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cluster the buyers of the given dates."""
+    shop, dates = read_shop(spark, args.data), DateRange(*args.dates)
+    return models.run_buyer_clustering(shop, dates, args.seed, args.out)
+
+
+def predict_repurchase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish each buyer's chance of buying again, training the model in --out if there is none."""
+    shop, model_path = read_shop(spark, args.data), f"{args.out}/model"
+    scored = models.run_repurchase_model(shop, args.cutoff, model_path)
+    return publish(scored, f"{args.out}/predictions")
+
+
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame], list[str]] = {
-    query: ["name", "--save"],
-    sql: ["statement", "--param", "--save"],
-    load_delivery: ["log", "files", "--delivery"],
-    feed_report: ["--run-time", "--out"],
-    app_report: ["--run-time", "--out"],
-    alert_check: ["--run-time", "--out"],
-    retention_study: ["--run-time", "--sources", "--out"],
-    aa_validation: ["--dates", "--groups", "--seed", "--out"],
-    ab_study: ["--dates", "--groups", "--seed", "--out"],
-    linearization_study: ["--dates", "--groups", "--out"],
-    shop_study: ["--dates", "--out"],
+    query: ["name", "--data", "--save"],
+    sql: ["statement", "--param", "--data", "--save"],
+    load_delivery: ["log", "files", "--delivery", "--data", "--out"],
+    stream: ["job", "--data", "--out"],
+    stream_experiment: ["--dates", "--groups", "--data", "--out"],
+    merge_user_days: ["--data", "--out"],
+    merge_orders: ["files", "--delivery", "--fold", "--data", "--out"],
+    feed_report: ["--run-time", "--data", "--out"],
+    app_report: ["--run-time", "--user-days", "--data", "--out"],
+    alert_check: ["--run-time", "--data", "--out"],
+    retention_study: ["--run-time", "--sources", "--data", "--out"],
+    aa_validation: ["--dates", "--groups", "--seed", "--data", "--out"],
+    ab_study: ["--dates", "--groups", "--seed", "--data", "--out"],
+    linearization_study: ["--dates", "--groups", "--data", "--out"],
+    shop_study: ["--dates", "--data", "--out"],
+    shop_study_csv: ["customers", "orders", "items", "--dates", "--out"],
+    cluster_buyers: ["--dates", "--seed", "--data", "--out"],
+    predict_repurchase: ["--cutoff", "--data", "--out"],
 }
 
 
@@ -131,7 +208,6 @@ def _parser() -> argparse.ArgumentParser:
     for run, options in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--data", required=True, help="the folder with the input tables")
         command.add_argument("--show", type=int, default=40, help="how many result rows to print")
         for option in options:
             command.add_argument(option, **OPTIONS[option])

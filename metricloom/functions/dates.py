@@ -63,17 +63,18 @@ def time_bucket(column: Column | str, width: timedelta = QUARTER_HOUR) -> Column
     return F.window(column, interval_text(width)).start
 
 
-def as_utc_instant(column: Column) -> Column:
-    """A zone-less timestamp as the instant it names in UTC, to the second.
+def as_stream_instant(column: Column) -> Column:
+    """A zone-less timestamp as an instant for a watermark, to the second.
 
-    Watermarks accept only instants, and a plain cast would read the clock in the session's zone.
+    Watermarks accept only instants, and count all before 1970 as late. So the clock is moved on by
+    the whole days from the year 1 to 1970. A plain cast would also depend on the session's zone.
     """
-    return F.timestamp_seconds((column - moment(EPOCH)).cast("long"))
+    return F.timestamp_seconds((column - moment(datetime.min)).cast("long"))
 
 
 def as_utc_clock(instant: Column) -> Column:
-    """The inverse of ``as_utc_instant``."""
-    return moment(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
+    """The inverse of ``as_stream_instant``."""
+    return moment(datetime.min) + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def week_start(column: Column | str) -> Column:

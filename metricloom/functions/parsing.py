@@ -10,7 +10,8 @@ from pyspark.sql.types import DataType, DecimalType, StringType, TimestampNTZTyp
 
 # A field is wrapped in quotes with inner ones doubled, or has neither quotes nor commas. The
 # quantifiers are possessive so that matching is linear and needs no stack, however long the line.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{IN_QUOTES}"|[^,"]*+)'
 
 INTEGER = r"-?[0-9]{1,18}"
 FRACTIONAL = INTEGER + r"\.[0-9]+"

@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
 from metricloom.operators import experiments, resampling, retention
-from metricloom.operators.distributions import histograms
+from metricloom.operators.distributions import bin_counts, histograms, value_counts
 from metricloom.operators.events import feed_events
 from metricloom.operators.experiments import SIDES, Pair
 from metricloom.operators.frames import side_by_side, stack
-from metricloom.operators.significance import name_sides, rank_test, welch_test
+from metricloom.operators.significance import (
+    name_sides,
+    rank_test,
+    sample_moments,
+    welch_test,
+    with_welch_statistics,
+)
 from metricloom.session import checkpoint, run_together
 from metricloom.sources.tables import publish, publish_all
 
 
-def _publish_histograms(rows: DataFrame, metrics: Sequence[str], path: str) -> DataFrame:
-    return publish(histograms(rows, metrics, by=["exp_group"]), path)
-
-
 def run_retention_study(
     feed: DataFrame,
     run_time: datetime,
@@ -61,19 +63,23 @@ def run_aa_validation(
     """
     units = experiments.experiment_units(feed_events(feed), dates, pair)
     rates = checkpoint(units.select("exp_group", "ctr"))
+    counts = checkpoint(value_counts(rates, "ctr", by=["exp_group"]))
 
     def subsample_verdict() -> DataFrame:
-        tests = resampling.subsample_tests(rates, "ctr", pair, seed, replicates, sample_size)
+        tests = resampling.subsample_counts(counts, "ctr", pair, seed, replicates, sample_size)
         tests = publish(name_sides(tests, *pair), f"{folder}/p_values")
         publish(resampling.p_value_histogram(tests), f"{folder}/p_value_histogram")
         return resampling.false_positive_rate(tests).select("significant_pct", "split_ok")
 
     def full_test() -> DataFrame:
         welch = welch_test(rates, "ctr", *pair).select("n_a", "n_b", "t", "df", "p_value")
-        superiority = rank_test(rates, "ctr", *pair).select("prob_greater")
-        return checkpoint(side_by_side(name_sides(welch, *pair), superiority))
+        superiority = rank_test(counts, "ctr", *pair, copies=F.col("n")).select("prob_greater")
+        return checkpoint(stack([name_sides(welch, *pair), superiority]))
+
+    def histogram() -> DataFrame:
+        values = counts.withColumns({"metric": F.lit("ctr"), "value": F.col("ctr")})
+        return publish(bin_counts(values, by=["exp_group"]), f"{folder}/ctr_histogram")
 
-    histogram = partial(_publish_histograms, rates, ["ctr"], f"{folder}/ctr_histogram")
     *verdicts, _ = run_together(feed.sparkSession, [full_test, subsample_verdict, histogram])
     return side_by_side(*verdicts)
 
@@ -107,17 +113,15 @@ def run_ab_study(
         bucket_rates = buckets.withColumnRenamed("pooled_ctr", "bucket_ctr")
         rates = stack([units, bucket_rates, bootstrap.withColumnRenamed("ctr", "bootstrap_ctr")])
         metrics = ["ctr", "smoothed_ctr", "bucket_ctr", "bootstrap_ctr"]
-        return _publish_histograms(rates, metrics, f"{folder}/histograms")
+        return publish(histograms(rates, metrics, by=["exp_group"]), f"{folder}/histograms")
 
     def compare() -> DataFrame:
-        sizes = [F.count_if(F.col("exp_group") == group).alias(f"units_{group}") for group in pair]
         intervals = resampling.bootstrap_intervals(units, bootstrap, pair)
         difference = intervals.where(F.col("quantity") == "difference")
+        bucket_test = rank_test(buckets, "pooled_ctr", *pair)
         verdict = side_by_side(
-            units.agg(*sizes),
-            _prefixed("ctr", welch_test(units, "ctr", *pair), "t"),
-            _prefixed("smoothed", welch_test(units, "smoothed_ctr", *pair), "t"),
-            _prefixed("bucket", rank_test(buckets, "pooled_ctr", *pair), "u"),
+            _sizes_and_t_tests(units, pair),
+            bucket_test.select("u", "p_value").toDF("bucket_u", "bucket_p"),
             difference.select("ci_low", "ci_high").toDF("boot_low", "boot_high"),
         )
         return publish(verdict, f"{folder}/verdict")
@@ -125,8 +129,18 @@ def run_ab_study(
     return run_together(feed.sparkSession, [compare, publish_histograms])[0]
 
 
-def _prefixed(method: str, test: DataFrame, statistic: str) -> DataFrame:
-    return test.select(statistic, "p_value").toDF(f"{method}_{statistic}", f"{method}_p")
+def _sizes_and_t_tests(units: DataFrame, pair: Pair) -> DataFrame:
+    """Both groups' sizes and the tests on plain and on smoothed rates, from one aggregate."""
+    methods = {"ctr": F.col("ctr"), "smoothed": F.col("smoothed_ctr")}
+    sizes = {f"units_{group}": F.count_if(F.col("exp_group") == group) for group in pair}
+    aggregates = [size.alias(name) for name, size in sizes.items()]
+    for (method, value), (side, group) in product(methods.items(), zip("ab", pair)):
+        aggregates += sample_moments(F.when(F.col("exp_group") == group, value), method + side)
+    tests = units.agg(*aggregates)
+    for method in methods:
+        tests = with_welch_statistics(tests, f"{method}a", f"{method}b", f"{method}_")
+        tests = tests.withColumnRenamed(f"{method}_p_value", f"{method}_p")
+    return tests.select(*sizes, "ctr_t", "ctr_p", "smoothed_t", "smoothed_p")
 
 
 def run_linearization_study(

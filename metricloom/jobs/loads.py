@@ -1,12 +1,14 @@
 """Loading raw input into typed tables, with a quarantine for the rows that cannot be used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.operators.events import is_event
 from metricloom.operators.frames import stack
-from metricloom.sources.exports import parse_lines
+from metricloom.sources import files
+from metricloom.sources.csv_files import read_csv_records
+from metricloom.sources.exports import parse_lines, parse_records
 from metricloom.sources.loaded import (
     DESTINATION,
     Loaded,
@@ -14,8 +16,11 @@ from metricloom.sources.loaded import (
     read_loaded_export,
     read_loaded_log,
 )
-from metricloom.sources.schemas import EXPORT_LINES, check_schema
+from metricloom.sources.schemas import EXPORT_LINES, TABLES, check_schema
 from metricloom.sources.tables import WHOLE_TABLE, publish, published_runs, read_published
+from metricloom.sources.warehouse import by_day_path, read_table, table_path
+
+HISTORY = "history"
 
 
 def load_export(lines: DataFrame, record: StructType, folder: str) -> Loaded:
@@ -30,12 +35,22 @@ def load_export(lines: DataFrame, record: StructType, folder: str) -> Loaded:
     if earlier_loads:
         stored_ids = read_published(spark, folder, StructType([EXPORT_LINES["line_id"]]))
         lines = lines.join(stored_ids, "line_id", "left_anti")
+    return _store_parsed(parse_lines(lines, record), record, folder, f"load-{earlier_loads + 1}")
+
+
+def load_csv_files(spark: SparkSession, path: str, record: StructType, folder: str) -> Loaded:
+    """Replace the typed table and the quarantine in ``folder`` by the records of some CSV files."""
+    records = read_csv_records(spark, path, record.names)
+    return _store_parsed(parse_records(records, record), record, folder, WHOLE_TABLE)
+
+
+def _store_parsed(parsed: DataFrame, record: StructType, folder: str, run: str) -> Loaded:
     good = F.col("good")
-    routed = parse_lines(lines, record).withColumns(
+    routed = parsed.withColumns(
         {DESTINATION: destination(good), "line_text": F.when(~good, F.col("line_text"))}
     )
-    publish(routed.drop("good"), folder, f"load-{earlier_loads + 1}", [DESTINATION])
-    return read_loaded_export(spark, record, folder)
+    publish(routed.drop("good"), folder, run, [DESTINATION])
+    return read_loaded_export(parsed.sparkSession, record, folder)
 
 
 def load_log(
@@ -57,6 +72,24 @@ def load_log(
     return read_loaded_log(log.sparkSession, schema, folder)
 
 
+def load_delivery(
+    rows: DataFrame, log: str, delivery: str, raw_dir: str, by_day_dir: str
+) -> Loaded:
+    """Add a delivery to a log in the warehouse ``by_day_dir``, and return all that is stored there.
+
+    The first load brings in the log's whole history from ``raw_dir`` before that, so the new
+    warehouse never lacks the earlier days. Deliveries are the rows that come after it.
+    """
+    spark, folder = rows.sparkSession, by_day_path(by_day_dir, log)
+    if files.exists(spark, table_path(by_day_dir, log)):
+        raise ValueError(f"{by_day_dir} holds the raw {log}; load it by date into another folder")
+    if delivery == HISTORY:
+        raise ValueError(f"A delivery named {HISTORY!r} would replace the log's history")
+    if HISTORY not in published_runs(spark, folder):
+        load_log(read_table(spark, raw_dir, log), TABLES[log], folder, HISTORY)
+    return load_log(rows, TABLES[log], folder, delivery)
+
+
 def audit_feed(stored: Loaded) -> DataFrame:
     """Account for every stored feed row, by its date or by the reason for its quarantine."""
     is_other = ~F.coalesce(F.col("action").isin("view", "like"), F.lit(False))

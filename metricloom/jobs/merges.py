@@ -1,27 +1,27 @@
 """Stored tables that are kept current by merging increments into them.
 
-Every increment has a label, which the table records with its rows. After a stop, run the same
-increments again: those already merged are skipped.
+After a stop, or once more has arrived, run the same job on the same folder again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from metricloom.jobs.loads import load_export
 from metricloom.operators.engagement import combine_user_days, user_days
 from metricloom.sources.exports import VERSION, current_records
+from metricloom.sources.increments import split_by_arrival
 from metricloom.sources.schemas import EXPORT_LINES, ORDERS
-from metricloom.sources.tables import MergedTable
+from metricloom.sources.tables import AppendedTable, MergedTable
 
 STORED_ORDER = StructType(
     [
         *ORDERS,
         StructField("origin", StringType()),
         *[EXPORT_LINES[name] for name in VERSION],
-        StructField("bucket", IntegerType()),
     ]
 )
 
@@ -30,17 +30,17 @@ def _add_user_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return combine_user_days(stored.unionByName(changes)).hint("rebalance", "day")
 
 
-def merge_user_activity(increments: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Merge labelled increments of events into the table of user-days, and return that table.
+def merge_user_activity(events: DataFrame, folder: str, cuts: Sequence[date] = ()) -> DataFrame:
+    """Merge the events received since the last run into the table of user-days, and return it.
 
-    A late event updates the earlier day it belongs to. Days without new events are not rewritten.
+    ``cuts`` divide them by ``received_at`` into increments, so that a stop loses at most one. A
+    late event updates the earlier day it belongs to. Days without new events are not rewritten.
     Operators that need only days, such as ``activity``, take this table in place of the events.
     """
-    changes = {label: user_days(events) for label, events in increments.items()}
-    first = next(iter(changes.values()))
-    table = MergedTable(first.sparkSession, folder, first.schema, _add_user_days, "day")
-    for label, rows in changes.items():
-        table.merge(rows, label)
+    schema = user_days(events).schema
+    table = MergedTable(events.sparkSession, folder, schema, _add_user_days, "day")
+    for label, rows in split_by_arrival(events, "received_at", cuts, table.newest().label).items():
+        table.merge(user_days(rows), label)
     return table.read()
 
 
@@ -49,7 +49,7 @@ def _upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     def as_struct(orders: DataFrame, name: str) -> DataFrame:
         # Structs compare field by field, so the version in front decides which one is greater.
-        content = F.struct(*VERSION, *ORDERS.names[1:], "bucket").alias(name)
+        content = F.struct(*VERSION, *ORDERS.names[1:]).alias(name)
         return orders.select("order_id", content, F.col("origin").alias(f"{name}_origin"))
 
     old, new = F.col("old"), F.col("new")
@@ -57,7 +57,7 @@ def _upsert_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
     origin = F.when(is_first_update, "updated").otherwise(F.coalesce("old_origin", "new_origin"))
     return (
         as_struct(stored, "old")
-        .join(as_struct(changes, "new"), "order_id", "full")
+        .join(as_struct(current_records(changes, "order_id"), "new"), "order_id", "full")
         .select("order_id", origin.alias("origin"), F.greatest(old, new).alias("newest"))
         .select("order_id", "origin", "newest.*")
     )
@@ -67,31 +67,31 @@ class OrderTable:
     """The shop's orders, kept current from exports of new and changed ones.
 
     A stored row remembers the export line it came from, and only a later line replaces it. Exports
-    can therefore be merged in any order, or twice. Nothing is ever deleted. Orders are hashed into
-    ``buckets``, and a merge rewrites those that it touches; keep the number fixed for a folder.
+    can therefore be merged in any order, or twice. A merge writes only the export's own orders, and
+    a read picks each order's newest version. Call ``fold`` when reads should be cheap again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.buckets = buckets
-        self.table = MergedTable(spark, f"{folder}/orders", STORED_ORDER, _upsert_orders, "bucket")
+        self.table = AppendedTable(spark, f"{folder}/orders", STORED_ORDER, _upsert_orders)
 
-    def _merge(self, orders: DataFrame, origin: str, increment: str) -> None:
-        bucket = F.pmod(F.hash("order_id"), self.buckets)
-        changes = orders.withColumns({"origin": F.lit(origin), "bucket": bucket})
-        self.table.merge(changes.to(STORED_ORDER), increment)
+    def _append(self, orders: DataFrame, origin: str, increment: str) -> None:
+        self.table.append(orders.withColumn("origin", F.lit(origin)).to(STORED_ORDER), increment)
 
     def start_from(self, orders: DataFrame) -> None:
         """Fill a new table with the orders known so far. A table in use is left as it is."""
-        if not self.table.applied():
-            self._merge(orders, "kept", "start")
+        if not self.table.newest().number:
+            self._append(orders, "kept", "start")
 
     def merge_export(self, lines: DataFrame, increment: str) -> None:
         """Merge an export's good lines. Its bad ones stay in ``exports/<increment>``."""
-        if increment not in self.table.applied():
-            loaded = load_export(lines, ORDERS, f"{self.folder}/exports/{increment}")
-            self._merge(current_records(loaded.table, "order_id"), "inserted", increment)
+        loaded = load_export(lines, ORDERS, f"{self.folder}/exports/{increment}")
+        self._append(current_records(loaded.table, "order_id"), "inserted", increment)
+
+    def fold(self) -> None:
+        """Rewrite the table with only the newest version of each order."""
+        self.table.fold()
 
     def read(self) -> DataFrame:
         """The current orders, each with its ``origin``: kept, updated or inserted."""
-        return self.table.read().drop("line_id", "bucket")
+        return self.table.read().select(*STORED_ORDER.names).drop("line_id")

@@ -1,13 +1,16 @@
 """Training the buyer models and keeping what later use of them needs."""
 
+import uuid
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from metricloom.functions.dates import DateRange
 from metricloom.operators import buyer_models, rfm
 from metricloom.operators.commerce import valued_purchases
 from metricloom.session import checkpoint
+from metricloom.sources import files
 from metricloom.sources.tables import publish
 from metricloom.sources.warehouse import Shop
 
@@ -26,14 +29,19 @@ def run_repurchase_model(
     """Predict which buyers buy again within ``horizon_days`` of ``cutoff``.
 
     The model learns the same question one horizon earlier, so every outcome it sees was known by
-    the cutoff. It is saved to ``model_path``, which must be new. The result also has the real
-    outcome ``bought_again``, as far as the orders show it, for judging the predictions.
+    the cutoff. It is saved to ``model_path``, and a model found there is used as it is. The result
+    also has the real outcome ``bought_again``, as far as the orders show it.
     """
+    spark = shop.orders.sparkSession
     purchases = checkpoint(valued_purchases(*shop).drop("order_id"))
-    earlier = cutoff - timedelta(days=horizon_days)
-    model = buyer_models.fit_repurchase_model(
-        buyer_models.buyer_outcomes(purchases, earlier, horizon_days)
-    )
-    model.save(model_path)
+    if files.exists(spark, model_path):
+        model = LogisticRegressionModel.load(model_path)
+    else:
+        earlier = cutoff - timedelta(days=horizon_days)
+        model = buyer_models.fit_repurchase_model(
+            buyer_models.buyer_outcomes(purchases, earlier, horizon_days)
+        )
+        model.save(unfinished := f"{model_path}.{uuid.uuid4().hex}")
+        files.reveal(spark, unfinished, model_path)
     buyers = buyer_models.buyer_outcomes(purchases, cutoff, horizon_days)
     return buyer_models.with_repurchase_probability(buyers, model)

@@ -99,13 +99,14 @@ def publish_feed_messages(
     return read_published(feed.sparkSession, outbox, reports.schema)
 
 
-def run_app_report(
-    feed: DataFrame, messages: DataFrame, run_time: datetime, folder: str
-) -> DataFrame:
-    """Publish the report across feed and messenger, and return the comparisons in its message."""
+def run_app_report(events: DataFrame, run_time: datetime, folder: str) -> DataFrame:
+    """Publish the report across feed and messenger, and return the comparisons in its message.
+
+    It takes the events of both services, or the far smaller table of their user-days.
+    """
     run_date = run_time.date()
     run = run_date.isoformat()
-    history = engagement.app_series(app_events(feed, messages), run_time)
+    history = engagement.app_series(events, run_time)
     series = publish(history.withColumn("run_date", F.lit(run_date)), f"{folder}/series", run)
     comparisons = engagement.compare_with_earlier(series.drop("run_date"), run_date)
     publish(texts.app_message(comparisons, run_date), f"{folder}/outbox", run)

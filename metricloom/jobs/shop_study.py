@@ -3,17 +3,17 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import DateRange
-from metricloom.jobs.loads import load_export
+from metricloom.jobs.loads import load_csv_files, load_export
 from metricloom.operators import commerce, retention, rfm
 from metricloom.operators.frames import stack
 from metricloom.operators.keys import key_profile
 from metricloom.session import checkpoint, run_together
 from metricloom.sources.exports import current_records
-from metricloom.sources.schemas import EXPORT_RECORDS
+from metricloom.sources.schemas import CUSTOMERS, EXPORT_RECORDS, ORDER_ITEMS, ORDERS
 from metricloom.sources.tables import publish
 from metricloom.sources.warehouse import Shop
 
@@ -25,6 +25,32 @@ def run_shop_study(
     return study_shop(load_shop(exports, folder), rfm_dates, folder)
 
 
+def run_shop_study_on_files(
+    spark: SparkSession, orders: str, customers: str, items: str, rfm_dates: DateRange, folder: str
+) -> DataFrame:
+    """Study the shop in three CSV files or folders, setting their bad records aside in ``folder``.
+
+    Besides the six answers, the result accounts for every record as ``loaded`` or ``quarantined``,
+    and counts as ``multiline`` the customers whose city holds a line break.
+    """
+    sources = zip(Shop._fields, (orders, customers, items), (ORDERS, CUSTOMERS, ORDER_ITEMS))
+    loads = [
+        partial(load_csv_files, spark, path, record, f"{folder}/{name}")
+        for name, path, record in sources
+    ]
+    loaded = run_together(spark, loads)
+    shop = Shop(*[each.table for each in loaded])
+    has_line_break = F.col("customer_city").contains("\n")
+    counted = {("multiline", "customers"): shop.customers.where(has_line_break)}
+    for name, (table, quarantine) in zip(Shop._fields, loaded):
+        counted |= {("loaded", name): table, ("quarantined", name): quarantine}
+    counts = [
+        _answer(question, rows.agg(F.lit(label), F.count("*")))
+        for (question, label), rows in counted.items()
+    ]
+    return stack([study_shop(shop, rfm_dates, folder), *counts])
+
+
 def load_shop(exports: Mapping[str, DataFrame], folder: str) -> Shop:
     """Turn the exports into the shop's tables, setting their bad lines aside in ``folder``.
 
@@ -54,13 +80,18 @@ def study_shop(shop: Shop, rfm_dates: DateRange, folder: str) -> DataFrame:
     the two customer ids repeat, since every answer rests on telling them apart.
     """
     orders, customers, items = shop
-    purchases = checkpoint(commerce.valued_purchases(orders, customers, items).drop("order_id"))
+    with_buyers = commerce.orders_with_buyers(orders, customers)
+    valued = with_buyers.join(commerce.order_totals(items), "order_id", "left")
+    valued = checkpoint(valued.drop("order_id"))
+    purchases = valued.where(commerce.is_purchase())
+    per_buyer = purchases.groupBy("customer_unique_id").agg(F.count("*").alias("purchases"))
+    metrics = rfm.buyer_metrics(purchases, rfm_dates, stored=True)
     analyses = {
-        "rfm_segments": lambda: rfm.score_buyers(rfm.buyer_metrics(purchases, rfm_dates)),
+        "rfm_segments": lambda: rfm.score_buyers(metrics),
         "peak_weekdays": lambda: commerce.product_peak_weekdays(orders, items),
         "customer_keys": lambda: key_profile(customers, ["customer_id", "customer_unique_id"]),
-        "buyers": lambda: commerce.repeat_buying(orders, customers),
-        "undelivered": lambda: commerce.undelivered_orders(orders, customers),
+        "buyers": lambda: commerce.repeat_shares(per_buyer),
+        "undelivered": lambda: commerce.losses_by_status(valued),
         "weekly_rates": lambda: commerce.weekly_purchase_rates(purchases),
         "cohort_retention": lambda: retention.monthly_retention(purchases),
     }
@@ -72,6 +103,11 @@ def study_shop(shop: Shop, rfm_dates: DateRange, folder: str) -> DataFrame:
     return _short_answers(dict(zip(analyses, tables)))
 
 
+def _answer(question: str, labelled_values: DataFrame) -> DataFrame:
+    rows = labelled_values.toDF("label", "value")
+    return rows.select(F.lit(question).alias("question"), "label", F.col("value").cast("double"))
+
+
 def _month_label(column: str) -> Column:
     return F.date_format(column, "yyyy-MM")
 
@@ -88,9 +124,4 @@ def _short_answers(tables: Mapping[str, DataFrame]) -> DataFrame:
         "best_cohort": best_cohort.select(_month_label("cohort"), "retention"),
         "rfm_segment": tables["rfm_segments"].groupBy("segment").count(),
     }
-    return stack(
-        answer.toDF("label", "value").select(
-            F.lit(question).alias("question"), "label", F.col("value").cast("double")
-        )
-        for question, answer in labelled_values.items()
-    )
+    return stack(_answer(question, rows) for question, rows in labelled_values.items())

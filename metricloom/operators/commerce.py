@@ -10,7 +10,7 @@ per key first, adaptive execution splits a hot customer or order over several ta
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import WEEKDAYS, days_in_month, month_start, weekday_name
@@ -45,6 +45,23 @@ def valued_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame)
     return purchases(orders, customers).join(order_totals(items), "order_id", "left")
 
 
+def orders_with_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order, with its buyer if there is one and whether its customer is ``known``."""
+    known = customers.select("customer_id", "customer_unique_id", F.lit(True).alias("known"))
+    return orders.join(known, "customer_id", "left").select(
+        "order_id",
+        "order_status",
+        F.col("order_purchase_timestamp").alias("purchased_at"),
+        "customer_unique_id",
+        "known",
+    )
+
+
+def is_purchase() -> Column:
+    """Whether a row of ``orders_with_buyers`` is a purchase."""
+    return (F.col("order_status") == DELIVERED) & F.col("customer_unique_id").isNotNull()
+
+
 def order_facts(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order with its buyer, calendar fields and contents, whatever of them it lacks."""
     contents = items.groupBy("order_id").agg(
@@ -71,46 +88,49 @@ def order_facts(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Da
     )
 
 
-def purchase_count_distribution(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """How many ``buyers`` made each number of ``purchases``."""
+def purchase_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each buyer's number of ``purchases``."""
     # Counting before the join uses the join's own shuffle, and leaves no hot identity in it.
     per_identity = orders.where(F.col("order_status") == DELIVERED).groupBy("customer_id").count()
-    return (
-        _with_buyer(per_identity, customers)
-        .groupBy("customer_unique_id")
-        .agg(F.sum("count").alias("purchases"))
-        .groupBy("purchases")
-        .agg(F.count("*").alias("buyers"))
-    )
+    per_buyer = _with_buyer(per_identity, customers).groupBy("customer_unique_id")
+    return per_buyer.agg(F.sum("count").alias("purchases"))
+
+
+def purchase_count_distribution(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many ``buyers`` made each number of ``purchases``."""
+    return purchase_counts(orders, customers).groupBy("purchases").agg(F.count("*").alias("buyers"))
+
+
+def repeat_shares(counts: DataFrame) -> DataFrame:
+    """One row that splits the buyers of ``purchase_counts`` by whether they bought again."""
+    return counts.agg(
+        F.count("*").alias("buyers"),
+        F.count_if(F.col("purchases") == 1).alias("one_time_buyers"),
+        F.count_if(F.col("purchases") > 1).alias("repeat_buyers"),
+    ).withColumn("repeat_share", F.try_divide("repeat_buyers", "buyers"))
 
 
 def repeat_buying(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row that splits all buyers into those who bought once and those who bought again."""
-    buyers = F.col("buyers")
-    return (
-        purchase_count_distribution(orders, customers)
-        .agg(
-            total(buyers).alias("buyers"),
-            total(F.when(F.col("purchases") == 1, buyers)).alias("one_time_buyers"),
-            total(F.when(F.col("purchases") > 1, buyers)).alias("repeat_buyers"),
-        )
-        .withColumn("repeat_share", F.try_divide("repeat_buyers", "buyers"))
-    )
+    return repeat_shares(purchase_counts(orders, customers))
 
 
 def undelivered_orders(
     orders: DataFrame, customers: DataFrame, statuses: Sequence[str] = UNDELIVERED
 ) -> DataFrame:
-    """Orders lost to each status, in all and in an average month.
+    """Orders lost to each status, in all and in an average month."""
+    return losses_by_status(orders_with_buyers(orders, customers), statuses)
+
+
+def losses_by_status(orders: DataFrame, statuses: Sequence[str] = UNDELIVERED) -> DataFrame:
+    """``undelivered_orders`` from the rows of ``orders_with_buyers``.
 
     The mean covers orders with a known customer and a purchase time, over the months that have
     any, and is rounded to whole orders.
     """
-    known = customers.select("customer_id", F.lit(True).alias("known"))
-    month = F.when(F.col("known"), month_start("order_purchase_timestamp"))
+    month = F.when(F.col("known"), month_start("purchased_at"))
     per_month = (
         orders.where(F.col("order_status").isin(*statuses))
-        .join(known, "customer_id", "left")
         .groupBy("order_status", month.alias("month"))
         .agg(F.count("*").alias("orders"))
     )

@@ -9,6 +9,8 @@ from metricloom.functions.numbers import whole_quotient
 from metricloom.operators.ranking import with_running_totals
 from metricloom.session import checkpoint
 
+BINS = 50
+
 
 def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value occurs per group, as ``n``."""
@@ -57,7 +59,7 @@ def exact_quantiles(
 
 
 def histograms(
-    rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), bins: int = 50
+    rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), bins: int = BINS
 ) -> DataFrame:
     """Count each metric's non-null values in equal-width bins, numbered from 1, as ``units``.
 
@@ -65,7 +67,11 @@ def histograms(
     so that the groups can be laid over each other. Empty bins have no row.
     """
     values = rows.unpivot(list(by), list(metrics), "metric", "value")
-    counts = checkpoint(value_counts(values, "value", ["metric", *by]))
+    return bin_counts(checkpoint(value_counts(values, "value", ["metric", *by])), by, bins)
+
+
+def bin_counts(counts: DataFrame, by: Sequence[str] = (), bins: int = BINS) -> DataFrame:
+    """``histograms`` from stored counts ``n`` of each ``metric``'s ``value``."""
     one_row_per_metric = counts.groupBy("metric").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi")
     )

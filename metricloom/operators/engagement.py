@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.dates import midnight, week_start
+from metricloom.functions.dates import midnight, moment, week_start
 from metricloom.functions.numbers import round_half_even, total, totals
 from metricloom.operators.events import COUNTERS, activity, click_through_rate, per_user, up_to
 from metricloom.operators.frames import records, with_blank_rows
@@ -32,10 +32,16 @@ DAYS_BACK = {"yesterday": 1, "day_before": 2, "week_ago": 7, "month_ago": 30}
 WEEKS_BACK = {"week_ago": 1, "week_before": 2, "month_ago": 4}
 
 
+def _with_times(events: DataFrame) -> DataFrame:
+    """Each event in the shape of a user-day."""
+    time = F.col("time")
+    in_feed = F.when(F.col("feed_rows") > 0, time)
+    return events.withColumns({"first_time": time, "last_time": time, "first_feed_time": in_feed})
+
+
 def user_days(events: DataFrame) -> DataFrame:
-    """One row per user and day, with summed counters and the first and last time of the day."""
-    timed = events.withColumns({"first_time": F.col("time"), "last_time": F.col("time")})
-    return combine_user_days(timed)
+    """One row per user and day, with summed counters and the first and last times of the day."""
+    return combine_user_days(_with_times(events))
 
 
 def combine_user_days(parts: DataFrame) -> DataFrame:
@@ -44,6 +50,7 @@ def combine_user_days(parts: DataFrame) -> DataFrame:
         *totals(*COUNTERS),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
+        F.min("first_feed_time").alias("first_feed_time"),
     )
 
 
@@ -133,18 +140,29 @@ def weekly_messages(message_events: DataFrame) -> DataFrame:
     )
 
 
-def _with_stickiness(daily: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
-    seen = up_to(events, midnight(as_of)).where(F.col("service") == "feed")
-    all_users = seen.agg(F.count_distinct("user_id")).scalar()
-    return daily.withColumn("all_users", all_users).withColumn(
-        "stickiness", round_half_even(F.try_divide("feed_users", "all_users"), 2)
+def _daily_with_stickiness(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """The daily activity in events or user-days, with ``all_users`` and ``stickiness``.
+
+    A row that makes its user count as seen is filed once more, under no day. The one aggregate then
+    also counts all users, and the window that hands them round sees one row per day.
+    """
+    day = F.col("day")
+    is_log = "time" in rows.columns
+    rows = _with_times(up_to(rows, as_of)) if is_log else rows.where(day <= as_of.date())
+    seen = F.col("first_feed_time") <= moment(midnight(as_of))
+    days = F.explode_outer(F.when(seen, F.array(day, F.lit(None))).otherwise(F.array(day)))
+    all_users = F.max(F.when(day.isNull(), F.col("feed_users"))).over(Window.partitionBy())
+    return (
+        activity(rows.withColumn("day", days), "day")
+        .withColumn("all_users", F.zeroifnull(all_users))
+        .where(day.isNotNull())
+        .withColumn("stickiness", round_half_even(F.try_divide("feed_users", "all_users"), 2))
     )
 
 
 def all_time_stickiness(feed_events: DataFrame, as_of: datetime) -> DataFrame:
     """Each day's users as a share, to two places, of all users seen by the last midnight."""
-    daily = activity(up_to(feed_events, as_of), "day")
-    return _with_stickiness(daily, feed_events, as_of).select(
+    return _daily_with_stickiness(feed_events, as_of).select(
         "day", F.col("feed_users").alias("dau"), "all_users", "stickiness"
     )
 
@@ -179,9 +197,10 @@ def rolling_stickiness(events: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
 def app_series(events: DataFrame, as_of: datetime) -> DataFrame:
     """The history of all ``APP_METRICS`` up to ``as_of``, as ``(metric, period_start, value)``.
 
-    A service's own metrics have no point in a period in which it has no events.
+    A service's own metrics have no point in a period in which it has no events. Stored
+    ``user_days`` may stand in for the events. The unfinished last day then counts all they hold.
     """
-    daily = _with_stickiness(activity(up_to(events, as_of), "day"), events, as_of)
+    daily = _daily_with_stickiness(events, as_of)
     has_feed, has_messages = F.col("feed_users") > 0, F.col("message_users") > 0
 
     def point(metric: str, value: Column, exists: Column | bool) -> dict:

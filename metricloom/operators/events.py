@@ -14,6 +14,7 @@ from metricloom.functions.dates import moment
 from metricloom.functions.numbers import one_if, total, totals
 
 COUNTERS = ("feed_rows", "views", "likes", "messages")
+AUDIENCES = ("feed_users", "message_users", "shared_users")
 
 
 def is_event() -> Column:
@@ -71,22 +72,15 @@ def per_user(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys, "user_id").agg(*totals(*COUNTERS))
 
 
-def audience_totals(users: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
-    """Roll per-user counters up to their keys, adding how many users each service had.
-
-    ``feed_users`` and ``message_users`` count each service's users, and ``shared_users`` those of
-    both. A row with a ``weight`` of -1 takes back what that user contributed earlier.
-    """
-    in_feed, in_messenger = F.col("feed_rows") > 0, F.col("messages") > 0
-    contributions = {
-        "feed_users": one_if(in_feed),
-        "message_users": one_if(in_messenger),
-        "shared_users": one_if(in_feed & in_messenger),
-        **{name: F.col(name) for name in COUNTERS},
-    }
-    return users.groupBy(*keys).agg(
-        *[total(value * weight).alias(name) for name, value in contributions.items()]
-    )
+def audiences(in_feed: Column, in_messenger: Column) -> dict[str, Column]:
+    """1 or 0 for whether a user counts among each service's users, and among those of both."""
+    return dict(zip(AUDIENCES, map(one_if, [in_feed, in_messenger, in_feed & in_messenger])))
+
+
+def audience_totals(users: DataFrame, *keys: str) -> DataFrame:
+    """Roll per-user counters up to their keys, adding the size of each of the ``AUDIENCES``."""
+    counted = users.withColumns(audiences(F.col("feed_rows") > 0, F.col("messages") > 0))
+    return counted.groupBy(*keys).agg(*totals(*AUDIENCES, *COUNTERS))
 
 
 def activity(events: DataFrame, *keys: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """A split response to an experiment, measured as a mixture of a low and a high like rate."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from metricloom.functions.numbers import totals
 from metricloom.operators.frames import records
 from metricloom.session import checkpoint
 
@@ -44,7 +45,7 @@ def _log_power(base: Column, exponent: Column) -> Column:
 
 
 def _log_likelihood(component: Column) -> Column:
-    likes, views = F.col("likes"), F.col("views")
+    likes, views = F.least("likes", "views"), F.col("views")
     return (
         _log_power(component.weight, F.lit(1))
         + _log_power(component.like_rate, likes)
@@ -52,6 +53,10 @@ def _log_likelihood(component: Column) -> Column:
     )
 
 
+def _log_odds_of_high() -> Column:
+    return _log_likelihood(F.col("high")) - _log_likelihood(F.col("low"))
+
+
 def _expected_counts(log_odds_against: Column) -> Column:
     """The aggregate of the users, likes and views that a component is expected to account for."""
     members = F.col("users") / (1 + F.exp(log_odds_against))
@@ -67,33 +72,65 @@ def _refit(previous: Mixture, expected: Row) -> Mixture:
     return fit
 
 
-def like_rate_mixture(units: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Fit two binomial components to each group's users by expectation-maximization.
-
-    Users without views are left out, and likes are capped at views. Users with equal counts are
-    collapsed into one cell first. Every iteration is one aggregate over the cells that returns a
-    row per group. The result has each ``component``'s ``weight`` and ``like_rate``.
-    """
-    cells = checkpoint(
+def _cells(units: DataFrame) -> DataFrame:
+    """Users with equal counts, collapsed into one row."""
+    return checkpoint(
         units.where(F.col("views") > 0)
         .groupBy("exp_group", "views", F.least("likes", "views").alias("likes"))
         .agg(F.count("*").alias("users"))
     )
+
+
+def _fit(cells: DataFrame, iterations: int) -> dict[int, Mixture]:
+    """Every iteration is one aggregate over the cells that returns a row per group."""
     users = F.sum("users").alias("users")
-    log_odds_of_high = _log_likelihood(F.col("high")) - _log_likelihood(F.col("low"))
     in_low = _expected_counts(F.col("log_odds")).alias("low")
     in_high = _expected_counts(-F.col("log_odds")).alias("high")
-
+    log_odds = _log_odds_of_high()
     fits: dict[int, Mixture] = {}
     for _ in range(iterations):
-        weighed = _with_components(cells, fits).withColumn("log_odds", log_odds_of_high)
+        weighed = _with_components(cells, fits).withColumn("log_odds", log_odds)
         one_row_per_group = weighed.groupBy("exp_group").agg(users, in_low, in_high).collect()
         fits = {
             group.exp_group: _refit(fits.get(group.exp_group, START), group)
             for group in one_row_per_group
         }
+    return fits
+
+
+def like_rate_mixture(units: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+    """Fit two binomial components to each group's users by expectation-maximization.
+
+    Users without views are left out, and likes are capped at views. The result has each
+    ``component``'s ``weight`` and ``like_rate``.
+    """
+    cells = _cells(units)
     return (
-        _with_components(cells.groupBy("exp_group").agg(users), fits)
+        _with_components(cells.groupBy("exp_group").agg(*totals("users")), _fit(cells, iterations))
         .unpivot(["exp_group", "users"], list(START), "component", "fit")
         .select("exp_group", "component", "users", "fit.*")
     )
+
+
+def response_subgroups(
+    events: DataFrame, sources: Sequence[str], iterations: int = ITERATIONS
+) -> DataFrame:
+    """Each user's chance ``p_high`` of being in the high subgroup, from an experiment's events.
+
+    A user's ``source`` is the one of two that they came with, or ``both`` or ``neither``. Its mean
+    chance, ``source_high_share``, shows whether acquisition explains the split.
+    """
+    one, other = [F.count_if(F.col("source") == source) > 0 for source in sources]
+    source = F.when(one & other, "both").when(one, sources[0]).when(other, sources[1])
+    units = checkpoint(
+        events.groupBy("exp_group", "user_id")
+        .agg(source.otherwise("neither").alias("source"), *totals("views", "likes"))
+        .where(F.col("views") > 0)
+    )
+    chance = (1 / (1 + F.exp(-_log_odds_of_high()))).alias("p_high")
+    users = _with_components(units, _fit(_cells(units), iterations)).select(*units.columns, chance)
+    keys = ["exp_group", "source"]
+    four_rows_per_group = users.groupBy(*keys).agg(F.avg("p_high").alias("source_high_share"))
+    subgroup = F.when(F.col("p_high") > 0.5, "high").otherwise("low").alias("subgroup")
+    joined = users.join(F.broadcast(four_rows_per_group), keys)
+    return joined.select(*users.columns, subgroup, "source_high_share")

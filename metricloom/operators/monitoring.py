@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from metricloom.functions.dates import QUARTER_HOUR, floor_time, midnight, moment, time_bucket
 from metricloom.functions.numbers import totals
 from metricloom.operators.events import activity, during
-from metricloom.operators.frames import latest_per_key, literal_rows, records, stack
+from metricloom.operators.frames import (
+    latest_per_key,
+    literal_rows,
+    records,
+    stack,
+    with_blank_rows,
+)
 
 # The monitored metrics of each service. The first is the service's distinct users.
 SERVICE_METRICS = {
@@ -21,6 +27,7 @@ SERVICE_METRICS = {
     "messages": ("message_users", "messages"),
 }
 SERVICE_EVENTS = {"feed": "feed_rows", "messages": "messages"}
+ALLOWANCE_MINUTES = (0, 5, 15, 30, 60, 360, 1440, 5760)
 
 
 @dataclass(frozen=True)
@@ -56,6 +63,37 @@ def with_quarter_hour(events: DataFrame) -> DataFrame:
     return events.withColumn("bucket_start", time_bucket("time"))
 
 
+def is_early() -> Column:
+    """Whether an event was received before its own time, from a device whose clock runs ahead."""
+    return F.col("received_at") < F.col("time")
+
+
+def is_late(allowance: timedelta) -> Column:
+    """Whether an event was received ``allowance`` or more after the end of its quarter hour."""
+    return F.col("received_at") >= F.col("bucket_start") + (QUARTER_HOUR + allowance)
+
+
+def arrival_delays(events: DataFrame, minutes: Sequence[int] = ALLOWANCE_MINUTES) -> DataFrame:
+    """The share of each service's events that each allowance for lateness would drop."""
+    allowances = records(
+        {"allowance_minutes": each, "late_rows": F.count_if(is_late(timedelta(minutes=each)))}
+        for each in minutes
+    )
+    dropped = F.try_divide(F.col("early_rows") + F.col("late_rows"), "row_count")
+    return (
+        with_blank_rows(with_quarter_hour(events), [{"service": name} for name in SERVICE_EVENTS])
+        .groupBy("service")
+        .agg(
+            F.count("time").alias("row_count"),
+            F.count_if(is_early()).alias("early_rows"),
+            allowances.alias("allowances"),
+        )
+        .select("*", F.inline("allowances"))
+        .select("service", "allowance_minutes", "row_count", "early_rows", "late_rows")
+        .withColumn("dropped_share", dropped)
+    )
+
+
 def metric_points(buckets: DataFrame) -> DataFrame:
     """Turn activity per quarter hour into ``(metric, bucket_start, value)``.
 
@@ -140,6 +178,38 @@ def with_verdicts(
     return banded.withColumn("is_alert", _outside_band(value))
 
 
+def incidents(verdicts: DataFrame) -> DataFrame:
+    """Merge each metric's consecutive alerts into incidents with a start, an end and a peak.
+
+    The peak is the earliest point that lies furthest outside its band, and its excess is negative
+    below the band. An incident is ``ongoing`` if it holds the metric's newest point.
+    """
+    start, value = F.col("bucket_start"), F.col("value")
+    in_order = Window.partitionBy("metric").orderBy(start)
+    excess = value - F.least(F.greatest(value, "lower_band"), "upper_band")
+    peak = F.struct(
+        -F.abs(excess), start.alias("at"), value.alias("value"), excess.alias("excess")
+    )
+    return (
+        verdicts.withColumns(
+            {
+                "calm_points": F.count_if(~F.col("is_alert")).over(in_order),
+                "is_newest": F.lead(start).over(in_order).isNull(),
+            }
+        )
+        .where("is_alert")
+        .groupBy("metric", "calm_points")
+        .agg(
+            F.min(start).alias("started_at"),
+            (F.max(start) + QUARTER_HOUR).alias("ended_at"),
+            F.count("*").alias("alerts"),
+            *[F.min(peak)[name].alias(f"peak_{name}") for name in ("at", "value", "excess")],
+            F.bool_or("is_newest").alias("ongoing"),
+        )
+        .drop("calm_points")
+    )
+
+
 def latest_verdicts(banded: DataFrame) -> DataFrame:
     """Judge each metric's newest point, and give its ``ratio`` to the point before."""
     previous = F.lag("value").over(Window.partitionBy("metric").orderBy("bucket_start"))

@@ -72,9 +72,14 @@ def subsample_tests(
     without replacement. Sorted by group and value, the units occupy consecutive positions, and
     each distinct value a run of them. Tasks draw positions, and a join finds the run of each.
     """
-    counts = checkpoint(
-        value_counts(units.where(F.col("exp_group").isin(*pair)), value, by=["exp_group"])
-    )
+    counts = value_counts(units.where(F.col("exp_group").isin(*pair)), value, by=["exp_group"])
+    return subsample_counts(checkpoint(counts), value, pair, seed, replicates, size)
+
+
+def subsample_counts(
+    counts: DataFrame, value: str, pair: Pair, seed: int, replicates: int, size: int
+) -> DataFrame:
+    """``subsample_tests`` from the two groups' stored ``value_counts``."""
     two_groups = counts.groupBy("exp_group").agg(F.sum("n"), F.count("*")).collect()
     spans, positions, distinct_values = {}, 0, 0
     for group, group_units, group_values in sorted(two_groups):
@@ -96,7 +101,7 @@ def subsample_tests(
     in_run = (whole_quotient(position, block_width) == F.col("block")) & position.between(
         F.col("first"), F.col("last")
     )
-    samples = _draw_positions(units.sparkSession, spans, replicates, size, seed).join(
+    samples = _draw_positions(counts.sparkSession, spans, replicates, size, seed).join(
         broadcast_if_small(runs, (BLOCKS_PER_VALUE + 1) * distinct_values), in_run, "left"
     )
     return welch_test(samples, value, *pair, by=["replicate"])
@@ -156,9 +161,12 @@ def poisson_bootstrap(
                 }
             )
 
+    # The cells are few bytes but many draws, so adaptive execution would give them all to one task.
+    cores = units.sparkSession.sparkContext.defaultParallelism
     return (
         units.groupBy("exp_group", "likes", "views")
         .count()
+        .repartition(cores, "likes", "views")
         .mapInArrow(weigh, "exp_group int, replicate int, weighted_likes long, weighted_views long")
         .groupBy("exp_group", "replicate")
         .agg(*totals("weighted_likes", "weighted_views"))

@@ -33,19 +33,22 @@ SEGMENTS = {
 
 
 def buyer_metrics(
-    valued_purchases: DataFrame, dates: DateRange, horizon_days: int = HORIZON_DAYS
+    valued_purchases: DataFrame,
+    dates: DateRange,
+    horizon_days: int = HORIZON_DAYS,
+    stored: bool = False,
 ) -> DataFrame:
     """Each buyer's recency, frequency and monetary, from the period's purchases that have items.
 
     They are measured from an anchor 24 hours after the period's last purchase. Recency is the whole
     days since the buyer's own last one. Frequency and monetary are the number and value of their
-    purchases within ``horizon_days`` of the anchor.
+    purchases within ``horizon_days`` of the anchor. The purchases are read twice, so they are
+    checkpointed unless they are ``stored`` already.
     """
     purchased_at, anchor = F.col("purchased_at"), F.col("anchor")
-    in_period = checkpoint(
-        valued_purchases.where(dates.contains(purchased_at) & F.col("order_total").isNotNull())
-        .select("customer_unique_id", "purchased_at", "order_total")
-    )
+    columns = valued_purchases.select("customer_unique_id", purchased_at, "order_total")
+    in_period = columns.where(dates.contains(purchased_at) & F.col("order_total").isNotNull())
+    in_period = in_period if stored else checkpoint(in_period)
     last_purchase = in_period.agg(F.max(purchased_at)).scalar()
     in_horizon = purchased_at >= anchor - timedelta(days=horizon_days)
     return (

@@ -17,32 +17,41 @@ from metricloom.operators.ranking import with_running_totals
 Group = Column | int | str
 
 
-def sample_moments(value: Column, side: str) -> list[Column]:
-    """Aggregates ``n_<side>``, ``mean_<side>`` and ``var_<side>`` of the non-null values.
+def sample_variance(value: Column) -> Column:
+    """The variance of the non-null values, as an aggregate.
 
     Merging partial variances can leave a rounding residue where all values are equal, and a test
     would divide by it, so that case is set to exactly 0.
     """
     constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
+    return F.when(constant, 0.0).otherwise(F.var_samp(value))
+
+
+def sample_moments(value: Column, side: str) -> list[Column]:
+    """Aggregates ``n_<side>``, ``mean_<side>`` and ``var_<side>`` of the non-null values."""
     return [
         F.count(value).alias(f"n_{side}"),
         F.avg(value).alias(f"mean_{side}"),
-        F.when(constant, 0.0).otherwise(F.var_samp(value)).alias(f"var_{side}"),
+        sample_variance(value).alias(f"var_{side}"),
     ]
 
 
-def with_welch_statistics(moments: DataFrame) -> DataFrame:
-    """Add ``t``, ``df`` and ``p_value`` to rows that hold the moments of sides a and b."""
-    error_a = F.try_divide("var_a", "n_a")
-    error_b = F.try_divide("var_b", "n_b")
-    error = F.when(error_a + error_b > 0, error_a + error_b)
-    spread = F.try_divide(error_a**2, F.col("n_a") - 1) + F.try_divide(error_b**2, F.col("n_b") - 1)
-    return moments.withColumns(
-        {
-            "t": (F.col("mean_a") - F.col("mean_b")) / F.sqrt(error),
-            "df": F.try_divide(error**2, spread),
-        }
-    ).withColumn("p_value", student_p_value(F.col("t"), F.col("df")))
+def _t_and_df(a: str, b: str) -> dict[str, Column]:
+    """``t`` and ``df`` for rows that hold the ``sample_moments`` of two sides."""
+    errors = {side: F.try_divide(f"var_{side}", f"n_{side}") for side in (a, b)}
+    error = F.when(errors[a] + errors[b] > 0, errors[a] + errors[b])
+    spreads = [F.try_divide(errors[side] ** 2, F.col(f"n_{side}") - 1) for side in (a, b)]
+    return {
+        "t": (F.col(f"mean_{a}") - F.col(f"mean_{b}")) / F.sqrt(error),
+        "df": F.try_divide(error**2, spreads[0] + spreads[1]),
+    }
+
+
+def with_welch_statistics(moments: DataFrame, a: str, b: str, prefix: str = "") -> DataFrame:
+    """Add ``t``, ``df`` and ``p_value`` of side a against side b, with a prefix to their names."""
+    statistics = {prefix + name: value for name, value in _t_and_df(a, b).items()}
+    p_value = student_p_value(*map(F.col, statistics))
+    return moments.withColumns(statistics).withColumn(f"{prefix}p_value", p_value)
 
 
 def welch_test(
@@ -60,7 +69,8 @@ def welch_test(
     """
     moments_a = sample_moments(F.when(F.col(group) == a, F.col(value)), "a")
     moments_b = sample_moments(F.when(F.col(group) == b, F.col(value)), "b")
-    return with_welch_statistics(rows.groupBy(*by).agg(*chain(*zip(moments_a, moments_b))))
+    moments = rows.groupBy(*by).agg(*chain(*zip(moments_a, moments_b)))
+    return with_welch_statistics(moments, "a", "b")
 
 
 def rank_test(
@@ -70,17 +80,19 @@ def rank_test(
     b: Group,
     group: str = "exp_group",
     by: Sequence[str] = (),
+    copies: Column | int = 1,
 ) -> DataFrame:
     """The Mann-Whitney U test, by the normal approximation with tie and continuity corrections.
 
     Over all pairs of an a and a b value, ``u`` counts those where a's is larger, ties counting
     half, and ``prob_greater`` is the share where it is strictly larger. No pair is ever formed:
     each distinct value's count in a is multiplied by the count of smaller values in b. ``p_value``
-    is null if a side is empty or all values tie.
+    is null if a side is empty or all values tie. A row stands for so many ``copies`` of its value.
     """
+    present = F.when(F.col(value).isNotNull(), copies)
     counts = rows.groupBy(*by, value).agg(
-        F.count(F.when(F.col(group) == a, F.col(value))).alias("in_a"),
-        F.count(F.when(F.col(group) == b, F.col(value))).alias("in_b"),
+        total(F.when(F.col(group) == a, present)).alias("in_a"),
+        total(F.when(F.col(group) == b, present)).alias("in_b"),
     )
     # Products of counts are taken as doubles because they outgrow a long.
     in_a = F.col("in_a").cast("double")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metricloom.jobs.shop_study import run_shop_study
 from metricloom.operators import commerce, keys
 from metricloom.operators.frames import stack
+from metricloom.operators.fulfilment import fulfilment_by_month
 from metricloom.plans.settings import RFM_YEAR
 from metricloom.session import new_work_folder
 from metricloom.sources.warehouse import read_exports, read_shop, read_table
@@ -95,3 +96,9 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One analysis row per order, with its buyer, calendar fields and contents."""
     return commerce.order_facts(*read_shop(spark, data_dir))
+
+
+def order_fulfilment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, where orders stop, how long each stage takes and how many are late."""
+    shop = read_shop(spark, data_dir)
+    return fulfilment_by_month(shop.orders, shop.items)

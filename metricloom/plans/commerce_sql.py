@@ -120,10 +120,7 @@ LEFT JOIN shop_order_items items USING (order_id)
 GROUP BY ALL
 """
 
-COMMERCE_STUDY = f"""
-WITH shop_customers AS ({good_lines("csv_customers", "customer_id")}),
-shop_orders AS ({good_lines("csv_orders", "order_id")}),
-shop_order_items AS ({good_lines("csv_order_items")})
+SIX_ANSWERS = f"""
 SELECT 'buyers' AS question, unnest(['one_time_buyers', 'repeat_share']) AS label,
        unnest([one_time_buyers, repeat_share]) AS value
 FROM ({ONE_TIME_AND_REPEAT_BUYERS})
@@ -139,3 +136,36 @@ SELECT 'best_cohort', strftime(cohort, '%Y-%m'), retention FROM ({BEST_COHORT})
 UNION ALL
 SELECT 'rfm_segment', segment, buyers FROM ({RFM_SEGMENT_SIZES})
 """
+
+COMMERCE_STUDY = f"""
+WITH shop_customers AS ({good_lines("csv_customers", "customer_id")}),
+shop_orders AS ({good_lines("csv_orders", "order_id")}),
+shop_order_items AS ({good_lines("csv_order_items")})
+{SIX_ANSWERS}
+"""
+
+ORDER_FULFILMENT_STUDY = """
+WITH stages AS (
+    SELECT *, 'approval' AS stage, order_purchase_timestamp AS began, order_approved_at AS ended,
+           false AS is_late
+    FROM shop_orders
+    UNION ALL
+    SELECT *, 'handover', order_approved_at, order_delivered_carrier_date,
+           order_delivered_carrier_date
+           > (SELECT min(shipping_limit_date) FROM shop_order_items WHERE order_id = o.order_id)
+    FROM shop_orders o
+    UNION ALL
+    SELECT *, 'transit', order_delivered_carrier_date, order_delivered_customer_date,
+           order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE
+    FROM shop_orders
+),
+timed AS (SELECT *, (epoch_us(ended) - epoch_us(began)) / 3.6e9 AS hours FROM stages)
+SELECT date_trunc('month', order_purchase_timestamp)::DATE AS purchase_month, stage,
+       count(began) AS entered, count(hours) AS completed,
+       count(began) FILTER (ended IS NULL AND order_status IN ('canceled', 'unavailable')) AS lost,
+       count(*) FILTER (hours < 0) AS out_of_order,
+       quantile_cont(hours, 0.5) FILTER (hours >= 0) AS median_hours,
+       quantile_cont(hours, 0.9) FILTER (hours >= 0) AS p90_hours,
+       count(hours) FILTER (is_late) AS late
+FROM timed WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL
+"""

@@ -45,7 +45,7 @@ def feed_report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_app_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight metrics of feed and messenger for yesterday, compared with earlier days."""
     folder = new_work_folder(spark, "app-report")
-    return reports.run_app_report(*read_logs(spark, data_dir), RUN_TIME, folder)
+    return reports.run_app_report(app_events(*read_logs(spark, data_dir)), RUN_TIME, folder)
 
 
 def app_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.functions.dates import DateRange
 from metricloom.jobs.app_studies import run_aa_validation, run_ab_study, run_linearization_study
-from metricloom.operators import experiments, resampling
+from metricloom.operators import experiments, resampling, sensitivity
 from metricloom.operators.distributions import histograms
 from metricloom.operators.events import feed_events, message_events
 from metricloom.operators.experiments import SIDES
-from metricloom.operators.mixture import like_rate_mixture
+from metricloom.operators.mixture import like_rate_mixture, response_subgroups
 from metricloom.operators.ranking import with_midranks
 from metricloom.operators.significance import name_sides, rank_test, welch_test
 from metricloom.plans.settings import (
@@ -183,3 +183,20 @@ def bootstrap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_response_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and like rate of a low and a high subgroup in each group."""
     return like_rate_mixture(_units(spark, data_dir))
+
+
+def ab_response_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's chance of being in their group's high subgroup, and its mean per source."""
+    events = feed_events(read_feed(spark, data_dir))
+    return response_subgroups(experiments.in_experiment(events, AB_WEEK, AB_PAIR), SOURCES)
+
+
+def cuped_linearized_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both pairs tested on linearized likes, with each user's A/A week as a covariate."""
+    events = feed_events(read_feed(spark, data_dir))
+    return sensitivity.cuped_tests(events, AB_WEEK, AA_WEEK, AB_PAIRS)
+
+
+def experiment_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users per group that the next experiment needs, judging by the A/A week."""
+    return sensitivity.size_plan(_units(spark, data_dir, AA_PAIR, AA_WEEK))

@@ -189,3 +189,59 @@ MESSAGING_GUARDRAIL_TEST = " UNION ALL ".join(
     """
     for control, treatment in _PAIRS
 )
+
+
+def _cuped(control: int, treatment: int) -> str:
+    adjusted, plain = (
+        welch(*_sides("FROM adjusted", metric, control, treatment)) for metric in ("z", "y")
+    )
+    return f"""(
+    WITH {FEED},
+    earlier AS (
+        SELECT user_id, {LIKES} AS likes, {VIEWS} AS views FROM feed WHERE {_AA_WEEK} GROUP BY ALL
+    ),
+    units AS (
+        SELECT exp_group, linearized_likes AS y, coalesce(earlier.likes, 0) AS likes,
+               coalesce(earlier.views, 0) AS views
+        FROM ({LINEARIZED_LIKES}) LEFT JOIN earlier USING (user_id)
+        WHERE exp_group IN ({control}, {treatment}) AND linearized_likes IS NOT NULL
+    ),
+    covariates AS (
+        SELECT *, likes - views * (
+            SELECT coalesce(sum(likes) / nullif(sum(views), 0), 0)
+            FROM units WHERE exp_group = {control}
+        ) AS before
+        FROM units
+    ),
+    fit AS (
+        SELECT if(min(before) < max(before), regr_slope(y, before), 0) AS theta, avg(before) AS mean
+        FROM covariates
+    ),
+    adjusted AS (SELECT *, y - theta * (before - mean) AS z FROM covariates, fit)
+    SELECT {control} AS control, {treatment} AS treatment, n_a AS n_control, n_b AS n_treatment,
+           theta, mean_a - mean_b AS mean_diff, t, df, p_value,
+           (SELECT if(min(y) < max(y), 1 - var_samp(z) / var_samp(y), NULL) FROM adjusted)
+           AS variance_reduction,
+           (SELECT p_value FROM {plain}) AS plain_p
+    FROM {adjusted}, fit
+    )"""
+
+
+CUPED_LINEARIZED_TEST = " UNION ALL ".join(_cuped(*pair) for pair in _PAIRS)
+
+EXPERIMENT_SIZE_PLAN = f"""
+WITH {FEED},
+units AS (
+    SELECT *, likes - views * (sum(likes) OVER () / nullif(sum(views) OVER (), 0)) AS linearized
+    FROM ({_units(_AA_WEEK + " AND exp_group IN (2, 3)")})
+),
+metrics(metric, units, unit_variance, level) AS (
+    SELECT 'ctr', count(ctr), var_samp(ctr), avg(ctr) FROM units
+    UNION ALL
+    SELECT 'linearized_likes', count(*), var_samp(linearized), avg(likes)
+    FROM units WHERE linearized IS NOT NULL
+)
+SELECT metric, lift_pct, units, unit_variance, lift_pct / 100 * level AS effect,
+       2 * unit_variance * pow(2.801585 / nullif(effect, 0), 2) AS users_per_group
+FROM metrics, unnest([1, 2, 5, 10]) lifts(lift_pct)
+"""

@@ -72,5 +72,5 @@ def load_feed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily activity per user, after both logs are merged in as they arrived."""
     events = app_events(*read_logs(spark, data_dir))
-    increments = split_by_arrival(events, "received_at", LOG_CUTS)
-    return merge_user_activity(increments, new_work_folder(spark, "user-days"))
+    stored = merge_user_activity(events, new_work_folder(spark, "user-days"), LOG_CUTS)
+    return stored.drop("first_feed_time")

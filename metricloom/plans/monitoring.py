@@ -38,6 +38,16 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.with_verdicts(points)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of consecutive alerts in history, with its start, end and peak."""
+    return monitoring.incidents(alert_history(spark, data_dir))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each log that a stream would drop, by its allowance for lateness."""
+    return monitoring.arrival_delays(app_events(*read_logs(spark, data_dir)))
+
+
 def zero_filled_slice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on feed traffic per source and group, silent quarter hours included."""
     slices = {"source": SOURCES, "exp_group": GROUPS}

@@ -100,3 +100,32 @@ USER_ACTIVITY_ALERTS = f"""
 SELECT * FROM ({verdicts(_USER_ACTIONS, by="user_id", time="day", value="actions")})
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY day) > 7
 """
+
+ALERT_INCIDENTS = f"""
+WITH runs AS (
+    SELECT *, value - if(value > upper_band, upper_band, lower_band) AS excess,
+           bucket_start = max(bucket_start) OVER (PARTITION BY metric) AS is_last,
+           row_number() OVER (PARTITION BY metric ORDER BY bucket_start)
+           - row_number() OVER (PARTITION BY metric, is_alert ORDER BY bucket_start) AS run
+    FROM ({ALERT_HISTORY})
+)
+SELECT metric, min(bucket_start) AS started_at, max(bucket_start) + INTERVAL 15 MINUTE AS ended_at,
+       count(*) AS alerts, first(bucket_start ORDER BY abs(excess) DESC, bucket_start) AS peak_at,
+       first(value ORDER BY abs(excess) DESC, bucket_start) AS peak_value,
+       first(excess ORDER BY abs(excess) DESC, bucket_start) AS peak_excess,
+       bool_or(is_last) AS ongoing
+FROM runs WHERE is_alert GROUP BY metric, run
+"""
+
+ARRIVAL_DELAYS = f"WITH {FEED}, {SENT}" + " UNION ALL ".join(
+    f"""
+    SELECT '{service}' AS service, {minutes} AS allowance_minutes, count(*) AS row_count,
+           count(*) FILTER (received_at < time) AS early_rows,
+           count(*) FILTER (received_at >= bucket_start + INTERVAL {15 + minutes} MINUTE)
+           AS late_rows,
+           (early_rows + late_rows) / nullif(row_count, 0) AS dropped_share
+    FROM {log}
+    """
+    for service, log in [("feed", "feed"), ("messages", "sent")]
+    for minutes in (0, 5, 15, 30, 60, 360, 1440, 5760)
+)

@@ -28,6 +28,3 @@ REPURCHASE_CUTOFF = date(2018, 1, 1)
 LOG_CUTS = (date(2022, 12, 1), date(2023, 1, 6))
 EXPORT_CUTS = (date(2018, 9, 10),)
 STREAM_RESTARTS = (date(2022, 12, 1),)
-
-# A stream works through a backlog in batches of this size, so a stop loses at most one of them.
-MAX_BYTES_PER_BATCH = 256 * 2**30

@@ -1,78 +1,48 @@
 """Queries that run a streaming job over the stored logs and return its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from metricloom.operators import engagement, monitoring
-from metricloom.operators.events import app_events, feed_events, message_events
-from metricloom.operators.experiments import in_experiment
-from metricloom.plans.settings import AB_WEEK, GROUPS, MAX_BYTES_PER_BATCH, SOURCES, STREAM_RESTARTS
+from metricloom.jobs import streams
+from metricloom.operators import engagement
+from metricloom.operators.events import feed_events
+from metricloom.plans.settings import AB_WEEK, GROUPS, SOURCES, STREAM_RESTARTS
 from metricloom.session import new_work_folder
-from metricloom.sources.warehouse import read_feed, read_logs, table_path
-from metricloom.streaming.backfill import backfill
-from metricloom.streaming.base import StreamJob, catch_up, stream_log
-from metricloom.streaming.closed_buckets import AnomalyAlerts, ClosedBuckets
-from metricloom.streaming.cohorts import CohortSizes
-from metricloom.streaming.running_totals import (
-    EstimatedAudience,
-    ExperimentTotals,
-    QuarterHourMetrics,
-    RunningTotals,
-)
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_log(spark, table_path(data_dir, table), table, MAX_BYTES_PER_BATCH)
-
-
-def _both_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return app_events(
-        _stream(spark, data_dir, "feed_actions"), _stream(spark, data_dir, "message_actions")
-    )
-
-
-def _caught_up(job: StreamJob) -> DataFrame:
-    catch_up(job)
-    return job.read()
+from metricloom.sources.warehouse import read_feed
+from metricloom.streaming.backfill import backfill, stream_landing
+from metricloom.streaming.running_totals import RunningTotals
 
 
 def stream_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five monitored metrics of every quarter hour, revised by late events."""
-    folder = new_work_folder(spark, "bucket-metrics")
-    return _caught_up(QuarterHourMetrics(_both_streams(spark, data_dir), folder))
+    return streams.bucket_metrics(spark, data_dir, new_work_folder(spark, "bucket-metrics"))
 
 
 def approx_stream_bucket_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's actions and estimated users per quarter hour."""
-    events = monitoring.with_quarter_hour(_both_streams(spark, data_dir))
-    folder = new_work_folder(spark, "bucket-estimates")
-    return _caught_up(EstimatedAudience(events, folder, ["service", "bucket_start"]))
+    return streams.bucket_estimates(spark, data_dir, new_work_folder(spark, "bucket-estimates"))
 
 
 def stream_audience_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's users split between feed and messenger, revised by late events."""
     folder = new_work_folder(spark, "audience-split")
-    job = RunningTotals(_both_streams(spark, data_dir), folder, ["day"])
-    return engagement.audience_split(_caught_up(job))
+    return engagement.audience_split(streams.daily_activity(spark, data_dir, folder))
 
 
 def stream_experiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment group's running size, pooled rate, and mean and variance of users' rates."""
-    events = in_experiment(feed_events(_stream(spark, data_dir, "feed_actions")), AB_WEEK, GROUPS)
-    return _caught_up(ExperimentTotals(events, new_work_folder(spark, "experiment-totals")))
+    folder = new_work_folder(spark, "experiment-totals")
+    return streams.experiment_totals(spark, data_dir, folder, AB_WEEK, GROUPS)
 
 
 def stream_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New paid and organic users per day, corrected when an earlier visit turns up."""
-    events = feed_events(_stream(spark, data_dir, "feed_actions"))
-    from_sources = events.where(F.col("source").isin(*SOURCES))
-    return _caught_up(CohortSizes(from_sources, new_work_folder(spark, "cohort-sizes")))
+    return streams.cohort_sizes(spark, data_dir, new_work_folder(spark, "cohort-sizes"), SOURCES)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily feed table, extended over scheduled runs that each read only what is new."""
     landing = new_work_folder(spark, "feed-landing")
-    events = feed_events(stream_log(spark, landing, "feed_actions"))
+    events = feed_events(stream_landing(spark, landing, "feed_actions"))
     job = RunningTotals(events, new_work_folder(spark, "daily-kpis"), ["day"])
     backfill([job], {landing: read_feed(spark, data_dir)}, STREAM_RESTARTS)
     return engagement.feed_kpis(job.read())
@@ -80,22 +50,9 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished quarter hour of the feed, as emitted when it closed."""
-    landing = new_work_folder(spark, "feed-landing")
-    events = feed_events(stream_log(spark, landing, "feed_actions"))
-    job = ClosedBuckets(events, new_work_folder(spark, "closed-buckets"))
-    backfill([job], {landing: read_feed(spark, data_dir)}, STREAM_RESTARTS)
-    return job.read().select("bucket_start", *monitoring.SERVICE_METRICS["feed"])
+    return streams.closed_buckets(spark, data_dir, new_work_folder(spark, "closed-buckets"))
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the streaming monitor raises on the two logs."""
-    feed = new_work_folder(spark, "feed-landing")
-    messages = new_work_folder(spark, "message-landing")
-    events = {
-        "feed": feed_events(stream_log(spark, feed, "feed_actions")),
-        "messages": message_events(stream_log(spark, messages, "message_actions")),
-    }
-    folder = new_work_folder(spark, "stream-alerts")
-    jobs = [AnomalyAlerts(stream, folder, service) for service, stream in events.items()]
-    backfill(jobs, dict(zip((feed, messages), read_logs(spark, data_dir))), STREAM_RESTARTS)
-    return jobs[0].read()
+    return streams.anomaly_alerts(spark, data_dir, new_work_folder(spark, "stream-alerts"))

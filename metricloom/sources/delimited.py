@@ -27,14 +27,19 @@ def write_delimited(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | None = None, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    separator: str = ",",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read well-formed files. Without ``schema`` the types are inferred in an extra pass.
 
     A header or a value that does not fit the schema fails the read. Files that may hold bad lines
-    belong in ``exports.parse_lines``, which sets those aside instead.
+    belong in ``jobs.loads.load_csv_files``, which sets those aside instead. Values with line breaks
+    need ``multi_line``, at the price that a file is then read by a single task.
     """
-    reader = spark.read.options(sep=separator, **FORMAT)
+    reader = spark.read.options(sep=separator, multiLine=multi_line, **FORMAT)
     if schema is None:
         inferred = reader.csv(path, inferSchema=True).schema
         schema = StructType([_without_zone(field) for field in inferred])

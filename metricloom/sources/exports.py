@@ -18,19 +18,25 @@ VERSION = ("exported_at", "line_id")
 VALUE_KINDS = ("null", "integer", "decimal", "timestamp", "text")
 
 
+def _without_headers(lines: DataFrame, names: list[str]) -> DataFrame:
+    return lines.where(~F.col("line_text").isin("", ",".join(names)))
+
+
 def _with_fields(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Drop blank lines and headers, and add ``fields``, null unless the line has one per name."""
-    text = F.col("line_text")
+    """Add ``fields``, null unless the line has one per name."""
     # Exploding a one-element array pins the split: Catalyst would otherwise copy it into every
     # filter and projection above, and parse each line many times.
-    split = lines.where(~text.isin("", ",".join(names))).withColumn(
-        "fields", F.explode_outer(F.array(split_fields(text)))
-    )
+    split = lines.withColumn("fields", F.explode_outer(F.array(split_fields(F.col("line_text")))))
     return split.withColumn("fields", F.when(F.array_size("fields") == len(names), F.col("fields")))
 
 
 def parse_lines(lines: DataFrame, record: StructType) -> DataFrame:
-    """Add ``good`` and the record's typed fields to every line that is not blank or a header.
+    """``parse_records`` for every line that is not blank or a header."""
+    return parse_records(_without_headers(lines, record.names), record)
+
+
+def parse_records(lines: DataFrame, record: StructType) -> DataFrame:
+    """Add ``good`` and the record's typed fields to every row's ``line_text``.
 
     A line is good if it is quoted correctly, has the right number of fields, has its key (the
     first field), and every non-empty field fits its type. The fields of a bad line are all null.
@@ -69,7 +75,7 @@ def infer_column_types(lines: DataFrame, names: list[str]) -> DataFrame:
         .otherwise("text")
     )
     values = (
-        _with_fields(lines, names)
+        _with_fields(_without_headers(lines, names), names)
         .select(F.posexplode("fields").alias("index", "text"))
         .select(F.lit(names)[F.col("index")].alias("column_name"), kind.alias("kind"))
     )

@@ -1,28 +1,49 @@
-"""Cutting a table into the increments in which its rows arrived."""
+"""Cutting a growing table into the increments in which its rows arrived.
 
+Every increment is a closed span of arrival times. Its label records where it ends and how many rows
+had arrived by then, so the next run goes on from exactly there, whatever cuts it is given.
+"""
+
+import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import moment
+from metricloom.functions.numbers import one_if
+
+LABEL = re.compile(r"through-(?P<end>.+)-rows-(?P<rows>[0-9]+)")
+ANY_LABEL = "through-*"
+
+
+def _label(end: datetime, rows: int) -> str:
+    """Labels sort in the order of their ends."""
+    return f"through-{end.isoformat(timespec='microseconds').replace(':', '')}-rows-{rows}"
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, cuts: Sequence[date]) -> dict[str, DataFrame]:
-    """The rows before the first cut, between neighbouring cuts and from the last one on.
+def split_by_arrival(
+    rows: DataFrame, arrival: str, cuts: Sequence[date], after: str = ""
+) -> dict[str, DataFrame]:
+    """What has arrived since the increment labelled ``after``, as labelled increments in order.
 
-    The increments come in order, under labels that name their span. ``arrival`` must not be null.
+    A new increment starts at each cut, and there are no empty ones. ``arrival`` must not be null.
+    A row that turns up with an arrival time inside a closed span raises ``ValueError``, because it
+    cannot be told from those that were counted.
     """
-    bounds = [None, *sorted(set(cuts)), None]
+    arrived_at, is_new, total = F.col(arrival), F.lit(True), 0
+    if after:
+        closed = LABEL.fullmatch(after)
+        is_new = arrived_at > moment(datetime.fromisoformat(closed["end"]))
+    number = F.when(is_new, sum((one_if(arrived_at >= moment(cut)) for cut in cuts), F.lit(1)))
+    spans = rows.groupBy(F.zeroifnull(number)).agg(F.max(arrived_at), F.count("*")).collect()
     increments = {}
-    for start, end in zip(bounds, bounds[1:]):
-        label, part = "arrived", rows
-        if start:
-            label += f"-from-{start:%Y%m%dT%H%M%S}"
-            part = part.where(F.col(arrival) >= moment(start))
-        if end:
-            label += f"-before-{end:%Y%m%dT%H%M%S}"
-            part = part.where(F.col(arrival) < moment(end))
-        increments[label] = part
+    for span, end, size in sorted(spans):
+        total += size
+        if span:
+            increments[_label(end, total)] = rows.where(is_new & (arrived_at <= moment(end)))
+            is_new = arrived_at > moment(end)
+        elif size > int(closed["rows"]):
+            raise ValueError(f"{size} rows now lie in the spans that were closed as {after}")
     return increments

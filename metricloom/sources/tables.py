@@ -3,10 +3,12 @@
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. Here every write
 goes to a folder of its own, ``<table>/commit=<number>-<label>``, and counts only once Spark has
 marked it with ``_SUCCESS``. Readers therefore see a write whole or not at all, and nothing is ever
-deleted. A table takes one writer per label at a time, and a ``MergedTable`` one writer in all.
+deleted. A table takes one writer per label at a time, and a keyed table one writer in all.
 """
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.session import checkpoint, run_together
+from metricloom.sources import files
 
 WHOLE_TABLE = "all"
 LABEL = re.compile(r"[A-Za-z0-9_.-]+")
@@ -41,24 +44,20 @@ class Commit(NamedTuple):
         return f"commit={self.number:06d}-{self.label}"
 
 
-def _find(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """Paths that match a glob pattern, relative to ``path``, on any Hadoop file system."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    depth = pattern.count("/") + 1
-    return ["/".join(str(entry.getPath()).split("/")[-depth:]) for entry in found or []]
+def _check_label(label: str) -> None:
+    if not LABEL.fullmatch(label):
+        raise ValueError(f"The label {label!r} may hold only letters, digits, '_', '.' and '-'")
 
 
 def finished_commits(spark: SparkSession, path: str) -> list[Commit]:
     """The table's complete writes, oldest first."""
-    return sorted(Commit.of(marker) for marker in _find(spark, path, "commit=*/_SUCCESS"))
+    return sorted(Commit.of(marker) for marker in files.find(spark, path, "commit=*/_SUCCESS"))
 
 
 def save_commit(spark: SparkSession, writer: DataFrameWriter, path: str, label: str) -> str:
     """Save a prepared write as the table's next commit and return the name of its folder."""
-    if not LABEL.fullmatch(label):
-        raise ValueError(f"The label {label!r} may hold only letters, digits, '_', '.' and '-'")
-    numbers_taken = [Commit.of(folder).number for folder in _find(spark, path, "commit=*")]
+    _check_label(label)
+    numbers_taken = [Commit.of(folder).number for folder in files.find(spark, path, "commit=*")]
     folder = Commit(max(numbers_taken, default=0) + 1, label).folder
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("errorifexists").save(f"{path}/{folder}")
@@ -133,66 +132,144 @@ def read_published(
     return _read(spark, path, [in_force[run].folder for run in wanted], schema)
 
 
-def _newest_per_partition(versions: Sequence[str]) -> list[str]:
-    return list({folder.partition("/")[2]: folder for folder in versions}.values())
+class Version(NamedTuple):
+    """A keyed table after its ``number``-th increment: the folders that then held its rows."""
+
+    number: int
+    label: str
+    folders: list[str]
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """A keyed table that takes labelled increments, each exactly once.
+class _KeyedTable:
+    """A table that takes increments without ever listing its earlier ones.
 
-    ``combine(stored, changes)`` gives the rows that take the place of ``stored``, and must keep
-    every key. With ``partition_by``, a column that the key determines and that is never null or
-    empty, an increment reads and rewrites only the partitions it touches.
+    An increment counts once a small file names the folders now in force. These files are numbered
+    without gaps, so bisection finds the newest. ``combine(stored, changes)`` gives the rows that
+    take the place of ``stored``, and must keep every key.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     combine: Callable[[DataFrame, DataFrame], DataFrame]
-    partition_by: str | None = None
+
+    def newest(self) -> Version:
+        """The version in force. That of a new table has the number 0 and no label."""
+        known, beyond = 0, 1
+        while files.exists(self.spark, self._version_path(beyond)):
+            known, beyond = beyond, 2 * beyond
+        while (middle := (known + beyond) // 2) > known:
+            found = files.exists(self.spark, self._version_path(middle))
+            known, beyond = (middle, beyond) if found else (known, middle)
+        return self._version(known) if known else Version(0, "", [])
 
     def applied(self) -> list[str]:
-        """The labels of the increments merged so far, in order."""
-        return list(published_runs(self.spark, self.path))
+        """The labels of all increments so far, in order."""
+        return [version.label for version in self._history()]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return _read(self.spark, self.path, _newest_per_partition(self._versions()), self.schema)
+    def replaced_folders(self) -> list[str]:
+        """The folders that later increments have replaced, and that may be expired."""
+        ever = {folder for version in self._history() for folder in version.folders}
+        return [f"{self.path}/{folder}" for folder in sorted(ever - set(self.newest().folders))]
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}"
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
+
+    def _history(self) -> list[Version]:
+        return [self._version(number + 1) for number in range(self.newest().number)]
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        return _read(self.spark, self.path, folders, self.schema)
+
+    def _commit(
+        self, after: Version, label: str, rows: DataFrame, kept: Sequence[str], *partition_by: str
+    ) -> None:
+        """Make the next version from some ``kept`` folders and a new one with ``rows``."""
+        number = after.number + 1
+        # The random part leaves alone what an attempt that died may have written.
+        folder = Commit(number, f"{uuid.uuid4().hex[:8]}-{label}").folder
+        rows.select(*self.schema.names).write.parquet(
+            f"{self.path}/{folder}", partitionBy=list(partition_by)
+        )
+        written = files.find(self.spark, self.path, f"{folder}/*=*") if partition_by else [folder]
+        version = Version(number, label, [*kept, *written])
+        files.write_new_text(self.spark, self._version_path(number), json.dumps(version._asdict()))
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
+@dataclass(frozen=True)
+class MergedTable(_KeyedTable):
+    """A keyed table that takes labelled increments, each exactly once, and is cheap to read.
+
+    With ``partition_by``, a column that the key determines and that is never null or empty, an
+    increment reads and rewrites only the partitions it touches.
+    """
+
+    partition_by: str | None = None
+
+    def read(self, last_partitions: int | None = None) -> DataFrame:
+        """The current rows: all, or those of the partitions whose values sort last as text."""
+        folders = sorted(self.newest().folders, key=_partition_value, reverse=True)
+        return self._rows(folders[:last_partitions])
+
+    def has(self, label: str) -> bool:
+        """Whether the increment of this label has been merged."""
+        _check_label(label)
+        return label == self.newest().label or files.exists(self.spark, self._label_path(label))
 
     def merge(self, changes: DataFrame, label: str) -> bool:
         """Insert new keys and update stored ones. Return false if ``label`` was merged before.
 
-        The rows and the record of their label are one commit, so no crash can separate them.
+        The rows and their label are recorded by one file, so no crash can separate them.
         """
-        if label in self.applied():
+        if self.has(label):
             return False
-        folders = _newest_per_partition(self._versions())
-        if folders and self.partition_by:
+        newest = self.newest()
+        if newest.label and not files.exists(self.spark, self._label_path(newest.label)):
+            files.write_new_text(self.spark, self._label_path(newest.label), "")
+        touched = newest.folders
+        if touched and self.partition_by:
             changes = checkpoint(changes)
-            partitions = changes.select(self.partition_by).distinct()
-            names = partitions.select(F.col(self.partition_by).cast("string")).collect()
-            touched = {f"{self.partition_by}={name}" for (name,) in names}
-            folders = [folder for folder in folders if unquote(folder.split("/")[1]) in touched]
-        merged = self.combine(_read(self.spark, self.path, folders, self.schema), changes)
-        partition_by = [self.partition_by] if self.partition_by else []
-        _write(merged.select(*self.schema.names), self.path, label, partition_by)
+            partitions = changes.select(F.col(self.partition_by).cast("string")).distinct()
+            values = {value for (value,) in partitions.collect()}
+            touched = [folder for folder in touched if _partition_value(folder) in values]
+        merged = self.combine(self._rows(touched), changes)
+        kept = sorted(set(newest.folders) - set(touched))
+        self._commit(newest, label, merged, kept, *filter(None, [self.partition_by]))
         return True
 
-    def replaced_folders(self) -> list[str]:
-        """The folders whose Parquet files later increments have replaced, and may be expired.
+    def _label_path(self, label: str) -> str:
+        return f"{self.path}/_labels/{label}.merged"
 
-        The ``_SUCCESS`` files must stay, since they record the applied increments.
-        """
-        versions = self._versions()
-        current = set(_newest_per_partition(versions))
-        return [f"{self.path}/{folder}" for folder in versions if folder not in current]
-
-    def _versions(self) -> list[str]:
-        """Every finished version of the table, or of each of its partitions, oldest first."""
-        commits = finished_commits(self.spark, self.path)
-        if not self.partition_by:
-            return [commit.folder for commit in commits]
-        finished = set(commits)
-        folders = _find(self.spark, self.path, f"commit=*/{self.partition_by}=*")
-        return sorted((name for name in folders if Commit.of(name) in finished), key=Commit.of)
+
+class AppendedTable(_KeyedTable):
+    """A keyed table that is cheap to write: increments lie side by side and are combined on read.
+
+    An increment holds a key at most once. ``combine`` must give the same rows however often an
+    increment was appended, which is what makes a retry harmless.
+    """
+
+    def append(self, changes: DataFrame, label: str) -> None:
+        """Store an increment without reading the table. The label only names its folder."""
+        _check_label(label)
+        newest = self.newest()
+        self._commit(newest, label, changes, newest.folders)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        folders = self.newest().folders
+        base = self._rows(folders[:1])
+        return self.combine(base, self._rows(folders[1:])) if folders[1:] else base
+
+    def fold(self, min_increments: int = 1) -> None:
+        """Rewrite the table as one folder, if at least so many increments wait to be combined."""
+        newest = self.newest()
+        if len(newest.folders) > min_increments:
+            self._commit(newest, "fold", self.read(), [])

@@ -1,6 +1,7 @@
 """The input tables: a folder that holds each of them as a Parquet file or folder NAME.parquet.
 
-An event log may also have been loaded by date into NAME.by_day, which batch reads then use.
+A second kind of folder holds the event logs loaded by date, as NAME.by_day. Batch jobs read either
+kind, so the caller picks the layout by picking the folder. No folder may hold a log both ways.
 """
 
 from collections.abc import Iterator, Mapping
@@ -11,9 +12,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.events import with_day
+from metricloom.sources import files
 from metricloom.sources.loaded import read_loaded_log
 from metricloom.sources.schemas import EXPORT_RECORDS, LOGS, TABLES
-from metricloom.sources.tables import published_runs
 
 # View names belong to the whole session, so statements on different warehouses must take turns.
 _NAMING_TABLES = Lock()
@@ -46,9 +47,12 @@ def by_day_path(data_dir: str, log: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a job to discover it."""
-    if table in LOGS and published_runs(spark, by_day_path(data_dir, table)):
-        return read_loaded_log(spark, TABLES[table], by_day_path(data_dir, table)).table
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    raw, by_day = table_path(data_dir, table), by_day_path(data_dir, table)
+    if table not in LOGS or not files.exists(spark, by_day):
+        return spark.read.schema(TABLES[table]).parquet(raw)
+    if files.exists(spark, raw):
+        raise ValueError(f"{data_dir} holds {table} both raw and by date, and each may lack rows")
+    return read_loaded_log(spark, TABLES[table], by_day).table
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,26 +3,43 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.session import run_together
-from metricloom.sources.increments import split_by_arrival
+from metricloom.sources import files
+from metricloom.sources.increments import ANY_LABEL, split_by_arrival
+from metricloom.sources.schemas import TABLES
 from metricloom.streaming.base import StreamJob, catch_up
 
 
+def stream_landing(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Stream what ``backfill`` delivers to a landing folder."""
+    return spark.readStream.schema(TABLES[table]).parquet(f"{landing}/{ANY_LABEL}")
+
+
+def _deliver(rows: DataFrame, path: str) -> None:
+    hidden = files.hidden_beside(path)
+    rows.write.parquet(hidden)
+    files.reveal(rows.sparkSession, hidden, path)
+
+
 def backfill(
     jobs: Sequence[StreamJob], logs: Mapping[str, DataFrame], cuts: Sequence[date]
 ) -> None:
     """Deliver stored logs to the jobs' landing folders piece by piece, with a run after each.
 
     ``logs`` maps each landing folder to its log, and ``cuts`` divide the logs by ``received_at``.
-    The jobs end in the state that scheduled runs at those times would have left. The landing
-    folders must be new, since every row delivered counts.
+    A delivery appears whole and under a label, so after a stop, or when the logs have grown, the
+    same call goes on after the last one.
     """
-    pieces = [split_by_arrival(log, "received_at", cuts).values() for log in logs.values()]
-    for number, delivery in enumerate(zip(*pieces)):
-        mode = "append" if number else "errorifexists"
-        writes = [partial(rows.write.parquet, path, mode) for path, rows in zip(logs, delivery)]
-        run_together(jobs[0].spark, writes)
+    spark, pending = jobs[0].spark, []
+    for landing, log in logs.items():
+        last = max(files.find(spark, landing, ANY_LABEL), default="")
+        pieces = split_by_arrival(log, "received_at", cuts, last)
+        pending.append([partial(_deliver, pieces[label], f"{landing}/{label}") for label in pieces])
+    # With nothing left to deliver, the last delivery may still be unread.
+    for deliveries in list(zip_longest(*pending)) or [()]:
+        run_together(spark, filter(None, deliveries))
         catch_up(*jobs)

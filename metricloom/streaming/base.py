@@ -11,7 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from metricloom.functions.dates import interval_text
 from metricloom.session import is_local
+from metricloom.sources import files
 from metricloom.sources.schemas import TABLES
+from metricloom.sources.tables import AppendedTable
 
 # Per-user state outgrows the heap, so it lives in RocksDB unless the session says otherwise.
 STATE_SETTINGS = {
@@ -22,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A day of quarter hours.
+BATCHES_PER_FOLD = 96
+
 _STARTING = Lock()
 
 
@@ -33,6 +38,8 @@ def stream_log(
     ``max_bytes_per_batch`` splits a backlog into several batches. Jobs with a watermark may use it
     only if the files are written in the order in which their rows were received.
     """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no raw log at {path}")
     reader = spark.readStream.schema(TABLES[table])
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -64,6 +71,12 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def append_batch(table: AppendedTable, changes: DataFrame, batch_id: int) -> None:
+    """Append a batch to a table, and now and then fold the batches so that reads stay cheap."""
+    table.append(changes, batch_label(batch_id))
+    table.fold(BATCHES_PER_FOLD)
+
+
 class StreamJob(ABC):
     """Keeps a table in ``folder`` current from a stream of events.
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricloom.functions.dates import QUARTER_HOUR, as_utc_clock, as_utc_instant, interval_text
+from metricloom.functions.dates import QUARTER_HOUR, as_stream_instant, as_utc_clock, interval_text
 from metricloom.operators import monitoring
 from metricloom.operators.events import audience_totals, per_user
 from metricloom.operators.frames import stack
 from metricloom.session import checkpoint
-from metricloom.sources.tables import publish, published_runs, read_published
+from metricloom.sources.tables import MergedTable, publish, read_published
 from metricloom.streaming.base import StreamJob, batch_label
 
 LATENESS = timedelta(minutes=15)
@@ -29,12 +29,10 @@ def _users_of_closed_windows(events: DataFrame, lateness: timedelta) -> DataFram
     result, and a device whose clock runs ahead cannot close quarter hours early. A quarter hour
     closes once a counted event is timed ``lateness`` or more after its end.
     """
-    received = F.col("received_at")
-    deadline = F.col("bucket_start") + (QUARTER_HOUR + lateness)
     counted = (
         monitoring.with_quarter_hour(events)
-        .where((received >= F.col("time")) & (received < deadline))
-        .withColumn("instant", as_utc_instant(F.col("time")))
+        .where(~monitoring.is_early() & ~monitoring.is_late(lateness))
+        .withColumn("instant", as_stream_instant(F.col("time")))
         .withWatermark("instant", interval_text(lateness))
         .select("*", F.window("instant", interval_text(QUARTER_HOUR)))
     )
@@ -46,6 +44,15 @@ def _bucket_totals(users: DataFrame) -> DataFrame:
     return audience_totals(users, "window").select(bucket_start, "*").drop("window")
 
 
+def _points(users: DataFrame) -> DataFrame:
+    points = monitoring.metric_points(_bucket_totals(users))
+    return points.withColumn("day", F.to_date("bucket_start"))
+
+
+def _add_points(stored: DataFrame, closed: DataFrame) -> DataFrame:
+    return stored.unionByName(closed).repartition("day")
+
+
 class ClosedBuckets(StreamJob):
     """Appends every finished quarter hour to a table once, and never revises it."""
 
@@ -67,7 +74,7 @@ class AnomalyAlerts(StreamJob):
 
     Each service has a job of its own, since sharing a watermark would let one service's outage hold
     back the other's alerts. The jobs share ``folder`` and the table ``outbox`` in it, and keep
-    their closed points in ``<service>/history``. A replayed batch replaces its own rows in both.
+    their closed points in ``<service>/history``. A replayed batch adds nothing to either.
     """
 
     def __init__(
@@ -81,34 +88,32 @@ class AnomalyAlerts(StreamJob):
         super().__init__(events.where(F.col("service") == service), f"{folder}/{service}")
         self.service = service
         self.rule = rule
-        self.history_path = f"{self.folder}/history"
         self.outbox_path = f"{folder}/outbox"
         self.users = _users_of_closed_windows(self.events, lateness)
-        self.point_schema = monitoring.metric_points(_bucket_totals(self.users)).schema
+        self.history = MergedTable(
+            self.spark, f"{self.folder}/history", _points(self.users).schema, _add_points, "day"
+        )
 
     def writer(self) -> DataStreamWriter:
         return self.users.writeStream.outputMode("append").foreachBatch(self._judge)
 
     def read(self) -> DataFrame:
         """The outbox, with the alerts of all services."""
-        schema = self._alerts(self._history([]), self._history([])).schema
+        no_points = self.history.read(last_partitions=0)
+        schema = self._alerts(no_points, no_points).schema
         return read_published(self.spark, self.outbox_path, schema)
 
     def _judge(self, users: DataFrame, batch_id: int) -> None:
-        closed = checkpoint(monitoring.metric_points(_bucket_totals(users)))
-        if closed.isEmpty():
+        closed, label = checkpoint(_points(users)), f"{self.service}-{batch_label(batch_id)}"
+        if self.history.has(label) or closed.isEmpty():
             return
-        label = f"{self.service}-{batch_label(batch_id)}"
-        stored = [run for run in published_runs(self.spark, self.history_path) if run != label]
-        # Every stored batch has a point of every metric, so the last few hold all a verdict needs.
-        earlier = self._history(stored[-self.rule.memory :])
-        publish(self._alerts(earlier, closed), self.outbox_path, label)
-        publish(closed, self.history_path, label)
-
-    def _history(self, batches: list[str]) -> DataFrame:
-        return read_published(self.spark, self.history_path, self.point_schema, batches)
+        # Every stored day has a point of every metric, so the last few hold all a verdict needs.
+        alerts = checkpoint(self._alerts(self.history.read(self.rule.memory), closed))
+        if not alerts.isEmpty():
+            publish(alerts, self.outbox_path, label)
+        self.history.merge(closed, label)
 
     def _alerts(self, earlier: DataFrame, closed: DataFrame) -> DataFrame:
-        series = stack([earlier, closed.withColumn("is_new", F.lit(True))])
+        series = stack([earlier, closed.withColumn("is_new", F.lit(True))]).drop("day")
         judged = monitoring.with_verdicts(series, rule=self.rule)
         return judged.where(F.col("is_new") & F.col("is_alert")).drop("is_new", "is_alert")

@@ -1,71 +1,46 @@
 """Every user's first day, and with it the size of each daily cohort, kept current from a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricloom.operators.frames import broadcast_if_small, records
 from metricloom.operators.retention import first_days
-from metricloom.session import checkpoint
-from metricloom.sources.tables import publish, published_runs, read_published
-from metricloom.streaming.base import StreamJob, batch_label
+from metricloom.sources.tables import AppendedTable
+from metricloom.streaming.base import StreamJob, append_batch
 
 
-def _current(changes: DataFrame) -> DataFrame:
+def _earliest(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """An update only ever moves a user to an earlier day, so their earliest row is in force."""
-    return first_days(changes.withColumnRenamed("cohort", "day"))
+    return first_days(stored.unionByName(changes).withColumnRenamed("cohort", "day"))
 
 
 class CohortSizes(StreamJob):
     """Inserts each new user's first day per source, and updates it when an earlier event arrives.
 
-    Most events come from known users and change nothing. So instead of rewriting the table of all
-    users, a batch appends just its inserts and updates, the latter with the ``previous_cohort``.
-    It still scans that table to find them, so the job suits hourly or daily runs.
+    The state store holds each user's first day and the time of the batch that brought it. A batch
+    thus looks only at its own users, and writes only those whose first day it brought.
     """
 
     def __init__(self, events: DataFrame, folder: str) -> None:
         super().__init__(events.where(F.col("source").isNotNull()), folder)
-        self.path = f"{folder}/first_days"
-        self.schema = first_days(events).withColumn("previous_cohort", F.col("cohort")).schema
+        schema = first_days(events).schema
+        self.table = AppendedTable(self.spark, f"{folder}/first_days", schema, _earliest)
 
     def writer(self) -> DataStreamWriter:
-        return self.events.select("source", "user_id", "day").writeStream.foreachBatch(self._upsert)
-
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if label in published_runs(self.spark, self.path):
-            return
-        arrived = checkpoint(first_days(batch))
-        # With a small batch, the stored users are only scanned and not shuffled.
-        in_batch = broadcast_if_small(arrived.select("user_id"), arrived.count())
-        known = _current(self._changes().join(in_batch, "user_id", "left_semi"))
-        previous = F.col("previous_cohort")
         changes = (
-            known.withColumnRenamed("cohort", "previous_cohort")
-            .join(arrived, ["source", "user_id"], "right")
-            .where(previous.isNull() | (F.col("cohort") < previous))
+            self.events.withColumn("batch_time", F.current_timestamp())
+            .groupBy("source", "user_id")
+            .agg(F.min("day").alias("cohort"), F.min_by("batch_time", "day").alias("since"))
+            .where(F.col("since") == F.current_timestamp())
         )
-        publish(changes, self.path, label)
-
-    def _changes(self) -> DataFrame:
-        return read_published(self.spark, self.path, self.schema)
+        updates = changes.writeStream.outputMode("update")
+        return updates.foreachBatch(partial(append_batch, self.table))
 
     def first_days(self) -> DataFrame:
         """Each user's current ``cohort`` per source."""
-        return _current(self._changes())
+        return self.table.read()
 
     def read(self) -> DataFrame:
-        moves = records(
-            [
-                {"cohort": F.col("cohort"), "members": 1},
-                {"cohort": F.col("previous_cohort"), "members": -1},
-            ]
-        )
-        return (
-            self._changes()
-            .select("source", F.inline(moves))
-            .groupBy("source", "cohort")
-            .agg(F.sum("members").alias("cohort_size"))
-            .where(F.col("cohort_size") > 0)
-        )
+        return self.first_days().groupBy("source", "cohort").agg(F.count("*").alias("cohort_size"))

@@ -11,16 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricloom.functions.numbers import one_if, total, totals
-from metricloom.operators.events import COUNTERS, audience_totals, click_through_rate, per_user
-from metricloom.operators.frames import latest_per_key, records
+from metricloom.functions.numbers import total, totals
+from metricloom.operators.events import AUDIENCES, COUNTERS, audiences, click_through_rate
+from metricloom.operators.frames import latest_per_key
 from metricloom.operators.monitoring import metric_points, with_quarter_hour
+from metricloom.operators.significance import sample_moments
 from metricloom.operators.sketches import user_sketch
-from metricloom.sources.tables import MergedTable
-from metricloom.streaming.base import StreamJob, batch_label
-
-# Rates are summed as decimals, so that taking a user's old rate back leaves no residue.
-EXACT_RATE = "decimal(38,18)"
+from metricloom.sources.tables import AppendedTable, MergedTable
+from metricloom.streaming.base import StreamJob, append_batch, batch_label
 
 
 def _merge_batch(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
@@ -32,52 +30,64 @@ def _merge_batch(table: MergedTable, changes: DataFrame, batch_id: int) -> None:
 class RunningTotals(StreamJob):
     """Keeps one row per key with its exact distinct users and counters, as ``activity`` gives them.
 
-    Spark cannot chain a per-user and a per-key aggregate without a watermark. So the state store
-    holds each user's counters, and a batch passes on only what its users change: for each, it adds
-    their new contribution to the stored totals and takes back their old one. A batch thus never
-    reads the users of earlier ones.
+    Spark cannot chain a per-user and a per-key aggregate without a watermark, so one aggregate
+    holds both: every event is filed under its user and under no user. The latter gives the running
+    counters. A user's state tells whether an earlier batch saw them in a service, which gives the
+    users to add. A batch thus reads its rows once and touches only its own users. The first key
+    must be a date or a time, and a batch rewrites only the periods of the table that it changes.
     """
 
     def __init__(self, events: DataFrame, folder: str, keys: Sequence[str]) -> None:
         super().__init__(events.select(*keys, "user_id", *COUNTERS), folder)
         self.keys = keys
-        schema = self.roll_up(self.events, F.lit(1)).schema
-        self.table = MergedTable(self.spark, f"{folder}/totals", schema, self._add_up)
-
-    @property
-    def table_keys(self) -> Sequence[str]:
-        """The columns that identify a stored row. All others are sums."""
-        return self.keys
-
-    def roll_up(self, users: DataFrame, weight: Column) -> DataFrame:
-        """Sum what users with these counters contribute to the table, each times ``weight``."""
-        return audience_totals(users, *self.keys, weight=weight)
+        schema = self._changes(self._state()).schema
+        self.table = MergedTable(self.spark, f"{folder}/totals", schema, self._combine, "period")
 
     def writer(self) -> DataStreamWriter:
-        updated = per_user(self.events, *self.keys).withColumn("is_running_total", F.lit(True))
-        arrived = self.events.withColumn("is_running_total", F.lit(False))
-        both = updated.unionByName(arrived)
-        return both.writeStream.outputMode("update").foreachBatch(self._apply)
+        return self._state().writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("period")
+
+    def _state(self) -> DataFrame:
+        # Every batch has a time of its own, and a replay is given the same one again.
+        batch_time = F.current_timestamp()
+
+        def seen_earlier(counter: str) -> Column:
+            seen_at = F.when(F.col(counter) > 0, F.col("batch_time"))
+            return (F.min(seen_at) != batch_time) | (F.max(seen_at) != batch_time)
+
+        user_and_nobody = F.explode(F.array("user_id", F.lit(None)))
+        return (
+            self.events.withColumn("batch_time", batch_time)
+            .withColumn("user_id", user_and_nobody)
+            .groupBy(*self.keys, "user_id")
+            .agg(
+                seen_earlier("feed_rows").alias("was_in_feed"),
+                seen_earlier("messages").alias("was_in_messenger"),
+                *totals(*COUNTERS),
+            )
+        )
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_total = F.col("is_running_total")
-        after = {name: total(F.when(is_total, F.col(name))) for name in COUNTERS}
-        arrived = {name: total(F.when(~is_total, F.col(name))) for name in COUNTERS}
-        before = {name: after[name] - arrived[name] for name in COUNTERS}
-        versions = records([{"weight": 1, **after}, {"weight": -1, **before}])
-        users = (
-            batch.groupBy(*self.keys, "user_id")
-            .agg(versions.alias("versions"))
-            .select(*self.keys, F.inline("versions"))
+    def _changes(self, state: DataFrame) -> DataFrame:
+        """Per key, the users that a batch adds and the counters as they now stand."""
+        is_user = F.col("user_id").isNotNull()
+        now = audiences(F.col("feed_rows") > 0, F.col("messages") > 0)
+        before = audiences(F.col("was_in_feed"), F.col("was_in_messenger"))
+        period = F.trunc(F.to_date(self.keys[0]), "month").alias("period")
+        return state.groupBy(period, *self.keys).agg(
+            *[total(F.when(is_user, now[name] - before[name])).alias(name) for name in AUDIENCES],
+            *[total(F.when(~is_user, F.col(name))).alias(name) for name in COUNTERS],
         )
-        _merge_batch(self.table, self.roll_up(users, F.col("weight")), batch_id)
 
-    def _add_up(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = totals(*[name for name in stored.columns if name not in self.table_keys])
-        return stored.unionByName(changes).groupBy(*self.table_keys).agg(*sums)
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        # Counters only grow, so the largest is the newest.
+        counters = [F.max(name).alias(name) for name in COUNTERS]
+        both = stored.unionByName(changes)
+        return both.groupBy("period", *self.keys).agg(*totals(*AUDIENCES), *counters)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        _merge_batch(self.table, self._changes(batch), batch_id)
 
 
 class QuarterHourMetrics(RunningTotals):
@@ -86,47 +96,46 @@ class QuarterHourMetrics(RunningTotals):
     def __init__(self, events: DataFrame, folder: str) -> None:
         super().__init__(with_quarter_hour(events), folder, ["bucket_start"])
 
-    @property
-    def table_keys(self) -> Sequence[str]:
-        return ["metric", "bucket_start"]
+    def _changes(self, state: DataFrame) -> DataFrame:
+        points = metric_points(super()._changes(state))
+        return points.withColumn("period", F.to_date("bucket_start"))
 
-    def roll_up(self, users: DataFrame, weight: Column) -> DataFrame:
-        return metric_points(super().roll_up(users, weight))
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        value = F.when(F.col("metric").isin(*AUDIENCES), F.sum("value")).otherwise(F.max("value"))
+        both = stored.unionByName(changes).repartition("period")
+        return both.groupBy("period", "metric", "bucket_start").agg(value.alias("value"))
 
 
-class ExperimentTotals(RunningTotals):
-    """Keeps each group's size, its pooled rate, and the mean and variance of its users' rates."""
+def _newest_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    counts = [F.max(name).alias(name) for name in ("likes", "views")]
+    return stored.unionByName(changes).groupBy("exp_group", "user_id").agg(*counts)
+
+
+class ExperimentTotals(StreamJob):
+    """Keeps each unit's likes and views, and gives each group's rates from them.
+
+    A batch appends the new counts of its own units. They only grow, so the largest are in force.
+    """
 
     def __init__(self, events: DataFrame, folder: str) -> None:
-        super().__init__(events, folder, ["exp_group"])
-
-    def roll_up(self, users: DataFrame, weight: Column) -> DataFrame:
-        ctr = click_through_rate()
-        return users.groupBy("exp_group").agg(
-            total(one_if(F.col("feed_rows") > 0) * weight).alias("units"),
-            total(F.col("likes") * weight).alias("likes"),
-            total(F.col("views") * weight).alias("views"),
-            total(one_if(ctr.isNotNull()) * weight).alias("rated_units"),
-            total((ctr * weight).cast(EXACT_RATE)).alias("ctr_sum"),
-            total((ctr * ctr * weight).cast(EXACT_RATE)).alias("ctr_square_sum"),
-        )
+        super().__init__(events, folder)
+        self.units = events.groupBy("exp_group", "user_id").agg(*totals("likes", "views"))
+        self.table = AppendedTable(self.spark, f"{folder}/units", self.units.schema, _newest_counts)
+
+    def writer(self) -> DataStreamWriter:
+        updates = self.units.writeStream.outputMode("update")
+        return updates.foreachBatch(partial(append_batch, self.table))
 
     def read(self) -> DataFrame:
-        rated = F.col("rated_units")
-        ctr_sum = F.col("ctr_sum").cast("double")
-        square_sum = F.col("ctr_square_sum").cast("double")
-        mean = F.try_divide(ctr_sum, rated)
-        scatter = F.greatest(square_sum - ctr_sum * mean, F.lit(0.0))
-        return self.table.read().select(
-            "exp_group",
-            "units",
-            "likes",
-            "views",
-            click_through_rate().alias("pooled_ctr"),
-            "rated_units",
-            mean.alias("mean_ctr"),
-            F.when(rated > 1, scatter / (rated - 1)).alias("var_ctr"),
+        """Each group's size, its pooled rate, and the mean and variance of its users' rates."""
+        units = self.table.read().withColumn("ctr", click_through_rate())
+        groups = units.groupBy("exp_group").agg(
+            F.count("*").alias("units"),
+            *totals("likes", "views"),
+            F.try_divide(F.sum("likes"), F.sum("views")).alias("pooled_ctr"),
+            *sample_moments(F.col("ctr"), "ctr"),
         )
+        return groups.withColumnRenamed("n_ctr", "rated_units")
 
 
 class EstimatedAudience(StreamJob):

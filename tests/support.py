@@ -19,6 +19,15 @@ from metricloom.sources.warehouse import table_path
 
 Record = Mapping[str, Any]
 
+# Settings under which some thousand rows are planned as a large table would be.
+CLUSTER_IN_MINIATURE = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -104,3 +113,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        result.collect()
+        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]

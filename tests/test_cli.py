@@ -1,10 +1,13 @@
 """The command line reaches every job with the arguments it was given."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from metricloom.cli import main
 from metricloom.plans.catalog import all_queries
+from metricloom.sources.schemas import EXPORT_RECORDS, LOGS
 from metricloom.sources.tables import read_published
+from tests.support import arrow_table, event
 
 RUN_TIME = "--run-time 2023-01-10T14:00+03:00"
 EXPERIMENT = "--dates 2022-11-02 2022-11-08 --groups 0 3"
@@ -36,11 +39,56 @@ def test_sql_saves_its_whole_result(spark, odd_dir, tmp_path):
         (f"ab-study {EXPERIMENT} --seed 7 --out", "units_3"),
         (f"linearization-study {EXPERIMENT} --out", "linearized_likes"),
         ("shop-study --dates 2017-01-01 2017-12-31 --out", "rfm_segment"),
+        (f"stream-experiment {EXPERIMENT} --out", "pooled_ctr"),
+        ("merge-orders {data}/csv_orders.parquet --delivery all --fold --out", "inserted"),
     ],
 )
 def test_a_command_prints_its_result_and_publishes(
     spark, odd_dir, tmp_path, capsys, command, printed
 ):
-    main([*command.split(), str(tmp_path), "--data", odd_dir, "--show", "99"])
+    words = command.format(data=odd_dir).split()
+    main([*words, str(tmp_path), "--data", odd_dir, "--show", "99"])
     assert printed in capsys.readouterr().out
     assert list(tmp_path.rglob("_SUCCESS"))
+
+
+def printed_rows(capsys) -> list[dict]:
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    names, *rows = [[cell.strip() for cell in line.split("|")] for line in lines]
+    return [dict(zip(names, row)) for row in rows]
+
+
+@pytest.mark.parametrize("command", ["stream daily-activity", "merge-user-days"])
+def test_a_second_call_goes_on_where_the_first_stopped(spark, tmp_path, capsys, command):
+    for log in LOGS:
+        (tmp_path / f"{log}.parquet").mkdir()
+    for hour in (1, 2):
+        delivery = tmp_path / "feed_actions.parquet" / f"{hour}.parquet"
+        pq.write_table(arrow_table("feed_actions", [event(1, f"2023-01-01 0{hour}:00")]), delivery)
+        main([*command.split(), f"--data={tmp_path}", f"--out={tmp_path}/out"])
+        assert [row["views"] for row in printed_rows(capsys)] == [str(hour)]
+        delivery.unlink()
+
+
+def test_a_saved_model_is_used_again(spark, odd_dir, empty_dir, tmp_path):
+    for data_dir in (empty_dir, odd_dir):
+        main(f"predict-repurchase --cutoff 2018-01-01 --data {data_dir} --out {tmp_path}".split())
+    chances = read_published(spark, f"{tmp_path}/predictions").select("probability").distinct()
+    assert chances.collect() == [(0.5,)]
+
+
+def test_the_shop_study_starts_from_three_files(spark, tmp_path, capsys):
+    # The broken record is made up for the test.
+    records = {
+        "csv_customers": 'c,u,"two\nlines"\nbroken',
+        "csv_orders": "o,c,delivered,2017-01-02 10:00:00,,,,",
+        "csv_order_items": "o,p,9.50,",
+    }
+    for name, record in EXPORT_RECORDS.items():
+        (tmp_path / name).write_text(",".join(record.names) + "\n" + records[name])
+    options = f"--dates 2017-01-01 2017-12-31 --out {tmp_path}/out".split()
+    main(["shop-study-csv", *[str(tmp_path / name) for name in records], *options])
+    answers = {(row["question"], row["label"]): row["value"] for row in printed_rows(capsys)}
+    ones = [("peak_weekday", "Monday"), ("buyers", "one_time_buyers"), ("loaded", "items")]
+    ones += [("multiline", "customers"), ("quarantined", "customers")]
+    assert [answers[key] for key in ones] == ["1.0"] * 5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions import dates, numbers
 from metricloom.functions.hashing import hash_bucket
-from metricloom.functions.p_values import NEARLY_NORMAL_DF, normal_p_value, student_p_value
+from metricloom.functions.p_values import normal_p_value, student_p_value
 from tests.support import at, frame
 
 
@@ -55,7 +55,7 @@ def test_elapsed_days_counts_whole_periods_not_midnights(spark):
 def test_buckets_and_instants_ignore_the_session_zone(spark):
     times = [at(text) for text in ["2022-03-13 02:44:59", "2022-11-06 01:30", "1969-12-31 23:59"]]
     column = F.col("t")
-    there_and_back = dates.as_utc_clock(dates.as_utc_instant(column))
+    there_and_back = dates.as_utc_clock(dates.as_stream_instant(column))
     assert evaluate(spark, "t timestamp_ntz", zip(times), there_and_back) == times
     buckets = evaluate(spark, "t timestamp_ntz", zip(times), dates.time_bucket(column))
     assert buckets == [dates.floor_time(time) for time in times]
@@ -96,10 +96,11 @@ def test_student_tail_matches_its_closed_forms(spark):
     assert tails == pytest.approx(one_degree + two_degrees, rel=1e-9, abs=0)
 
 
-@pytest.mark.parametrize("t", [0.1, 2.0, 20.0])
-def test_student_tail_has_no_step_where_its_method_changes(spark, t):
-    cases = [(t, NEARLY_NORMAL_DF), (t, NEARLY_NORMAL_DF + 0.001), (t, 1e15)]
-    p_value = student_p_value(F.col("t"), F.col("df"))
-    below, above, limit = evaluate(spark, "t double, df double", cases, p_value)
-    assert below == pytest.approx(above, rel=1e-7, abs=0)
-    assert limit == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-9, abs=0)
+@pytest.mark.parametrize("t", [1e-4, 0.1, 1 - 1e-12, 1.0, 2.0, 20.0])
+def test_student_tail_nears_the_normal_one_in_huge_samples(spark, t):
+    cases = [(t, df) for df in (1e6, 1e6 + 0.001, 1e9)]
+    tails = evaluate(spark, "t double, df double", cases, student_p_value(F.col("t"), F.col("df")))
+    # At these sizes, this transform of t is normal to about nine digits.
+    normal = [math.erfc(math.sqrt((df - 0.5) * math.log1p(t * t / df) / 2)) for _, df in cases]
+    assert tails[:2] == pytest.approx(normal[:2], rel=1e-7, abs=0)
+    assert tails[2] == pytest.approx(normal[2], rel=1e-6, abs=0)

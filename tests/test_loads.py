@@ -8,9 +8,10 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from metricloom.jobs.loads import load_export, load_log
+from metricloom.jobs.loads import load_csv_files, load_delivery, load_export, load_log
 from metricloom.jobs.merges import OrderTable, merge_user_activity
 from metricloom.operators.engagement import rolling_stickiness, user_days
 from metricloom.operators.events import activity, feed_events
@@ -18,8 +19,8 @@ from metricloom.sources.delimited import TAB, read_delimited, write_delimited
 from metricloom.sources.exports import infer_column_types, parse_lines
 from metricloom.sources.increments import split_by_arrival
 from metricloom.sources.schemas import CUSTOMERS, FEED_ACTIONS, ORDER_ITEMS
-from metricloom.sources.warehouse import run_sql
-from tests.support import at, event, frame, table, tuples
+from metricloom.sources.warehouse import by_day_path, read_feed, run_sql
+from tests.support import at, event, frame, table, tuples, write_warehouse
 
 
 def export_lines(spark, texts, first_id=0, exported_at="2018-09-03"):
@@ -88,6 +89,21 @@ def test_the_stored_feed_holds_every_row_once_after_a_repeated_load(spark, tmp_p
     assert tuples(stored.quarantine, "reason") == [("no_time",), ("no_user",)]
 
 
+def test_the_first_delivery_brings_the_history_and_hides_nothing(spark, tmp_path):
+    raw = write_warehouse(tmp_path, {"feed_actions": [event(1, "2023-01-01")]})
+    by_day = f"{tmp_path}/by-day"
+    for user in (2, 3):
+        delivered = table(spark, "feed_actions", [event(user, "2023-01-02")])
+        load_delivery(delivered, "feed_actions", f"delivery-{user}", raw, by_day)
+    assert tuples(read_feed(spark, by_day), "user_id") == [(1,), (2,), (3,)]
+    assert tuples(read_feed(spark, raw), "user_id") == [(1,)]
+    with pytest.raises(ValueError, match="another folder"):
+        load_delivery(delivered, "feed_actions", "beside-the-log", raw, raw)
+    load_log(delivered, FEED_ACTIONS, by_day_path(raw, "feed_actions"))
+    with pytest.raises(ValueError, match="both raw and by date"):
+        read_feed(spark, raw)
+
+
 def test_a_load_refuses_input_of_another_schema(spark, tmp_path):
     feed = table(spark, "feed_actions", []).drop("source")
     problems = "user_id is string but should be bigint; source is absent"
@@ -102,15 +118,48 @@ def test_user_days_resume_after_a_stop_and_equal_one_pass(spark, tmp_path):
         event(1, "2023-01-01 08:00", "like", received_at="2023-01-03"),
     ]
     events = feed_events(table(spark, "feed_actions", rows))
-    increments = split_by_arrival(events, "received_at", [date(2023, 1, 3), date(2023, 1, 2)])
+    cuts = [date(2023, 1, 3), date(2023, 1, 2)]
+    increments = split_by_arrival(events, "received_at", cuts)
     assert [part.count() for part in increments.values()] == [1, 1, 1]
-    merge_user_activity(dict(list(increments.items())[:2]), str(tmp_path))
-    stored = merge_user_activity(increments, str(tmp_path))
+    fails = F.when(F.hour("time") == 8, F.raise_error("stopped")).otherwise(F.col("likes"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        merge_user_activity(events.repartition(2).withColumn("likes", fails), str(tmp_path), cuts)
+    assert len(list(tmp_path.glob("_versions/[0-9]*"))) == 2
+    stored = merge_user_activity(events, str(tmp_path), cuts)
     assert tuples(stored) == tuples(user_days(events))
     assert tuples(activity(stored, "day")) == tuples(activity(events, "day"))
     assert tuples(rolling_stickiness(stored)) == tuples(rolling_stickiness(events))
 
 
+def test_a_grown_log_and_an_added_cut_count_every_row_once(spark, tmp_path):
+    def views(days_received, *cut_days):
+        rows = [event(1, "2023-01-01", received_at=f"2023-01-0{day}") for day in days_received]
+        events = feed_events(table(spark, "feed_actions", rows))
+        cuts = [date(2023, 1, day) for day in cut_days]
+        return merge_user_activity(events, str(tmp_path), cuts).first().views
+
+    assert views([1, 3], 2) == 2
+    assert views([1, 3, 5], 2) == 3
+    assert views([1, 3, 5], 2, 4) == 3
+    with pytest.raises(ValueError, match="spans that were closed"):
+        views([1, 3, 5, 5], 2)
+
+
+def test_an_export_writes_only_its_own_orders_until_the_table_is_folded(spark, tmp_path):
+    orders = OrderTable(spark, str(tmp_path))
+    orders.start_from(table(spark, "shop_orders", [{"order_id": str(k)} for k in range(500)]))
+    lines = [f"{k},c,paid,,,,," for k in range(0, 600, 10)]
+    for size in (30, 60):
+        orders.merge_export(export_lines(spark, lines[:size]), "growing")
+        written = f"{orders.table.path}/{orders.table.newest().folders[-1]}"
+        assert spark.read.parquet(written).count() == size
+    before = tuples(orders.read())
+    orders.fold()
+    assert (tuples(orders.read()), len(orders.table.newest().folders)) == (before, 1)
+    origins = [("inserted", 10), ("kept", 450), ("updated", 50)]
+    assert tuples(orders.read().groupBy("origin").count()) == origins
+
+
 @pytest.mark.parametrize("order", [("early", "late"), ("late", "early")])
 def test_exports_can_be_merged_in_any_order_and_twice(spark, tmp_path, order):
     early = ["a,c,shipped,,,,,", "n,c,created,,,,,", "junk"]
@@ -121,7 +170,7 @@ def test_exports_can_be_merged_in_any_order_and_twice(spark, tmp_path, order):
     }
     start = table(spark, "shop_orders", [{"order_id": key, "order_status": "old"} for key in "ak"])
     for increment in [*order, order[0], f"{order[0]}.again"]:
-        orders = OrderTable(spark, str(tmp_path), buckets=2)
+        orders = OrderTable(spark, str(tmp_path))
         orders.start_from(start)
         orders.merge_export(exports[increment.split(".")[0]], increment)
     assert tuples(orders.read(), "order_id", "order_status", "origin", "exported_at") == [
@@ -146,6 +195,37 @@ def test_delimited_files_give_back_what_was_written(spark, tmp_path, separator):
     assert (read_back.dtypes, tuples(read_back)) == (rows.dtypes, tuples(rows))
 
 
+def test_line_breaks_survive_a_trip_through_delimited_files(spark, tmp_path):
+    rows = frame(spark, "id int, city string", [(1, 'two\n"lines",\n'), (2, "one")])
+    files = write_delimited(rows, str(tmp_path))
+    assert tuples(read_delimited(spark, files, rows.schema, multi_line=True)) == tuples(rows)
+
+
+def test_csv_records_may_span_lines_and_bad_ones_harm_no_other(spark, tmp_path):
+    records = {
+        'a,u,"x,\n\n ""y""\n"': ("a", "u", 'x,\n\n "y"\n'),
+        'b,u,",\nz"': ("b", "u", ",\nz"),
+        "cut,off": None,
+        'c,"u\nv","w\r\nx"': ("c", "u\nv", "w\r\nx"),
+        'left,open,"for good': None,
+        "d,u,plain": ("d", "u", "plain"),
+        'e,u,"two\nlines"': ("e", "u", "two\nlines"),
+        'stray,qu"ote,x': None,
+        ",".join(CUSTOMERS.names): tuple(CUSTOMERS.names),
+    }
+    (folder := tmp_path / "in").mkdir()
+    for name, mark, end in [("unix.csv", "", "\n"), ("windows.csv", "\ufeff", "\r\n")]:
+        lines = [mark + ",".join(CUSTOMERS.names), *records, "", ""]
+        (folder / name).write_bytes(end.join(lines).encode())
+    for _ in range(2):
+        loaded = load_csv_files(spark, str(folder), CUSTOMERS, str(tmp_path / "out"))
+    assert tuples(loaded.table, *CUSTOMERS.names) == sorted([*filter(None, records.values())] * 2)
+    bad = [(text,) for text, fields in records.items() if not fields]
+    assert tuples(loaded.quarantine, "line_text") == sorted(bad * 2)
+    with pytest.raises(SparkRuntimeException, match="Unexpected header"):
+        load_csv_files(spark, str(folder), ORDER_ITEMS, str(tmp_path / "items"))
+
+
 def test_delimited_files_are_inferred_or_checked(spark, tmp_path):
     path = tmp_path / "items.csv"
     path.write_text("n,price,at\n1,2.5,2017-01-01 10:00:00\n")

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 from metricloom.functions.dates import DateRange
 from metricloom.jobs import reports
 from metricloom.jobs.app_studies import run_retention_study
+from metricloom.jobs.merges import merge_user_activity
 from metricloom.jobs.messages import APP_TITLES
 from metricloom.jobs.shop_study import run_shop_study, study_shop
 from metricloom.operators.engagement import APP_METRICS
+from metricloom.operators.events import app_events
 from metricloom.plans import engagement, engagement_sql, retention_sql
 from metricloom.plans.settings import RFM_YEAR, RUN_TIME, SOURCES
 from metricloom.sources.delimited import read_delimited, write_delimited
@@ -54,7 +56,8 @@ def test_rows_received_after_a_run_never_change_its_message(spark, tmp_path):
 
 def test_app_report_publishes_all_metrics_once(spark, odd_dir, tmp_path):
     for _ in range(2):
-        compared = reports.run_app_report(*read_logs(spark, odd_dir), RUN_TIME, str(tmp_path))
+        events = app_events(*read_logs(spark, odd_dir))
+        compared = reports.run_app_report(events, RUN_TIME, str(tmp_path))
     ((run_date, message),) = tuples(read_published(spark, f"{tmp_path}/outbox"))
     title, _, *lines = message.splitlines()
     assert (run_date, title) == (RUN_TIME.date(), "App report for 2023-01-10")
@@ -134,3 +137,9 @@ def test_shop_study_runs_straight_from_csv_files(spark, sample_dir, tmp_path):
         rows_of(study_shop(from_files, RFM_YEAR, f"{tmp_path}/from-files")),
         rows_of(study_shop(shop, RFM_YEAR, f"{tmp_path}/from-tables")),
     )
+
+
+def test_the_app_report_is_the_same_from_stored_user_days(spark, odd_dir, tmp_path):
+    stored = merge_user_activity(app_events(*read_logs(spark, odd_dir)), f"{tmp_path}/user-days")
+    compared = reports.run_app_report(stored, RUN_TIME, f"{tmp_path}/report")
+    assert_same_rows(rows_of(compared), sql_rows(odd_dir, engagement_sql.DAILY_APP_REPORT))

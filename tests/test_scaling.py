@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from metricloom.cli import main
 from metricloom.functions.dates import days_before
-from metricloom.operators import commerce
+from metricloom.operators import commerce, frames
+from metricloom.operators.ranking import with_midranks
 from metricloom.plans import engagement, experiments, monitoring, retention
 from metricloom.plans.settings import AB_WEEK
 from metricloom.session import checkpoint, shared_folder
 from metricloom.sources.schemas import LOGS
 from metricloom.sources.warehouse import table_path
-from tests.support import assert_same_rows, rows_of, session_settings
-
-
-def final_plan(result):
-    """The physical plan as it was run, after adaptive execution."""
-    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        result.collect()
-        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+from tests.support import (
+    CLUSTER_IN_MINIATURE,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    session_settings,
+)
 
 
 def test_dates_groups_and_columns_reach_the_scan(spark, sample_dir):
@@ -37,6 +37,7 @@ def test_dates_groups_and_columns_reach_the_scan(spark, sample_dir):
     [
         retention.daily_retention,
         engagement.stickiness_rolling,
+        engagement.stickiness_all_time,
         experiments.smoothed_ctr,
         experiments.linearized_likes,
         experiments.bootstrap_summary,
@@ -48,12 +49,22 @@ def test_the_log_is_scanned_once(spark, sample_dir, query):
     assert final_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_the_app_report_scans_each_log_once(spark, sample_dir):
+    assert final_plan(engagement.app_digest(spark, sample_dir)).count("FileScan") == 2
+
+
+def test_the_bootstrap_draws_in_several_tasks(spark, sample_dir):
+    plan = final_plan(experiments.poisson_bootstrap(spark, sample_dir))
+    assert f", {spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan
+
+
 @pytest.fixture(scope="module")
-def two_readable_weeks(spark, odd_dir, tmp_path_factory):
+def two_readable_weeks(spark, odd_dir, empty_dir, tmp_path_factory):
     """A warehouse of both logs by date, in which reading any other day would fail."""
     folder = tmp_path_factory.mktemp("by-day")
     for log in LOGS:
-        main(["load-delivery", log, table_path(odd_dir, log), "--delivery=1", f"--data={folder}"])
+        folders = [f"--data={odd_dir}", f"--out={folder}"]
+        main(["load-delivery", log, table_path(empty_dir, log), "--delivery=1", *folders])
     readable = {f"day={day}" for day in AB_WEEK.days() + days_before(date(2023, 1, 11), 8).days()}
     for path in folder.rglob("*.parquet"):
         if path.parent.name not in readable:
@@ -92,14 +103,7 @@ def test_a_hot_key_in_a_shop_join_is_split(spark):
     orders = orders.drop("customer_unique_id", "product_id")
     customers = rows.select(own.alias("customer_id"), "customer_unique_id")
     items = rows.select(F.md5(hot.cast("string")).alias("order_id"), "product_id", "price")
-    cluster_in_miniature = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_settings(spark, cluster_in_miniature):
+    with session_settings(spark, CLUSTER_IN_MINIATURE):
         for result in [
             commerce.valued_purchases(orders, customers, items),
             commerce.order_facts(orders, customers, items),
@@ -109,6 +113,14 @@ def test_a_hot_key_in_a_shop_join_is_split(spark):
             assert "skew=true" in final_plan(result)
 
 
+def test_a_common_value_in_the_rank_join_is_split(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    ctr = F.when(F.col("id") % 3 == 0, 0.0).otherwise(1 / F.col("id")).alias("ctr")
+    units = spark.range(0, 90_000, 1, 8).select(F.xxhash64("id").alias("user_id"), ctr)
+    with session_settings(spark, CLUSTER_IN_MINIATURE):
+        assert "skew=true" in final_plan(with_midranks(units, "ctr"))
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     rows = checkpoint(spark.range(10))
     stored_at = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

@@ -13,9 +13,10 @@ from metricloom.operators.events import app_events, feed_events, message_events
 from metricloom.operators.experiments import in_experiment
 from metricloom.plans import streams_sql
 from metricloom.plans.settings import AB_WEEK, GROUPS
+from metricloom.sources import files
 from metricloom.sources.schemas import LOGS
 from metricloom.sources.warehouse import read_logs
-from metricloom.streaming.backfill import backfill
+from metricloom.streaming.backfill import backfill, stream_landing
 from metricloom.streaming.base import STATE_SETTINGS, catch_up, stream_log
 from metricloom.streaming.closed_buckets import AnomalyAlerts, ClosedBuckets
 from metricloom.streaming.cohorts import CohortSizes
@@ -34,6 +35,7 @@ from tests.support import (
     rows_of,
     session_settings,
     sql_rows,
+    table,
     tuples,
 )
 
@@ -170,9 +172,56 @@ def test_a_quarter_hour_closes_once_and_counts_only_timely_events(landing, folde
     assert closed_after(too_late) == first_bucket
 
 
+def test_quarter_hours_before_1970_close_like_any_other(landing, folder):
+    times = ["1969-12-31 23:20", "1969-12-31 23:59:59.5", "1970-01-01 00:05", "1970-01-01 01:00"]
+    landing.deliver([event(user, time) for user, time in enumerate(times)])
+    catch_up(job := ClosedBuckets(feed_events(landing.feed), folder))
+    starts = ["1969-12-31 23:15", "1969-12-31 23:45", "1970-01-01 00:00"]
+    assert tuples(job.read(), "bucket_start", "feed_users") == [(at(start), 1) for start in starts]
+
+
+def test_a_spike_before_1970_alerts(landing, folder):
+    hours = [*range(8), 8, 8, 8, 9]
+    landing.deliver([event(1, f"1969-12-31 {hour:02}:00") for hour in hours])
+    catch_up(job := AnomalyAlerts(feed_events(landing.feed), folder, "feed"))
+    assert tuples(job.read()) == [("views", at("1969-12-31 08:00"), 3, 1.0, 1.0)]
+
+
+def test_a_backfill_goes_on_after_a_stop_or_with_more_rows(spark, landing, folder, monkeypatch):
+    rows = [event(day % 2, "2023-01-01", received_at=f"2023-01-0{day}") for day in (1, 2, 3, 4)]
+    path, cuts = f"{landing.folder}/backfill", [date(2023, 1, 2)]
+    job = RunningTotals(feed_events(stream_landing(spark, path, "feed_actions")), folder, ["day"])
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(job, "start", lambda: 1 / 0)
+        backfill([job], {path: table(spark, "feed_actions", rows[:3])}, cuts)
+    for size in (3, 4):
+        backfill([job], {path: table(spark, "feed_actions", rows[:size])}, cuts)
+        assert tuples(job.read(), "feed_users", "views") == [(2, size)]
+        cuts.append(date(2023, 1, 3))
+
+
+@pytest.mark.parametrize("new_job", [QuarterHourMetrics, ExperimentTotals, CohortSizes])
+def test_a_batch_costs_only_what_it_brings(landing, folder, monkeypatch, new_job):
+    landing.deliver([event(user, "2023-01-01") for user in range(50)])
+    catch_up(job := new_job(feed_events(landing.feed), folder))
+    # The damage is made up for the test: reading the first batch's rows would now fail.
+    for stored in Path(job.table.path).rglob("*.parquet"):
+        stored.write_bytes(b"unreadable")
+    find, listed = files.find, []
+    monkeypatch.setattr(files, "find", lambda *args: listed.append(args[-1]) or find(*args))
+
+    landing.deliver([event(user, "2023-01-02") for user in (1, 1, 99)])
+    query = job.start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert all(pattern.startswith("commit=000002-") for pattern in listed)
+    written = Path(job.table.path).glob("commit=000002-*/**/*.parquet")
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 3
+
+
 def test_alerts_survive_small_batches_and_a_replay(spark, landing, folder, odd_dir):
     paths = [f"{landing.folder}/backfill-{log}" for log in LOGS]
-    streams = [stream_log(spark, path, log) for path, log in zip(paths, LOGS)]
+    streams = [stream_landing(spark, path, log) for path, log in zip(paths, LOGS)]
     jobs = [
         AnomalyAlerts(feed_events(streams[0]), folder, "feed"),
         AnomalyAlerts(message_events(streams[1]), folder, "messages"),

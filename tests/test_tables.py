@@ -85,7 +85,7 @@ def test_a_merge_that_died_before_its_marker_counts_for_nothing(spark, counts):
     rows = frame(spark, COUNTS, [("a", "x", 1)])
     counts.merge(rows, "first")
     counts.merge(rows, "second")
-    next(Path(counts.path).glob("*-second/_SUCCESS")).unlink()
+    Path(counts.path, "_versions", "2").unlink()
     assert (counts.applied(), tuples(counts.read())) == (["first"], [("a", "x", 1)])
     counts.merge(rows, "second")
     assert tuples(counts.read()) == [("a", "x", 2)]

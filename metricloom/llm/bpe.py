@@ -127,9 +127,9 @@ def _rare_words(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFr
     """(key, rare): the positions and ids of each document's rare words, in order."""
     words = docs.select(document_key(), words_of(whole_text()).alias("words"))
     placed = words.select("key", F.posexplode_outer("words").alias("position", "word"))
-    found = placed.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(rare, "word")
+    others = placed.join(F.broadcast(frequent.select("word")), "word", "left_anti")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    return store(found.groupBy("key").agg(in_order.alias("rare")), "rare-words")
+    return store(others.join(rare, "word").groupBy("key").agg(in_order.alias("rare")), "rare-words")
 
 
 def _by_position(rare: Column) -> Column:

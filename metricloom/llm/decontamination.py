@@ -56,14 +56,14 @@ def _invert(batch: pa.RecordBatch, segment: int) -> pa.RecordBatch:
     codes = np.insert(codes, words.offsets.to_numpy()[:-1], 0)
     counts = np.bincount(codes)
     positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
-    documents = pa.StructArray.from_arrays([batch["key"], words.value_lengths()], ["key", "n_words"])
+    about = pa.StructArray.from_arrays([batch["key"], words.value_lengths()], ["key", "n_words"])
     return pa.record_batch(
         {
             "segment": np.full(len(counts), segment),
             "term": pa.concat_arrays([pa.array([BOUNDARY]), coded.dictionary]),
             "count": counts,
             "positions": lists_of(positions, offsets_of(counts)),
-            "documents": lists_of(documents, np.append(0, np.full(len(counts), len(batch)))),
+            "documents": lists_of(about, np.append(0, np.full(len(counts), len(batch)))),
         }
     )
 
@@ -139,7 +139,8 @@ class _Segment:
             end = start
             for offset in range(length):
                 end = self.following(phrases[phrase, offset], end) + 1
-            found = (self.following(phrases[phrase, 0], start) == start) & (end <= start + length + slop)
+            found = self.following(phrases[phrase, 0], start) == start
+            found &= end <= start + length + slop
             found &= self.document_at(start) == self.document_at(end - 1)
             yield np.stack([phrase, start, end])[:, found]
 
@@ -204,7 +205,8 @@ def find_matches(
     with_boundary = F.explode(F.array_append("terms", F.lit(BOUNDARY))).alias("term")
     wanted = windows.select("block", with_boundary).select("block", term_hash).distinct()
     wanted = store(wanted, "searched-terms")
-    postings = index.select("*", term_hash).join(broadcast_if_small(wanted, wanted.count()), "term_hash")
+    wanted = broadcast_if_small(wanted, wanted.count())
+    postings = index.select("*", term_hash).join(wanted, "term_hash")
 
     occurring = store(postings.select("segment", "term", "count").distinct(), "term-counts")
     totals = store(occurring.groupBy("term").agg(F.sum("count").alias("total")), "term-totals")

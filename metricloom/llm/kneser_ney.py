@@ -84,10 +84,11 @@ def _entry_hashes(length: int) -> list[Column]:
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte and at each text's end, packed, and their number by text."""
+    """The packed n-gram that ends at each byte and at each text's end, and how many a text has."""
     symbols = [text.translate(SYMBOLS) for text in texts.to_pylist()]
     padded = b"".join([BEGIN * (order - 1) + text + END for text in symbols] + [bytes(8 - order)])
-    grams = (np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,)) >> 64 - 8 * order).view(np.int64)
+    eight_bytes = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
+    grams = (eight_bytes >> 64 - 8 * order).view(np.int64)
     is_padding = np.frombuffer(padded, np.uint8, len(grams), order - 1) == BEGIN[0]
     return grams[~is_padding], np.array([len(text) + 1 for text in symbols])
 
@@ -119,7 +120,8 @@ def _counts_by_length(docs: DataFrame, order: int) -> dict[int, DataFrame]:
     levels = {order: store(longest, "ngrams").withColumn("adjusted", F.col("count"))}
     for length in range(order - 1, 0, -1):
         suffix = (F.col("gram") % 256**length).alias("gram")
-        level = levels[length + 1].groupBy("language", suffix).agg(total, F.count("*").alias("kinds"))
+        longer = levels[length + 1].groupBy("language", suffix)
+        level = longer.agg(total, F.count("*").alias("kinds"))
         opens_text = F.shiftright("gram", 8 * length - 8) == BEGIN[0]
         adjusted = F.when(opens_text, F.col("count")).otherwise(F.col("kinds"))
         levels[length] = store(level.withColumn("adjusted", adjusted).drop("kinds"), "ngrams")
@@ -181,20 +183,22 @@ def _entries(docs: DataFrame, order: int) -> DataFrame:
             level = level.withColumn("lower", F.lit(1 / 256))
         else:
             level = level.withColumn("suffix", F.col("gram") % 256 ** (length - 1))
-            level = level.join(shorter, ["language", "suffix"])
+            level = level.join(shorter.toDF("language", "suffix", "lower"), ["language", "suffix"])
         level = store(_interpolated(level), "ngram-probabilities")
-        shorter = level.select("language", "gram", "probability").toDF("language", "suffix", "lower")
+        shorter = level.select("language", "gram", "probability")
         gram_hash, context_hash = _entry_hashes(length)
-        whole = F.when(F.lit(length == order), _units("probability"))
+        whole = F.when(F.lit(length == order), _units("probability")).alias("whole")
         contexts = level.where(F.col("uses").isNotNull())
         entries += [
-            level.select(gram_hash, "count", "gain", whole).toDF("hash", "count", "weight", "whole"),
+            level.select(gram_hash.alias("hash"), "count", F.col("gain").alias("weight"), whole),
             contexts.select(context_hash, "uses", "backoff").toDF("hash", "count", "weight"),
         ]
     return stack(entries)
 
 
-def fit_model(docs: DataFrame, order: int = ORDER, array_entries: int = ARRAY_ENTRIES) -> NgramModel:
+def fit_model(
+    docs: DataFrame, order: int = ORDER, array_entries: int = ARRAY_ENTRIES
+) -> NgramModel:
     """Estimate a model of each ``lang`` from all rows. An entry in the arrays takes 12 bytes."""
     if not 1 <= order <= 6:
         raise ValueError("The order must be from 1 to 6")
@@ -256,8 +260,8 @@ def _terms_of_the_rest(scored: DataFrame, model: NgramModel) -> DataFrame:
 def cross_entropies(docs: DataFrame, model: NgramModel, row: Column) -> DataFrame:
     """(row, symbols, bits) for every row, with ``row`` carried along.
 
-    ``bits`` is the mean per symbol, so perplexity is 2 ** bits. The end of a text is a symbol, which
-    gives a null or empty text one. A language that the model has not seen costs 8 bits per symbol.
+    ``bits`` is the mean per symbol, so perplexity is 2 ** bits. The end of a text is a symbol,
+    which gives a null or empty text one. In a language that the model has not seen, each costs 8.
     """
     order, has_rest = model.order, model.rest is not None
     arrays = docs.sparkSession.sparkContext.broadcast(tuple(model.arrays))

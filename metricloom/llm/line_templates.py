@@ -69,7 +69,8 @@ def masked_tokens(line: Column) -> Column:
 
     numbers = F.regexp_count(line, F.lit(TOKEN_WITH_DIGIT))
     has_fields = line.rlike("[0-9]") & (2 * numbers <= F.size(tokens(line)))
-    return tokens(F.when(has_fields, F.regexp_replace(line, TOKEN_WITH_DIGIT, FIELD)).otherwise(line))
+    masked = F.regexp_replace(line, TOKEN_WITH_DIGIT, FIELD)
+    return tokens(F.when(has_fields, masked).otherwise(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -115,8 +116,8 @@ def _generalised(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> Data
             tokens, "supports", lambda token, n: F.when(2 * n <= usual, FIELD).otherwise(token)
         ),
     )
-    templates = lines.join(supports, "shape").select("shape", F.xxhash64(template).alias("template"))
-    return store(templates, "templates")
+    templates = lines.join(supports, "shape").withColumn("template", F.xxhash64(template))
+    return store(templates.select("shape", "template"), "templates")
 
 
 def line_templates(docs: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
@@ -132,7 +133,8 @@ def line_templates(docs: DataFrame, tree: TemplateTree, min_documents: int) -> D
     parsed = store(parsed, "parsed-lines")
     templates = _generalised(docs, _lines_to_compare(parsed, min_documents), tree)
     template = F.coalesce("template", "shape").alias("template")
-    return store(parsed.join(templates, "shape", "left").select("key", "line_no", template), "lines")
+    joined = parsed.join(templates, "shape", "left")
+    return store(joined.select("key", "line_no", template), "line-templates")
 
 
 def drop_recurring_lines(

@@ -151,7 +151,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _
 
 
 def _mark_furniture(page: _Page) -> None:
-    """Extend furniture to all it holds, unless it wraps the page's title and most of its text."""
+    """Extend furniture to all it holds, unless it wraps the page's title and its main part."""
     for paragraph in page.paragraphs:
         paragraph.owner.all_chars += len(paragraph.text)
     root, *inner = page.elements
@@ -160,8 +160,8 @@ def _mark_furniture(page: _Page) -> None:
         element.parent.has_title |= element.has_title
         element.parent.all_chars += element.all_chars
     for element in inner:
-        wraps_page = element.has_title and 2 * element.all_chars > root.all_chars
-        if wraps_page and element.tag in CONTAINERS:
+        is_main_part = element.tag in ("article", "main") or 2 * element.all_chars > root.all_chars
+        if element.has_title and is_main_part and element.tag in CONTAINERS:
             element.furniture = False
         element.furniture |= element.parent.furniture
 

@@ -74,8 +74,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in id_lists]
         return pa.array(checksums, pa.int64())
 
-    path = new_work_folder(spark, "token-files")
-    write_token_files(_texts(spark, data_dir), path, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
+    path, tokenizer_file = new_work_folder(spark, "token-files"), tokenizer_path(WORD_TOKENIZER)
+    write_token_files(_texts(spark, data_dir), path, tokenizer_file, END_OF_DOCUMENT)
     return read_token_files(spark, path).withColumn("ids_crc32", crc32("ids")).drop("ids")
 
 

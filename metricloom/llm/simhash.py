@@ -118,10 +118,11 @@ def close_links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCK
     # Each row is about to become one per mask, which a split by bytes would not foresee.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     masks = F.explode(F.lit(covering_masks(radius)).cast("array<long>")).alias("mask")
-    members, levels = fingerprints.repartition(tasks, "fingerprint").select("fingerprint", masks), []
+    members = fingerprints.repartition(tasks, "fingerprint").select("fingerprint", masks)
+    levels = []
     while members is not None:
         placed = members.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        # More than 2 ** radius members differ in over ``radius`` bits, so each finer mask gains one.
+        # Over 2 ** radius members differ in over ``radius`` bits, so every finer mask gains a bit.
         sizes = placed.groupBy(*bucket).count()
         crowded = store(sizes.where(F.col("count") > max(max_bucket, 1 << radius)), "buckets")
         per_mask, members = dict(crowded.groupBy("mask").count().collect()), None

@@ -61,8 +61,8 @@ class Labeller(NamedTuple):
     def vote(self, signals: Column) -> Column:
         """1 for good, -1 for bad, 0 to abstain."""
         value = signals[self.signal]
-        too_short = F.when(signals["words"] < self.min_words, 0)
-        return too_short.when(value <= self.good_up_to, 1).when(value >= self.bad_from, -1).otherwise(0)
+        verdict = F.when(value <= self.good_up_to, 1).when(value >= self.bad_from, -1)
+        return F.zeroifnull(F.when(signals["words"] >= self.min_words, verdict))
 
 
 LABELLERS = (
@@ -148,7 +148,8 @@ def fit_label_model(voted: DataFrame, n_labellers: int) -> LabelModel:
     good = 0.5 ** (patterns == -1).sum(axis=1)
     for _ in range(MAX_STEPS):
         share = (documents @ good + 1) / (documents.sum() + 2)
-        model = LabelModel(share, accuracy(documents * good, 1), accuracy(documents * (1 - good), -1))
+        on_good, on_bad = accuracy(documents * good, 1), accuracy(documents * (1 - good), -1)
+        model = LabelModel(share, on_good, on_bad)
         prior, evidence = model.log_odds()
         log_odds = prior + evidence[np.arange(n_labellers), patterns + 1].sum(axis=1)
         earlier, good = good, 1 / (1 + np.exp(-log_odds))

@@ -21,7 +21,8 @@ def boilerplate(k: int) -> list[str]:
 def own_lines(k: int) -> list[str]:
     """Lines that only look like boilerplate: the same leaf, numbers, blanks, too few documents."""
     same_leaf = "Posted by " + prose(k, 8)
-    return [prose(k, 30), same_leaf, f"{k} {k + 1}.5 {k + 2}%", "", " ", *["Seen four times."][k // 4 :]]
+    rare = "Seen four times." if k < 4 else "Seen twice."
+    return [prose(k, 30), same_leaf, f"{k} {k + 1}.5 {k + 2}%", "", " ", rare]
 
 
 @pytest.fixture(scope="module")

@@ -13,14 +13,17 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>So.</p><p>{TWO}</p><p>{THREE}</p>"
 ARTICLE = f"Title\n{ONE}\nSo.\n{TWO}\n{THREE}"
 LINKS = "<ul>" + "<li><a href=x>A link, with commas, and a long label</a>" * 12 + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{TALK}</p></div>"
+SCRAPS = "< > </ <![ <!-- <p> </p> <td> <li> <svg> <a> <br/> & &# x , <h1>".split()
 
 LAYOUTS = {
     "semantic": f"""<head><title>T</title><style>p{{}}</style><script>x="</p>"</script></head>
-        <header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>
+        <header><h1>Site</h1></header><nav>{LINKS}</nav><main>
+        <article class="post tag-social">{BODY}</article>
         <section id=comments>{COMMENTS * 30}</section></main><aside>{TALK}</aside>
         <footer>{TALK}</footer>""",
     "named": f"""<div class=cookieNotice>{TALK}</div><div id=site-header>Site</div>
-        <div class="page has-sidebar"><div class=post>{BODY}</div><div class=sidebar>{TALK}</div>""",
+        <div class="page has-sidebar"><div class=post>{BODY}</div>
+        <div class=sidebar>{TALK}</div>""",
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>Small print here.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Small print here.</table>",
     "bare": f"<body>{LINKS}{BODY}<form><p>{TALK}<input><button>Go</button></form>",
@@ -47,7 +50,7 @@ def test_references_white_space_and_inline_markup():
     assert article_text(html) == "Fish & chips €5, café <b> x"
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <p> </p> <td> <li> <svg> <a> <br/> & &# x , <h1>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(pieces):
     lines = article_text("".join(pieces)).splitlines()
     assert all(line and line == line.strip() for line in lines)
@@ -56,6 +59,7 @@ def test_any_markup_gives_trimmed_lines(pieces):
 def test_every_row_gets_a_text(spark):
     long = f"<p>{ONE}" * 5000
     cases = [(1, None, ""), (2, "", ""), (None, f"<nav>{LINKS}</nav><footer>{TALK}</footer>", "")]
-    cases += [(3, BODY, ARTICLE)] * 2 + [(4, long, "\n".join([ONE] * 5000)), (5, "Plain.", "Plain.")]
+    cases += [(3, BODY, ARTICLE)] * 2
+    cases += [(4, long, "\n".join([ONE] * 5000)), (5, "Plain.", "Plain.")]
     pages = frame(spark, "page_id long, html string, text int", [(*row[:2], 0) for row in cases])
     assert bag(with_main_text(pages)) == bag(cases)

@@ -32,7 +32,8 @@ def test_ids_are_the_librarys_and_lie_end_to_end_in_id_order(written):
     library = load_tokenizer(tokenizer_path(name))
     expected = [(k, [*library.encode(t or "", add_special_tokens=False).ids, 2]) for k, t in ROWS]
     assert bag((row.doc_id, row.ids) for row in stored) == bag(expected)
-    assert [row.doc_id for row in stored] == [*sorted(k for k, _ in ROWS if k is not None), None, None]
+    ascending = sorted(k for k, _ in ROWS if k is not None)
+    assert [row.doc_id for row in stored] == [*ascending, None, None]
     assert all(row.n_tokens == len(row.ids) for row in stored)
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 

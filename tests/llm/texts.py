@@ -14,9 +14,9 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wen yor".split()
 FUNCTION_WORDS = "the of and to in is a".split()
 
 # Names that the operators use for their own columns, or return.
-CLASHING_COLUMNS = """key row count counts word words ids part whole line lines line_no dropped tokens
+CLASHING_COLUMNS = """key row count counts word words ids part whole line lines line_no dropped
     fingerprint root start end later repeated spans kept language votes term matches first given
-    n_lines n_words n_tokens quality_score""".split()
+    tokens at n_lines n_words n_tokens quality_score""".split()
 
 ODD_ROWS = [
     (900, None),

@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import lists_of, raw_bytes, text_slices
+from metricloom.llm.batches import lists_of, offsets_of, raw_bytes, text_slices
 from metricloom.llm.corpus import apply_findings, document_key, store, text_bytes
 
 # A byte has left a 16-bit gear hash after 16 shifts.
 GEAR_WINDOW = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
-# Chunks are longer than this many bytes, and on average twice as long.
+# Chunks have on average twice and at most four times this many bytes.
 CUT_RADIUS = 16
 MIN_PASSAGE_BYTES = 128
 
@@ -57,7 +57,11 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     text = np.searchsorted(offsets, cuts, side="right") - 1
     inside = (cuts >= offsets[text] + GEAR_WINDOW + radius) & (cuts < offsets[text + 1] - radius)
     bounds = np.sort(np.concatenate([cuts[inside], offsets]))
-    return bounds[np.diff(bounds, prepend=-1) > 0]
+    # Text with a short period has no strict minimum, and is cut at the longest size instead.
+    longest = 4 * radius
+    pieces = -(-np.diff(bounds) // longest)
+    within = np.arange(pieces.sum()) - np.repeat(offsets_of(pieces)[:-1], pieces)
+    return np.append(np.repeat(bounds[:-1], pieces) + within * longest, bounds[-1])
 
 
 def chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of the passages that they reveal."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -21,14 +22,19 @@ def test_cuts_are_the_local_minima_of_the_rolling_hash(size):
         value = (2 * value + int(passages.GEAR[byte])) % 2**16
         hashes.append(value)
     around = {k: hashes[k - 16 : k] + hashes[k + 1 : k + 17] for k in range(32, size - 16)}
-    cuts = {k for k, others in around.items() if hashes[k] < min(others)}
-    assert bounds(text) == sorted({0, size} | cuts)
+    cuts = [0, *[k for k, others in around.items() if hashes[k] < min(others)], size]
+    starts = [start for span in pairwise(cuts) for start in range(*span, 64)]
+    assert bounds(text) == [*starts, size]
+
+
+def test_text_with_a_short_period_is_cut_at_the_longest_size():
+    assert bounds(b"la " * 50) == [0, 64, 128, 150]
 
 
 def test_an_insertion_or_a_neighbour_moves_no_distant_cut():
     text = prose(2, 300).encode()
     shifted = {cut - 7 for cut in bounds(b"Ahem!! " + text)}
-    assert {cut for cut in bounds(text) if cut > 48} == {cut for cut in shifted if cut > 48}
+    assert {cut for cut in bounds(text) if cut > 99} == {cut for cut in shifted if cut > 99}
     assert bounds(b"before", text)[1:] == [cut + 6 for cut in bounds(text)]
 
 

@@ -141,15 +141,20 @@ def close_links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCK
     return shared.mapInArrow(link, "fingerprint long, other long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """(key, fingerprint, root) for every row, where root is the same within a group."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     prints = docs.select(document_key(), fingerprint(shingle_words).alias("fingerprint"))
-    prints = store(prints, "fingerprints")
-    distinct = store(prints.select("fingerprint").distinct(), "distinct-fingerprints")
-    roots = component_roots(close_links(distinct, max_distance))
-    joined = prints.join(roots, F.col("fingerprint") == F.col("node"), "left")
-    root = F.coalesce("root", "fingerprint").alias("root")
-    return store(joined.select("key", "fingerprint", root), "groups")
+    return store(prints, "fingerprints")
+
+
+def _groups(prints: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """(fingerprint, root) for each distinct fingerprint, and (root, key) of each group's first."""
+    first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")).alias("first")
+    distinct = store(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    roots = component_roots(close_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    firsts = rooted.groupBy("root").agg(F.min("first").key.alias("key"))
+    return rooted.select("fingerprint", "root"), store(firsts, "firsts")
 
 
 def near_duplicate_groups(
@@ -161,9 +166,10 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to. It is null only where a whole group has
     no id. Null and blank texts have the fingerprint zero and so form one group.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    firsts = grouped.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
-    labelled = grouped.join(store(firsts, "group-ids"), "root")
+    prints = _fingerprinted(docs, shingle_words)
+    rooted, firsts = _groups(prints, max_distance)
+    ids = rooted.join(firsts, "root").select("fingerprint", firsts.key.doc_id.alias("component_id"))
+    labelled = prints.join(store(ids, "component-ids"), "fingerprint")
     return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
@@ -175,9 +181,7 @@ def drop_near_duplicates(
     The smallest id stays, a null id comes last, and the text's digest decides between equal ids.
     Of rows that repeat both id and text, any one stays.
     """
-    copies = _grouped(docs, shingle_words, max_distance).groupBy("root", "key").count()
-    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key", "count")).alias("first")
-    firsts = store(copies.groupBy("root").agg(first).select("first.key", "first.count"), "firsts")
-    kept = filter_by_keys(docs, firsts, "left_semi")
-    has_repeats = not firsts.where(F.col("count") > 1).isEmpty()
+    prints = _fingerprinted(docs, shingle_words)
+    kept = filter_by_keys(docs, _groups(prints, max_distance)[1], "left_semi")
+    has_repeats = not prints.groupBy("key").count().where(F.col("count") > 1).isEmpty()
     return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept

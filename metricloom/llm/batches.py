@@ -29,6 +29,8 @@ def text_slices(
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # The worker outlives the task, and Arrow would let it sit on all that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

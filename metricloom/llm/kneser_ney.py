@@ -20,17 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.llm.batches import SLICE_ROWS, lists_of, offsets_of, text_slices
+from metricloom.llm.batches import SLICE_ROWS, lists_of, offsets_of, raw_bytes, text_slices
 from metricloom.llm.corpus import most_frequent, store, text_bytes
 from metricloom.operators.frames import broadcast_if_small, stack
 
 ORDER = 5
 ARRAY_ENTRIES = 8_000_000
-COUNTED_BYTES = 4 << 20
+BLOCK_BYTES = 4 << 20
 
 UNITS_PER_BIT = 1_000_000
 UNIFORM = -8 * UNITS_PER_BIT
-ROW_BITS = (SLICE_ROWS - 1).bit_length()
+ROW_MASK = SLICE_ROWS - 1
+ROW_BITS = ROW_MASK.bit_length()
 # UTF-8 never uses these two bytes, which leaves them free to mark where a text begins and ends.
 BEGIN, END = b"\xfe", b"\xff"
 SYMBOLS = bytes.maketrans(b"123456789" + BEGIN + END, b"000000000??")
@@ -83,14 +84,19 @@ def _entry_hashes(length: int) -> list[Column]:
     return [F.col("language").bitwiseXOR(entry + tag) for entry, tag in tagged]
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The packed n-gram that ends at each byte and at each text's end, and how many a text has."""
-    symbols = [text.translate(SYMBOLS) for text in texts.to_pylist()]
-    padded = b"".join([BEGIN * (order - 1) + text + END for text in symbols] + [bytes(8 - order)])
-    eight_bytes = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
-    grams = (eight_bytes >> 64 - 8 * order).view(np.int64)
-    is_padding = np.frombuffer(padded, np.uint8, len(grams), order - 1) == BEGIN[0]
-    return grams[~is_padding], np.array([len(text) + 1 for text in symbols])
+def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The packed n-grams that end at each byte and at each text's end, with their texts' numbers.
+
+    They come in blocks, so that a very long text needs no more memory than a slice of short ones.
+    """
+    padded = [BEGIN * (order - 1) + text.translate(SYMBOLS) + END for text in texts.to_pylist()]
+    offsets, symbols = offsets_of(list(map(len, padded))), b"".join([*padded, BEGIN * 8])
+    for start in range(0, offsets[-1], BLOCK_BYTES):
+        sizes = np.diff(offsets.clip(start, start + BLOCK_BYTES))
+        eight_bytes = np.ndarray(sizes.sum(), ">u8", symbols, start, strides=(1,))
+        grams = (eight_bytes >> 64 - 8 * order).view(np.int64)
+        is_ngram = np.frombuffer(symbols, np.uint8, len(grams), start + order - 1) != BEGIN[0]
+        yield grams[is_ngram], np.arange(len(texts)).repeat(sizes)[is_ngram]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.int64, pa.RecordBatch]]:
@@ -108,10 +114,11 @@ def _counts_by_length(docs: DataFrame, order: int) -> dict[int, DataFrame]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, batch in _by_language(text_slices(batches, COUNTED_BYTES)):
-            grams, counts = np.unique(_ngrams(batch["text"], order)[0], return_counts=True)
-            languages = np.full(len(grams), language)
-            yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
+        for language, batch in _by_language(text_slices(batches, BLOCK_BYTES)):
+            for block, _ in _ngrams(batch["text"], order):
+                grams, counts = np.unique(block, return_counts=True)
+                languages = np.full(len(grams), language)
+                yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
 
     texts = docs.select(language_hash(), text_bytes().alias("text"))
     partial = texts.mapInArrow(count, "language long, gram long, count long")
@@ -210,34 +217,40 @@ def fit_model(
     return NgramModel(order, arrays, None if rest.isEmpty() else rest)
 
 
+def _look_up(
+    grams: np.ndarray, language: np.int64, order: int, arrays: HashArrays
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each n-gram's terms in the arrays, and whether that is sure to be all of them."""
+    weights, is_whole = arrays.find(language ^ (grams + _tags(order)[0]))
+    rare, terms = grams[~is_whole], UNIFORM
+    for length in range(1, order + 1):
+        suffix = rare % 256**length
+        for entry, tag in zip((suffix, suffix >> 8), _tags(length)):
+            terms += arrays.find(language ^ (entry + tag))[0]
+    weights[~is_whole] = terms
+    return weights, is_whole
+
+
 def _score(
     texts: pa.Array, language: np.int64, order: int, arrays: HashArrays, has_rest: bool
 ) -> dict[str, np.ndarray | pa.Array]:
     """Per text: its symbols, the sum of its terms in the arrays, and the n-grams that lack some."""
-    grams, sizes = _ngrams(texts, order)
-    places = np.sort(grams << ROW_BITS | np.repeat(np.arange(len(texts)), sizes))
-    grams, rows = places >> ROW_BITS, places & (SLICE_ROWS - 1)
-    firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    repeats = np.diff(firsts, append=len(grams))
-    weights, found = arrays.find(language ^ (grams[firsts] + _tags(order)[0]))
-    totals = np.bincount(rows, weights.astype(np.float64).repeat(repeats), len(texts))
-
-    is_rare = (~found).repeat(repeats)
-    grams, rows = grams[is_rare], rows[is_rare]
-    totals += UNIFORM * np.bincount(rows, minlength=len(texts))
-    distinct, each = np.unique(grams, return_inverse=True)
-    terms = np.zeros(len(distinct))
-    for length in range(1, order + 1):
-        suffix = distinct % 256**length
-        for entry, tag in zip((suffix, suffix >> 8), _tags(length)):
-            terms += arrays.find(language ^ (entry + tag))[0]
-    totals += np.bincount(rows, terms[each], len(texts))
-    by_row = np.argsort(rows) if has_rest else slice(0)
-    offsets = offsets_of(np.bincount(rows[by_row], minlength=len(texts)))
+    totals, unfinished = np.zeros(len(texts)), [np.empty(0, np.int64)]
+    for grams, rows in _ngrams(texts, order):
+        # Sorting brings equal n-grams together, so that each is looked up once.
+        places = np.sort(grams << ROW_BITS | rows)
+        firsts = np.flatnonzero(np.diff(places >> ROW_BITS, prepend=-1))
+        repeats = np.diff(firsts, append=len(places))
+        weights, is_whole = _look_up(places[firsts] >> ROW_BITS, language, order, arrays)
+        totals += np.bincount(places & ROW_MASK, weights.astype(float).repeat(repeats), len(texts))
+        if has_rest:
+            unfinished.append(places[~is_whole.repeat(repeats)])
+    grams, rows = np.divmod(np.concatenate(unfinished), SLICE_ROWS)
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
     return {
-        "symbols": sizes,
+        "symbols": np.diff(raw_bytes(texts)[1]) + 1,
         "weight": totals.astype(np.int64),
-        "open": lists_of(grams[by_row], offsets),
+        "open": lists_of(grams[np.argsort(rows)], offsets),
     }
 
 

@@ -58,7 +58,8 @@ def plain_counts(text: str | None) -> tuple:
 
 
 @pytest.mark.parametrize(("order", "array_entries"), [(5, 10**6), (3, 300)])
-def test_cross_entropies_follow_the_textbook_with_or_without_a_rest(spark, order, array_entries):
+def test_cross_entropies_follow_the_textbook_at_any_size(spark, monkeypatch, order, array_entries):
+    monkeypatch.setattr("metricloom.llm.kneser_ney.BLOCK_BYTES", 101)
     seen = [(k, prose(k, 60), "en") for k in range(20)] + [(*row, None) for row in ODD_ROWS]
     unseen = [(50, prose(50, 60), "en"), (51, "Qz 42 é", "en"), (52, "wen", None), (53, "a", "xx")]
     model = fit_model(documents(spark, seen), order, array_entries)

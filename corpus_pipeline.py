@@ -6,6 +6,7 @@ All stages but the last return the columns that they were given, whatever those
 table passes through every stage as an empty table.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from metricloom.llm.quality_rules import drop_rejected
 from metricloom.llm.queries import BYTE_TOKENIZER
 from metricloom.llm.simhash import drop_near_duplicates
 from metricloom.llm.vocabularies import tokenizer_path
+from metricloom.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -87,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,6 @@ to a fixed number of bytes, are joined by broadcast. They are nearly all of the
 hot keys. The rare rest is joined by shuffle. Decoding joins each id to its piece of the vocabulary.
 """
 
-import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from metricloom.llm.batches import SLICE_BYTES, raw_bytes
 from metricloom.llm.corpus import document_key, most_frequent, store, text_bytes, whole_text
@@ -38,15 +38,14 @@ WORD_LANES, ID_LANES = 8, 16
 def _load_byte_level(path: str) -> Tokenizer:
     """Load a tokenizer, unless its ids for a word could depend on the neighbouring words."""
     tokenizer = load_tokenizer(path)
-    config = json.loads(tokenizer.to_str())
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    splitter = tokenizer.pre_tokenizer
+    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     within_words = all(
-        re.fullmatch(r"[^\w\s]\S*", token["content"])
-        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in config["added_tokens"]
+        re.fullmatch(r"[^\w\s]\S*", token.content)
+        and not (token.lstrip or token.rstrip or token.single_word)
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
-    splits_plainly = plain.items() <= (config["pre_tokenizer"] or {}).items()
-    if config["normalizer"] or not splits_plainly or not within_words:
+    if tokenizer.normalizer is not None or not plain or not within_words:
         raise ValueError(f"{path} is not a byte-level BPE tokenizer that encodes word by word")
     return tokenizer
 

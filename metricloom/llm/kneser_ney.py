@@ -211,8 +211,9 @@ def fit_model(
         raise ValueError("The order must be from 1 to 6")
     entries = _entries(docs, order)
     is_frequent = most_frequent(entries, F.col("count"), F.lit(1), array_entries)
-    frequent = entries.where(is_frequent).select("hash", F.coalesce("whole", "weight")).toArrow()
-    arrays = HashArrays(*[column.to_numpy() for column in frequent.sort_by("hash").columns])
+    frequent = entries.where(is_frequent).select("hash", F.coalesce("whole", "weight"))
+    columns = frequent.orderBy("hash").toArrow().columns
+    arrays = HashArrays(*[column.to_numpy() for column in columns])
     rest = entries.where(~is_frequent).select("hash", "weight")
     return NgramModel(order, arrays, None if rest.isEmpty() else rest)
 

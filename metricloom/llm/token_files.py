@@ -6,25 +6,28 @@ and pages have set sizes and carry page indexes, so a read by document id or by
 skips all other pages, and a read of the metadata never touches the ids.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain
+from types import SimpleNamespace
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from metricloom.llm.batches import lists_of, raw_bytes, split_words, text_slices
+from metricloom.llm.batches import binary_array, lists_of, raw_bytes, split_words, text_slices
 from metricloom.llm.corpus import text_bytes
-from metricloom.llm.vocabularies import encode_words, id_lists, load_tokenizer
+from metricloom.llm.vocabularies import ID_TYPE, encode_words, id_lists, in_groups, load_tokenizer
 from metricloom.operators.frames import broadcast_if_small
 
-# A worker remembers the ids of so many words of up to so many bytes.
-KNOWN_WORDS, KNOWN_BYTES = 650_000, 32
+# A worker remembers so many bytes of words and ids, and looks up so much text at once.
+KNOWN_BYTES, SLICE_BYTES = 64 << 20, 8 << 20
+MARKER = b" \x01 "
 SPACING_PROBE = b"One,  two\tit's\n3 4.\x0b\x0c\r(five) "
 
 
@@ -61,28 +64,50 @@ def _text_by_text(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     return id_lists(*raw_bytes(encode_words(tokenizer, texts.to_pylist())))
 
 
-def _word_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> pa.ListArray:
+def _encode_in_one_go(tokenizer: Tokenizer, words: Sequence[bytes]) -> pa.Array:
+    """``encode_words`` at less cost: as texts in which a marker follows every word."""
+
+    def encode(group: Sequence[bytes]) -> list[int]:
+        text = MARKER.join([*group, b""]).decode(errors="replace")
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    marker = encode([b""])
+    ids = np.fromiter(chain.from_iterable(map(encode, in_groups(words))), ID_TYPE)
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(ends) != len(words):
+        return encode_words(tokenizer, words)
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return binary_array(np.delete(ids, ends), offsets * ID_TYPE.itemsize)
+
+
+def _word_by_word(texts: pa.Array, tokenizer: Tokenizer, known: SimpleNamespace) -> pa.ListArray:
     """The same ids, under a tokenizer that drops white space. Only unknown words are encoded."""
     words = split_words(texts)
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.array(list(map(known.get, distinct)), object)
-    new = np.flatnonzero(np.equal(ids, None))
-    ids[new] = encode_words(tokenizer, distinct[new]).to_numpy(zero_copy_only=False)
-    short = ((word, own) for word, own in zip(distinct[new], ids[new]) if len(word) <= KNOWN_BYTES)
-    known.update(islice(short, KNOWN_WORDS - len(known)))
-    packed, offsets = raw_bytes(pa.array(ids, pa.binary()).take(coded.indices))
+    old = pc.index_in(known.words, coded.dictionary)
+    is_new = np.ones(len(coded.dictionary), np.bool_)
+    is_new[old.drop_null()] = False
+    new = coded.dictionary.filter(is_new)
+    new_ids = _encode_in_one_go(tokenizer, new.to_numpy(zero_copy_only=False))
+    ids = pa.concat_arrays([known.ids.filter(old.is_valid()), new_ids])
+    if sum(part.nbytes for part in (known.words, known.ids, new, new_ids)) <= KNOWN_BYTES:
+        known.words = pa.concat_arrays([known.words, new])
+        known.ids = pa.concat_arrays([known.ids, new_ids])
+
+    place = np.argsort(np.concatenate([old.drop_null(), np.flatnonzero(is_new)]))
+    packed, offsets = raw_bytes(ids.take(place).take(coded.indices))
     return id_lists(packed, offsets[words.offsets.to_numpy()])
 
 
 def _text_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     """The function by which tasks turn texts into their ids."""
     probe = pa.array([SPACING_PROBE])
-    if _word_by_word(probe, tokenizer, {}) != _text_by_text(probe, tokenizer):
+    known = SimpleNamespace(words=pa.array([], pa.binary()), ids=pa.array([], pa.binary()))
+    if _word_by_word(probe, tokenizer, known) != _text_by_text(probe, tokenizer):
         alone = spark.sparkContext.broadcast(tokenizer)
         return lambda texts: _text_by_text(texts, alone.value)
     # A worker loads a broadcast value once, so its known words outlast a task.
-    with_memory = spark.sparkContext.broadcast((tokenizer, {}))
+    with_memory = spark.sparkContext.broadcast((tokenizer, known))
     return lambda texts: _word_by_word(texts, *with_memory.value)
 
 
@@ -99,7 +124,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             encoded = ids_of(batch["text"])
             ends = encoded.offsets.to_numpy()
             ids = np.insert(encoded.flatten().to_numpy(), ends[1:], end_id)

@@ -1,7 +1,7 @@
 """Loading a tokenizer file, and encoding single words with it."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,17 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def in_groups(words: Sequence[bytes]) -> Iterator[Sequence[bytes]]:
+    """The words in groups of a size that suits one call of the tokenizer."""
+    return (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
+
+
 def encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> pa.Array:
     """The packed ids of each word, encoded on its own."""
     ids, sizes = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), WORDS_PER_CALL):
-        group = [word.decode(errors="replace") for word in words[start : start + WORDS_PER_CALL]]
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+    for group in in_groups(words):
+        texts = [word.decode(errors="replace") for word in group]
+        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, ID_TYPE))
         sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
     return binary_array(np.concatenate(ids), offsets_of(np.concatenate(sizes)) * ID_TYPE.itemsize)

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from metricloom.llm import pii
-from tests.llm.texts import ODD_ROWS, bag, documents
+from tests.llm.texts import ODD_ROWS, documents
 
 
 def luhn(digits: str) -> bool:

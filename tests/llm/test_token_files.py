@@ -14,6 +14,7 @@ from tests.support import session_settings
 
 ROWS = [(k * 7 % 600, prose(k, 100)) for k in range(600)] + ODD_ROWS
 ROWS += [(700, prose(700, 30_000)), (701, "ΟΔΟΣ <|endoftext|>x ́ İ. " + "y" * 5000)]
+ROWS += [(702, "the marker \x01 itself")]
 
 
 @pytest.fixture(scope="module", params=[(WORD_TOKENIZER, "dictionary"), (BYTE_TOKENIZER, "delta")])

@@ -31,6 +31,8 @@ UNREAD |= set("button select textarea label".split())
 # Open elements that a start tag ends although their own end tag is missing.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}}
+# No character has so high a number, and Python refuses to read one of thousands of digits.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # Words of a class, id or role that mark what surrounds an article, and the article itself.
 FURNITURE_WORDS = set(
@@ -95,8 +97,10 @@ class _Page(HTMLParser):
         self._open, self._open_tags = [root], Counter()
         self._pieces, self._link_chars = [], 0
         # Browsers read a marked section as a comment. This parser would reject unknown ones.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        self.feed(ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
+        # A last tag flushes the text before it. Unlike close(), it lets markup that never ends run
+        # to the end of the page, as browsers do, instead of retrying it from every later bracket.
+        self.feed("<br>")
         self._end_paragraph()
 
     def handle_starttag(self, tag, attrs):

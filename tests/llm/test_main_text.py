@@ -36,6 +36,8 @@ LAYOUTS = {
         <div>{COMMENTS}</div>""",
     "divs as paragraphs": f"<div>{BODY.replace('p>', 'div>')}</div><div>{LINKS}</div>",
     "unclosed": f"<article><h1>Title</h1><p><b>{ONE}<br><p>So.</i><p>{TWO}<br>{THREE}",
+    "cut off": BODY + "<a " * 50_000,
+    "open comment": BODY + "<!-- <p>x" * 50_000,
     "deep": "<div>" * 20_000 + BODY,
 }
 
@@ -46,8 +48,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    html = "<p> Fish &amp;\n\t chi<i>ps</i>&nbsp;&#8364;5, <a href=x>caf&eacute;</a> &lt;b&gt; x"
-    assert article_text(html) == "Fish & chips €5, café <b> x"
+    html = "<p> Fish &amp;\n\t chi<i>ps</i>&nbsp;&#8364;5, <a href=x>caf&eacute;</a> &lt;b&gt; &#"
+    assert article_text(html + "9" * 5000) == "Fish & chips €5, café <b> \ufffd"
 
 
 @given(st.lists(st.sampled_from(SCRAPS)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.dates import moment
-from metricloom.functions.numbers import one_if, total, totals
+from metricloom.functions.numbers import one_if, totals
 
 COUNTERS = ("feed_rows", "views", "likes", "messages")
 AUDIENCES = ("feed_users", "message_users", "shared_users")

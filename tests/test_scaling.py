@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from metricloom.cli import main
 from metricloom.functions.dates import days_before
+from metricloom.jobs import reports
 from metricloom.operators import commerce, frames
 from metricloom.operators.ranking import with_midranks
 from metricloom.plans import engagement, experiments, monitoring, retention
 from metricloom.plans.settings import AB_WEEK
 from metricloom.session import checkpoint, shared_folder
 from metricloom.sources.schemas import LOGS
+from metricloom.sources.tables import publish
 from metricloom.sources.warehouse import table_path
 from tests.support import (
     CLUSTER_IN_MINIATURE,
@@ -49,8 +51,19 @@ def test_the_log_is_scanned_once(spark, sample_dir, query):
     assert final_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
-def test_the_app_report_scans_each_log_once(spark, sample_dir):
-    assert final_plan(engagement.app_digest(spark, sample_dir)).count("FileScan") == 2
+@pytest.mark.parametrize(
+    "query", [engagement.app_digest, engagement.daily_app_report, engagement.publish_chart_series]
+)
+def test_the_app_report_scans_each_log_once(spark, sample_dir, monkeypatch, query):
+    plans = []
+
+    def recording(rows, *args, **options):
+        plans.append(final_plan(rows))
+        return publish(rows, *args, **options)
+
+    monkeypatch.setattr(reports, "publish", recording)
+    plans.append(final_plan(query(spark, sample_dir)))
+    assert sorted(re.findall(r"FileScan .*/(\w+_actions)\.parquet", "".join(plans))) == list(LOGS)
 
 
 def test_the_bootstrap_draws_in_several_tasks(spark, sample_dir):

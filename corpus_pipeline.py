@@ -66,7 +66,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The digest is that of the decoded ids, so a reader can check them against the text.
     """
     tokenizer_file = tokenizer_path(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer_file), tokenizer_file).select(
+    # Packing would start a third Python worker per core, which keeps its memory after this stage.
+    tokens = bpe.encode(docs, tokenizer_file, pack_texts=False)
+    return bpe.decode(tokens, tokenizer_file).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -142,11 +142,16 @@ def _by_position(rare: Column) -> Column:
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    tokenizer_file: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    pack_texts: bool = True,
 ) -> DataFrame:
     """(doc_id, ids) for every row, as the tokenizer encodes the whole text without adding tokens.
 
     A null or empty text has no ids. ``broadcast_bytes`` only decides which words take which join.
+    ``pack_texts`` compresses the texts for their shuffle. That saves disk and costs the memory of
+    one more Python worker per task. The ids are the same either way.
     """
     table = word_table(docs, tokenizer_file)
     cost = F.octet_length("word") + F.length("ids") + ROW_OVERHEAD_BYTES
@@ -164,11 +169,14 @@ def encode(
         codec = zstandard.ZstdDecompressor()
         return pa.array((codec.decompress(text.as_py()) for text in texts), pa.binary())
 
-    texts = docs.select(document_key(), pack(text_bytes()).alias("packed"))
+    sent, received = whole_text(), F.col("text")
+    if pack_texts:
+        sent, received = pack(text_bytes()), unpack("text").cast("string")
+    texts = docs.select(document_key(), sent.alias("text"))
     texts = texts.join(_rare_words(docs, frequent, rare).hint("merge"), "key", "left")
     words = texts.select(
         F.struct("key.doc_id").alias("row"),
-        words_of(unpack("packed").cast("string")).alias("words"),
+        words_of(received).alias("words"),
         _by_position(F.col("rare")).alias("rare_ids"),
     )
     words, lanes = _join_positions(words, "words", frequent, WORD_LANES)

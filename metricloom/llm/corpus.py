@@ -10,6 +10,7 @@ from metricloom.session import new_work_folder
 from metricloom.sources.warehouse import table_path
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,21 +37,30 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("digest")).alias("key")
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` into a new table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint the table is compact and its columns can be read apart. It also forgets how
     it was partitioned, which is what lets adaptive execution split a hot key when an aggregate is
     joined back to its rows. The shuffle files that led to it are freed at once.
+
+    With ``batch_bytes``, every Python step on the way is handed that many bytes at a time, and at
+    most one row more. Spark's own batches reach 64 MB, of which each step holds several copies
+    outside the heap, in the JVM and in its worker.
     """
     spark = rows.sparkSession
     path = new_work_folder(spark, name)
-    earlier = spark.conf.get(FREE_SHUFFLE_FILES)
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    settings = {FREE_SHUFFLE_FILES: "true"}
+    if batch_bytes is not None:
+        settings[ARROW_BATCH_BYTES] = str(batch_bytes)
+    earlier = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, earlier)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

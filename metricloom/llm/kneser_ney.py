@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.llm.batches import SLICE_ROWS, lists_of, offsets_of, raw_bytes, text_slices
+from metricloom.llm.batches import (
+    SLICE_BYTES,
+    SLICE_ROWS,
+    lists_of,
+    offsets_of,
+    raw_bytes,
+    text_slices,
+)
 from metricloom.llm.corpus import most_frequent, store, text_bytes
 from metricloom.operators.frames import broadcast_if_small, stack
 
@@ -123,8 +130,8 @@ def _counts_by_length(docs: DataFrame, order: int) -> dict[int, DataFrame]:
     texts = docs.select(language_hash(), text_bytes().alias("text"))
     partial = texts.mapInArrow(count, "language long, gram long, count long")
     total = F.sum("count").alias("count")
-    longest = partial.groupBy("language", "gram").agg(total)
-    levels = {order: store(longest, "ngrams").withColumn("adjusted", F.col("count"))}
+    longest = store(partial.groupBy("language", "gram").agg(total), "ngrams", BLOCK_BYTES)
+    levels = {order: longest.withColumn("adjusted", F.col("count"))}
     for length in range(order - 1, 0, -1):
         suffix = (F.col("gram") % 256**length).alias("gram")
         longer = levels[length + 1].groupBy("language", suffix)
@@ -288,7 +295,8 @@ def cross_entropies(docs: DataFrame, model: NgramModel, row: Column) -> DataFram
     texts = docs.select(row.alias("row"), language_hash(), text_bytes().alias("text"))
     added = StructType.fromDDL("language long, symbols long, weight long, open array<long>")
     scored = texts.mapInArrow(score, StructType([texts.schema["row"], *added]))
-    scored = store(scored.withColumn("number", F.monotonically_increasing_id()), "ngram-scores")
+    scored = scored.withColumn("number", F.monotonically_increasing_id())
+    scored = store(scored, "ngram-scores", SLICE_BYTES)
     weight = F.col("weight")
     if has_rest:
         scored = scored.join(_terms_of_the_rest(scored, model), "number", "left")

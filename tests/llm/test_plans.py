@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from metricloom.llm import bpe, queries
 from metricloom.llm.simhash import near_duplicate_groups
 from metricloom.llm.vocabularies import tokenizer_path
+from tests.llm.texts import ODD_ROWS, bag, documents
 from tests.support import CLUSTER_IN_MINIATURE, final_plan, frame, session_settings
 
 PYTHON = "Python|Pandas|Arrow|ExistingRDD"
@@ -45,6 +47,14 @@ def test_decoding_shuffles_nothing_and_broadcasts_the_vocabulary_once(spark):
     assert "ShuffleQueryStage" not in plan and plan.count("FileScan") == 1
 
 
+def test_the_tokenizing_stage_needs_two_python_workers_for_the_same_ids(spark):
+    docs = documents(spark, ODD_ROWS)
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert re.findall(r"\w*(?:EvalPython|MapIn)\w*", final_plan(tokens)) == ["MapInArrow"] * 2
+    expected = bpe.encode(docs, tokenizer_path(queries.BYTE_TOKENIZER))
+    assert bag(tokens.select("doc_id", "ids")) == bag(expected)
+
+
 def test_a_group_of_a_third_of_all_documents_is_split(spark, stored_plans):
     text = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("string")
     docs = spark.range(0, 90_000, 1, 8).select(F.xxhash64("id").alias("doc_id"), text.alias("text"))

@@ -8,6 +8,7 @@ from math import log2
 import pytest
 from pyspark.sql import functions as F
 
+from metricloom.llm.batches import slices
 from metricloom.llm.kneser_ney import cross_entropies, fit_model
 from metricloom.llm.quality_rules import COUNTS, drop_rejected, judge_documents
 from tests.llm.texts import ODD_ROWS, bag, documents, prose
@@ -113,3 +114,18 @@ def test_one_text_is_judged_apart_under_each_language(spark, corpus):
     assert kept.columns == docs.columns
     expected = [*corpus[:100], *corpus[201:260], corpus[0]]
     assert bag(kept.select("doc_id", "text", "lang")) == bag(expected)
+
+
+def test_a_worker_is_handed_only_a_few_megabytes_of_a_large_partition(spark, monkeypatch):
+    def guarded(sizes, limit):
+        if sizes.sum() > 5 << 20:
+            raise ValueError(f"A batch holds {sizes.sum()} bytes of text")
+        return slices(sizes, limit)
+
+    for module in ("batches", "quality_rules"):
+        monkeypatch.setattr(f"metricloom.llm.{module}.slices", guarded)
+    text = F.concat_ws(" ", "doc_id", F.lit(prose(0, 5_000)))
+    docs = spark.range(0, 400, 1, 1).toDF("doc_id").withColumns({"text": text, "lang": F.lit("en")})
+    earlier = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert bag(drop_rejected(docs).select("doc_id")) == bag((k,) for k in range(400))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == earlier
